@@ -1,0 +1,65 @@
+"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = (
+    "crash_records",
+    "landing_files",
+    "legacy_crash_files",
+    "lake_objects",
+    "partition_catalog",
+)
+
+
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per table of ``folder``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def spark_rows(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same_rows(df, con, sql: str) -> None:
+    """The Spark DataFrame and the SQL return the same multiset of rows, by position."""
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, f"{len(diffs)} rows differ; first: {diffs[:3]}"
