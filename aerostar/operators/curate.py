@@ -9,14 +9,16 @@ from aerostar import functions as AF
 from aerostar.schemas import CURATED_COLUMNS
 
 
-def curate_crashes(raw: DataFrame) -> DataFrame:
+def curate_crashes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw rows and add the derived columns; removes no row.
 
     One narrow projection per stage, so Catalyst collapses it into a single
     codegen'd ``Project`` over the scan and the job needs no shuffle.  Raw
-    columns other than the seven it reads are dropped.
+    columns other than the seven it reads are dropped, except the ``keep``
+    columns (such as record ids), which lead the output unchanged.
     """
     typed = raw.select(
+        *keep,
         AF.parse_date(F.col("Date")).alias("crash_date"),
         F.col("Location").alias("location"),
         F.col("Operator").alias("operator"),
@@ -36,9 +38,9 @@ def curate_crashes(raw: DataFrame) -> DataFrame:
     classed = measured.withColumn(
         "crash_severity", AF.crash_severity(F.col("fatalities"), F.col("severity_pct"))
     )
-    return project_curated(classed)
+    return project_curated(classed, keep)
 
 
-def project_curated(df: DataFrame) -> DataFrame:
+def project_curated(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep the 12 curated columns in stored order, dropping helpers such as ``severity_pct``."""
-    return df.select(*CURATED_COLUMNS)
+    return df.select(*keep, *CURATED_COLUMNS)

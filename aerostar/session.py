@@ -40,3 +40,43 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for per-run databases."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (``file:/...``, ``s3a://...``), as file scans report it."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def child_directories(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """``(name, qualified path)`` of the direct child directories of ``path``.
+
+    One listing call on the driver, bounded by the number of children; this is
+    the same listing Spark itself runs when it plans a scan of ``path``.
+    """
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        (s.getPath().getName(), fs.makeQualified(s.getPath()).toString())
+        for s in fs.listStatus(p)
+        if s.isDirectory()
+    ]
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created with :func:`new_work_dir`.
+
+    Refuses any path outside the shared work area, so it cannot touch data
+    named by an argument or a setting.
+    """
+    if "/aerostar-work/" not in path:
+        raise ValueError(f"not a work folder of this library: {path}")
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
