@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 TOP_OPERATORS = 10
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: 4096 registers, about
+# 1.6% relative standard error once the sketch leaves its exact coupon modes.
+DISTINCT_LG_K = 12
 # Rank error of the quantile sketch is about 1 / accuracy.
 QUANTILE_ACCURACY = 1000
 
@@ -54,8 +55,11 @@ def operator_crash_totals(fact: DataFrame, dim_operator: DataFrame) -> DataFrame
 def monthly_crash_counts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Crashes, fatal crashes and fatalities per (year, month) of the date dimension.
 
-    The date dimension holds at most one row per calendar day, so its size is
-    bounded by the calendar and not by the data; it is broadcast.
+    The fact is first reduced to one row per day, and the date dimension holds
+    at most one row per calendar day, so both join sides are bounded by the
+    calendar rather than the accident count.  Spark broadcasts the dimension
+    when its measured size is under the broadcast threshold and falls back to
+    a sort-merge join otherwise.
     """
     per_day = (
         fact.where(F.col("crash_date").isNotNull())
@@ -66,7 +70,7 @@ def monthly_crash_counts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
             F.sum("fatalities").alias("fatalities"),
         )
     )
-    joined = per_day.join(F.broadcast(dim_date), per_day["crash_date"] == dim_date["date"], "inner")
+    joined = per_day.join(dim_date, per_day["crash_date"] == dim_date["date"], "inner")
     return joined.groupBy("year", "month").agg(
         F.sum("crashes").cast("bigint").alias("crashes"),
         F.sum("fatal_crashes").cast("bigint").alias("fatal_crashes"),
@@ -166,10 +170,16 @@ def operator_country_spread(dim_operator: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_operators_by_year(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null operators per year."""
+def approx_distinct_operators_by_year(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Sketch estimate of the distinct non-null operators per year.
+
+    Uses the DataSketches HLL sketch: while a year has few distinct values it
+    keeps their hash coupons and counts them exactly, and only beyond a few
+    hundred it switches to HLL registers.  The sketches are small, merge
+    across tasks in the partial aggregate, and could be stored for rollups.
+    """
     return fact.groupBy("year").agg(
-        F.approx_count_distinct("operator", rsd=rsd).cast("bigint").alias("approx_operators")
+        F.hll_sketch_estimate(F.hll_sketch_agg("operator", lg_k)).cast("bigint").alias("approx_operators")
     )
 
 
