@@ -104,11 +104,19 @@ def implausible_counts(curated: DataFrame) -> DataFrame:
 def duplicate_raw_records(raw: DataFrame) -> DataFrame:
     """Groups of identical raw rows (NULL equal to NULL) with more than one member.
 
-    A hash aggregate on all columns: its partial stage folds copies map-side,
-    so even a group holding a large share of the rows is shuffled once per task.
+    Rows are long (the narrative alone runs to thousands of characters) and
+    copies are rare, so the job first counts a 64-bit hash of each row, which
+    shuffles one small partial count per hash and task, and only rows whose
+    hash occurs more than once are then grouped on their full text.  The
+    second grouping is exact, so a hash collision cannot merge different rows.
+    Both aggregates fold copies map-side, so a group holding a large share of
+    the rows costs one row per task in each shuffle.
     """
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        candidates.groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

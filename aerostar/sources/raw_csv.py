@@ -19,7 +19,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,44 +86,52 @@ def read_raw_csv(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def _map_by_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number each file's records and take their fields by the file's own header.
 
     Rows of one file are contiguous and in file order within a partition; the
     header row is the first row of each file.  State carries across Arrow
-    batches, since a file may span several.
+    batches, since a file may span several.  Field values stay in their Arrow
+    buffers: Python only looks at file boundaries and header rows, so the work
+    per record is a slice, not a conversion.
     """
-    fields = [f.name for f in POSITIONAL_SCHEMA.fields]
     current, index, seen = None, {}, 0
-    for pdf in batches:
-        if pdf.empty:
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
             continue
-        paths = pdf["file_path"].to_numpy()
-        cuts = np.flatnonzero(paths[1:] != paths[:-1]) + 1
-        bounds = [0, *cuts.tolist(), len(pdf)]
-        for start, stop in zip(bounds[:-1], bounds[1:]):
-            seg = pdf.iloc[start:stop]
-            path = paths[start]
+        paths = batch.column(0)
+        if n > 1:
+            changed = pc.not_equal(paths.slice(1), paths.slice(0, n - 1))
+            cuts = (np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1).tolist()
+        else:
+            cuts = []
+        for start, stop in zip([0, *cuts], [*cuts, n]):
+            path = paths[start].as_py()
             if path != current:
-                header = seg.iloc[0][fields].tolist()
+                header = [batch.column(1 + i)[start].as_py() for i in range(MAX_FIELDS)]
                 if header[-1] is not None:
                     raise ValueError(f"{path}: header has {MAX_FIELDS} or more fields")
                 index = {}
                 for pos, name in enumerate(header):
                     if name is not None and name not in index:
-                        index[name] = fields[pos]
+                        index[name] = 1 + pos
                 current, seen = path, 0
-                seg = seg.iloc[1:]
-            if seg.empty:
+                start += 1
+            length = stop - start
+            if length <= 0:
                 continue
-            out = {
-                "file_path": path,
-                "record_no": np.arange(seen + 1, seen + 1 + len(seg), dtype=np.int32),
-            }
+            columns = [
+                pa.array([path] * length, pa.string()),
+                pa.array(np.arange(seen + 1, seen + 1 + length, dtype=np.int32)),
+            ]
             for col in RAW_COLUMNS:
-                out[col] = seg[index[col]].to_numpy() if col in index else None
-            seen += len(seg)
-            yield pd.DataFrame(out)
+                if col in index:
+                    columns.append(batch.column(index[col]).slice(start, length))
+                else:
+                    columns.append(pa.nulls(length, pa.string()))
+            seen += length
+            yield pa.RecordBatch.from_arrays(columns, names=["file_path", "record_no", *RAW_COLUMNS])
 
 
 def landed_records(positional: DataFrame, relative_to: str | None = None) -> DataFrame:
@@ -131,7 +140,7 @@ def landed_records(positional: DataFrame, relative_to: str | None = None) -> Dat
     ``positional`` has ``file_path`` and the positional fields; ``file_name`` is
     ``file_path`` relative to the qualified ``relative_to`` folder.
     """
-    mapped = positional.mapInPandas(_map_by_header, RECORD_SCHEMA)
+    mapped = positional.mapInArrow(_map_by_header, RECORD_SCHEMA)
     if relative_to is None:
         name = F.col("file_path")
     else:
