@@ -48,6 +48,11 @@ def replace_external_table(
     )
 
 
+def scan_external_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table through the catalog: only its registered partitions are visible."""
+    return spark.table(table)
+
+
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
     """Declared columns as ``(position, name, type, is_partition)``, position from 1."""
     cols = spark.catalog.listColumns(table)

@@ -75,13 +75,29 @@ def compact_year_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.read_lake(spark, lake)
 
 
+def discover_lake_partitions(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's direct child directories whose name holds ``year=`` and four digits.
+
+    One listing of the lake root on the driver, so empty year directories are
+    found too; ``__HIVE_DEFAULT_PARTITION__`` and other names give no year.
+    """
+    return directory_partitions(spark, child_directories(spark, lake))
+
+
+def list_table_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct years named by a table's registered partition locations, ascending."""
+    db, _, name = table.rpartition(".")
+    listing = catalog.partition_listing(spark, table)
+    return list_partitions(listing, db or spark.catalog.currentDatabase(), name)
+
+
 def register_partitions(spark: SparkSession, table: str, lake: str) -> list[catalog.PartitionChange]:
     """Register every year directory directly under ``lake`` as a partition of ``table``.
 
     For each year the smallest matching directory, in byte order, is added, and
     only when the year is not registered yet, so a second run changes nothing.
     """
-    found = directory_partitions(spark, child_directories(spark, lake))
+    found = discover_lake_partitions(spark, lake)
     chosen = found.groupBy("year").agg(F.min("location").alias("location")).orderBy("location")
     return catalog.add_partitions(spark, table, [(r["year"], r["location"]) for r in chosen.collect()])
 
@@ -141,9 +157,7 @@ def drop_year_partitions(spark: SparkSession, table: str) -> DataFrame:
     the year; the partition whose value is that year is dropped.  A failed
     drop is reported as ``dropped = false`` and the others still run.
     """
-    db, _, name = table.rpartition(".")
-    listing = catalog.partition_listing(spark, table)
-    years = [r["year"] for r in list_partitions(listing, db or spark.catalog.currentDatabase(), name).collect()]
+    years = [r["year"] for r in list_table_partitions(spark, table).collect()]
     changes = catalog.drop_partitions(spark, table, years)
     rows = [(int(c.value), c.ok) for c in changes]
     return spark.createDataFrame(rows, "year int, dropped boolean")
