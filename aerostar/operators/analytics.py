@@ -196,3 +196,50 @@ def approx_fatality_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY
             F.col("q")[1].cast("int").alias("p90"),
         )
     )
+
+
+def survival_by_decade(fact: DataFrame) -> DataFrame:
+    """Accidents and survival per decade of the accident year.
+
+    ``aboard`` and ``survivors`` are summed over rows where both are known;
+    ``survival_pct`` is ``100 * survivors / aboard`` of those sums.
+    """
+    both_known = F.col("aboard").isNotNull() & F.col("survivors").isNotNull()
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    summed = fact.groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        _fatal_count().alias("fatal_crashes"),
+        F.sum(F.when(both_known, F.col("aboard"))).cast("bigint").alias("aboard"),
+        F.sum(F.when(both_known, F.col("survivors"))).cast("bigint").alias("survivors"),
+    )
+    pct = F.try_divide(F.lit(100.0) * F.col("survivors").cast("double"), F.col("aboard").cast("double"))
+    return summed.withColumn("survival_pct", F.when(F.col("aboard") != 0, pct))
+
+
+def fatalities_rollup(fact: DataFrame) -> DataFrame:
+    """Crashes and fatalities per (country, year), per country and in total.
+
+    One ``ROLLUP`` aggregate: Spark expands each row into its three grouping
+    levels before the partial aggregate, so all levels share one shuffle.
+    ``level`` tells the rows apart (0 for country and year, 1 for a country
+    total, 3 for the grand total), since a NULL country is also a real group.
+    """
+    return fact.rollup("country", "year").agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.count(F.lit(1)).alias("crashes"),
+        F.sum("fatalities").cast("bigint").alias("fatalities"),
+    ).select("level", "country", "year", "crashes", "fatalities")
+
+
+def operator_activity_span(fact: DataFrame) -> DataFrame:
+    """Per operator: first and last accident date, distinct accident years and crashes.
+
+    Operators are compared exactly; rows without a date count as crashes but
+    not as years or dates.
+    """
+    return fact.where(F.col("operator").isNotNull()).groupBy("operator").agg(
+        F.min("crash_date").alias("first_crash"),
+        F.max("crash_date").alias("last_crash"),
+        F.count_distinct(F.when(F.col("crash_date").isNotNull(), F.col("year"))).alias("active_years"),
+        F.count(F.lit(1)).alias("crashes"),
+    )

@@ -13,7 +13,7 @@ from aerostar import catalog
 from aerostar.operators.curate import curate_crashes
 from aerostar.operators.storage import directory_partitions, list_partitions
 from aerostar.plans.common import CURATED_SQL, curated_lake, fresh_database, saved_staging
-from aerostar.plans.models import build_core_models
+from aerostar.plans.models import BUILD_MODELS_SQL, build_core_models
 from aerostar.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
 from aerostar.session import child_directories, new_work_dir, remove_own_dir
 from aerostar.sources import lake as L
@@ -32,6 +32,19 @@ SCAN_PARTITION_SQL = (
 )
 REGISTER_LAKE_TABLE_SQL = CURATED_SQL + " WHERE year IS NOT NULL"
 COMPACT_YEAR_PARTITIONS_SQL = CURATED_SQL
+_SCHEMA_ROWS = ", ".join(
+    f"({i + 1}, '{f.name}', '{f.dataType.simpleString()}')" for i, f in enumerate(CURATED_SCHEMA.fields)
+)
+DESCRIBE_SCHEMA_SQL = f"SELECT * FROM (VALUES {_SCHEMA_ROWS}) t(position, name, type)"
+REPLACE_EXTERNAL_TABLE_SQL = (
+    "SELECT position, name, type, name = 'year' AS is_partition "
+    f"FROM (VALUES {_SCHEMA_ROWS}) t(position, name, type)"
+)
+BUILD_WAREHOUSE_SQL = (
+    "SELECT 'raw_crashes' AS table_name, count(*) AS row_count FROM crash_records UNION ALL "
+    + "SELECT 'airplane_crashes_parquet', count(*) FROM (" + REGISTER_LAKE_TABLE_SQL + ") t UNION ALL "
+    + "SELECT * FROM (" + BUILD_MODELS_SQL + ") m"
+)
 LAND_RAW_CSV_SQL = "SELECT " + ", ".join(
     f"""CASE WHEN "{c}" = '' THEN NULL ELSE "{c}" END AS "{c}\"""" for c in RAW_COLUMNS
 ) + " FROM crash_records"

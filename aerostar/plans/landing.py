@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostar.operators import landing as LD
+from aerostar.schemas import RAW_COLUMNS
 from aerostar.sources.tables import read_table
 
 # Reference SQL (DuckDB) for the re-delivery report.
@@ -14,6 +15,14 @@ SELECT f.file_name, g.first_file, f.landed_at FROM landing_files f JOIN (
   FROM landing_files GROUP BY content) g ON f.content = g.content
 WHERE f.landed_at > g.first_at"""
 
+_EXPECTED = "[" + ", ".join(f"'{c}'" for c in RAW_COLUMNS) + "]"
+LANDING_HEADER_CHECK_SQL = f"""
+SELECT file_name, CAST(len(header) AS INTEGER) AS n_columns,
+       list_filter({_EXPECTED}, lambda c: NOT list_contains(header, c)) AS missing,
+       list_filter(header, lambda c: NOT list_contains({_EXPECTED}, c)) AS unexpected,
+       header = {_EXPECTED} AS same_order
+FROM (SELECT file_name, string_split(regexp_extract(content, '^[^\r\n]*'), ',') AS header FROM landing_files) h"""
+
 
 def landing_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each landed file's header against the expected raw columns."""

@@ -64,6 +64,24 @@ OPERATOR_COUNTRY_SPREAD_SQL = "WITH " + _DIMS + """
 SELECT operator, count(DISTINCT country) AS n_countries, bool_or(country IS NULL) AS has_unknown
 FROM dim_operator GROUP BY operator"""
 
+SURVIVAL_BY_DECADE_SQL = "WITH " + FACT_CTE + """
+SELECT decade, crashes, fatal_crashes, aboard, survivors,
+       CASE WHEN aboard <> 0 THEN 100 * CAST(survivors AS DOUBLE) / aboard END AS survival_pct
+FROM (
+  SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS crashes,
+         count(*) FILTER (WHERE is_fatal) AS fatal_crashes,
+         CAST(sum(aboard) FILTER (WHERE aboard IS NOT NULL AND survivors IS NOT NULL) AS BIGINT) AS aboard,
+         CAST(sum(survivors) FILTER (WHERE aboard IS NOT NULL AND survivors IS NOT NULL) AS BIGINT) AS survivors
+  FROM fact GROUP BY 1) d"""
+FATALITIES_ROLLUP_SQL = "WITH " + FACT_CTE + """
+SELECT CAST(grouping(country, year) AS INTEGER) AS level, country, year, count(*) AS crashes,
+       CAST(sum(fatalities) AS BIGINT) AS fatalities
+FROM fact GROUP BY ROLLUP (country, year)"""
+OPERATOR_ACTIVITY_SPAN_SQL = "WITH " + FACT_CTE + """
+SELECT operator, min(crash_date) AS first_crash, max(crash_date) AS last_crash,
+       count(DISTINCT CASE WHEN crash_date IS NOT NULL THEN year END) AS active_years, count(*) AS crashes
+FROM fact WHERE operator IS NOT NULL GROUP BY operator"""
+
 
 def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.stg_crashes(curated(spark, source_dir))
@@ -124,3 +142,18 @@ def approx_distinct_operators_by_year(spark: SparkSession, source_dir: str) -> D
 def approx_fatality_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch estimates of the median and 90th percentile of fatalities per year."""
     return A.approx_fatality_quantiles(_fact(spark, source_dir))
+
+
+def survival_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents and the share of people who survived, per decade."""
+    return A.survival_by_decade(_fact(spark, source_dir))
+
+
+def fatalities_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes and fatalities per country and year, per country, and in total."""
+    return A.fatalities_rollup(_fact(spark, source_dir))
+
+
+def operator_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last accident and active years per operator."""
+    return A.operator_activity_span(_fact(spark, source_dir))

@@ -61,9 +61,16 @@ def _curate_keeping_ids(records: DataFrame) -> DataFrame:
 def stream_to_lake(
     records: DataFrame, lake: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append curated records to the year-partitioned lake through the file sink."""
+    """Append curated records to the year-partitioned lake through the file sink.
+
+    Adaptive execution does not run in streams, so each micro-batch is
+    hash-partitioned by year before the sink: a year's rows of one batch land
+    in one file instead of one file per task.  A batch is bounded by its
+    trigger, so a large year stays a bounded task.
+    """
     writer = (
         _curate_keeping_ids(records)
+        .repartition("year")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("compression", "snappy")

@@ -1,0 +1,43 @@
+"""Jobs over the lake, the catalog listings and the landing table agree with their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from aerostar.plans import lake, landing, legacy, storage
+from tests.oracle import assert_same_rows
+
+CASES = [
+    (lake.curate_to_lake, lake.CURATE_TO_LAKE_SQL),
+    (lake.land_raw_csv, lake.LAND_RAW_CSV_SQL),
+    (lake.scan_partition, lake.SCAN_PARTITION_SQL),
+    (lake.compact_year_partitions, lake.COMPACT_YEAR_PARTITIONS_SQL),
+    (lake.register_lake_table, lake.REGISTER_LAKE_TABLE_SQL),
+    (lake.describe_schema, lake.DESCRIBE_SCHEMA_SQL),
+    (lake.replace_external_table, lake.REPLACE_EXTERNAL_TABLE_SQL),
+    (lake.build_warehouse, lake.BUILD_WAREHOUSE_SQL),
+    (storage.year_from_path, storage.YEAR_FROM_PATH_SQL),
+    (storage.discover_partitions, storage.DISCOVER_PARTITIONS_SQL),
+    (storage.lake_partition_sizes, storage.LAKE_PARTITION_SIZES_SQL),
+    (storage.small_file_report, storage.SMALL_FILE_REPORT_SQL),
+    (storage.list_partitions, storage.LIST_PARTITIONS_SQL),
+    (storage.catalog_location_mismatch, storage.CATALOG_LOCATION_MISMATCH_SQL),
+    (storage.catalog_lake_drift, storage.CATALOG_LAKE_DRIFT_SQL),
+    (landing.redelivered_files, landing.REDELIVERED_FILES_SQL),
+    (landing.landing_header_check, landing.LANDING_HEADER_CHECK_SQL),
+    (legacy.legacy_year_mismatch, legacy.LEGACY_YEAR_MISMATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, small_dir, duck_small, job, sql):
+    assert_same_rows(job(spark, small_dir), duck_small, sql)
+
+
+def test_preview_rows_come_from_the_year(spark, small_dir, duck_small):
+    got = lake.preview_year_partition(spark, small_dir).collect()
+    year_rows = [tuple(r)[:11] for r in duck_small.execute(lake.CURATE_TO_LAKE_SQL + " WHERE year = 2009").fetchall()]
+    assert len(got) == min(5, len(year_rows))
+    left = list(map(repr, year_rows))
+    for r in got:
+        left.remove(repr(tuple(r)))

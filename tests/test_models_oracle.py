@@ -23,6 +23,9 @@ CASES = [
     (reports.top_operators_by_fatalities, reports.TOP_OPERATORS_BY_FATALITIES_SQL),
     (reports.fatalities_by_country, reports.FATALITIES_BY_COUNTRY_SQL),
     (reports.operator_country_spread, reports.OPERATOR_COUNTRY_SPREAD_SQL),
+    (reports.survival_by_decade, reports.SURVIVAL_BY_DECADE_SQL),
+    (reports.fatalities_rollup, reports.FATALITIES_ROLLUP_SQL),
+    (reports.operator_activity_span, reports.OPERATOR_ACTIVITY_SPAN_SQL),
     (values.parse_date, values.PARSE_DATE_SQL),
     (values.lenient_counts, values.LENIENT_COUNTS_SQL),
     (values.aircraft_maker, values.AIRCRAFT_MAKER_SQL),
