@@ -136,8 +136,9 @@ def top_operators_by_fatalities(fact: DataFrame, k: int = TOP_OPERATORS) -> Data
     rank is 1 + the number of operators with a larger total.  An operator has
     rank <= k exactly when its total is at least the k-th largest total, so the
     job finds that threshold with a distributed top-k (``TakeOrderedAndProject``:
-    k rows per task, then a merge), keeps the operators at or above it, and
-    ranks only those.  No global sort of all operators runs in one task.
+    k rows per task, then a merge) in a scalar subquery, keeps the operators
+    at or above it, and ranks only those.  No global sort of all operators
+    runs in one task, and the whole report stays one lazy plan.
     """
     totals = (
         fact.where(F.col("operator").isNotNull())
@@ -148,12 +149,8 @@ def top_operators_by_fatalities(fact: DataFrame, k: int = TOP_OPERATORS) -> Data
         )
         .where(F.col("fatalities").isNotNull())
     )
-    top = totals.orderBy(F.col("fatalities").desc()).limit(k).agg(F.min("fatalities").alias("t")).first()
-    threshold = top["t"] if top is not None else None
-    if threshold is None:
-        kept = totals.limit(0)
-    else:
-        kept = totals.where(F.col("fatalities") >= F.lit(threshold))
+    threshold = totals.orderBy(F.col("fatalities").desc()).limit(k).select(F.min("fatalities")).scalar()
+    kept = totals.where(F.col("fatalities") >= threshold)
     ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("fatalities").desc())))
     return ranked.select("operator", "fatalities", "crashes", F.col("rank").cast("int").alias("rank"))
 

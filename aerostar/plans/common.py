@@ -47,7 +47,7 @@ def staging_from_lake(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     return db, saved_staging(spark, read_lake(spark, lake), db)
 
 
-# Reference SQL (DuckDB) for the curation, used by the tests of every job built
+# DuckDB SQL stating the result of the curation, used by the tests of every job built
 # on it.  DuckDB's own casts are laxer than the rules ('12.9' casts to 13 and
 # try_strptime accepts '1/5/1990'), so the rules are spelled out: a shape check
 # before the date parse, the integer-part regex before the cast, NULLIF before

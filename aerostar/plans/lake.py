@@ -25,7 +25,7 @@ SCAN_YEAR, SCAN_MONTH = 1981, 1
 PREVIEW_YEAR, PREVIEW_ROWS = 2009, 5
 LAKE_TABLE = "airplane_crashes_parquet"
 
-# Reference SQL (DuckDB) for the jobs whose result is the curated rows.
+# DuckDB SQL stating the result of the jobs whose result is the curated rows.
 CURATE_TO_LAKE_SQL = CURATED_SQL
 SCAN_PARTITION_SQL = (
     CURATED_SQL + f" WHERE year = {SCAN_YEAR} AND month(crash_date) = {SCAN_MONTH}"

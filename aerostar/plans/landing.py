@@ -8,7 +8,7 @@ from aerostar.operators import landing as LD
 from aerostar.schemas import RAW_COLUMNS
 from aerostar.sources.tables import read_table
 
-# Reference SQL (DuckDB) for the re-delivery report.
+# DuckDB SQL stating the result of the re-delivery report.
 REDELIVERED_FILES_SQL = """
 SELECT f.file_name, g.first_file, f.landed_at FROM landing_files f JOIN (
   SELECT content, arg_min(file_name, (landed_at, file_id)) AS first_file, min(landed_at) AS first_at

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostar.operators.legacy import legacy_year_mismatch as year_mismatch
 from aerostar.sources.tables import read_table
 
-# Reference SQL (DuckDB) for the year mismatch check.
+# DuckDB SQL stating the result of the year mismatch check.
 LEGACY_YEAR_MISMATCH_SQL = """
 SELECT file_path, row_in_file, crash_date, path_year FROM (
   SELECT file_path, row_in_file, crash_date,

@@ -23,7 +23,7 @@ from aerostar.sources.lake import read_lake
 
 FACT_SINCE_YEAR = 1999
 
-# Reference SQL (DuckDB) for the models, over the raw table.
+# DuckDB SQL stating the result of the models, over the raw table.
 STG_CRASHES_SQL = "WITH " + STAGING_CTE + "\nSELECT * FROM stg"
 FACT_CRASHES_SQL = "WITH " + FACT_CTE + "\nSELECT * FROM fact"
 FACT_SINCE_YEAR_SQL = "WITH " + FACT_CTE + f"\nSELECT * FROM fact WHERE year >= {FACT_SINCE_YEAR}"

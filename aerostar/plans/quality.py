@@ -18,7 +18,7 @@ def _bad_sql(c: str, rule: str) -> str:
     return f"(coalesce({c}, '') <> '' AND {rule.format(c=c)} IS NULL)"
 
 
-# Reference SQL (DuckDB) for the checks.
+# DuckDB SQL stating the result of the checks.
 RAW_QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS total_rows,
        count(*) FILTER (WHERE coalesce("{name}", '') = '') AS missing_rows,

@@ -22,7 +22,7 @@ dim_aircraft AS (
   SELECT DISTINCT aircraft_type_full AS full_type, aircraft_maker
   FROM stg WHERE aircraft_type_full IS NOT NULL)"""
 
-# Reference SQL (DuckDB) for the reports, written as the plain join and
+# DuckDB SQL stating the result of the reports, written as the plain join and
 # aggregate that each report stands for.
 OPERATOR_CRASH_TOTALS_SQL = "WITH " + _DIMS + """
 SELECT d.operator, d.country, count(f.operator) AS crashes, CAST(sum(f.fatalities) AS BIGINT) AS fatalities

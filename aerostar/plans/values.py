@@ -9,7 +9,7 @@ from aerostar.sources.tables import raw_crashes
 
 _INT = r"TRY_CAST(regexp_extract({c}, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*$', 1) AS INTEGER)"
 
-# Reference SQL (DuckDB) for the lookup tables.
+# DuckDB SQL stating the result of the lookup tables.
 PARSE_DATE_SQL = """
 SELECT "Date", CASE WHEN regexp_full_match("Date", '[0-9]{2}/[0-9]{2}/[0-9]{4}')
                     THEN CAST(try_strptime("Date", '%m/%d/%Y') AS DATE) END AS crash_date

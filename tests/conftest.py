@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.oracle import duck_views
+from tests.duck import duck_views
 
 
 def data_dir(scale: str) -> str:

@@ -1,11 +1,11 @@
-"""Jobs over the lake, the catalog listings and the landing table agree with their reference SQL."""
+"""Jobs over the lake, the catalog listings and the landing table agree with DuckDB SQL stating the same result."""
 
 from __future__ import annotations
 
 import pytest
 
 from aerostar.plans import lake, landing, legacy, storage
-from tests.oracle import assert_same_rows
+from tests.duck import assert_same_rows
 
 CASES = [
     (lake.curate_to_lake, lake.CURATE_TO_LAKE_SQL),
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, duck_small, job, sql):
+def test_job_matches_duckdb_sql(spark, small_dir, duck_small, job, sql):
     assert_same_rows(job(spark, small_dir), duck_small, sql)
 
 

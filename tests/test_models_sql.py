@@ -1,11 +1,11 @@
-"""The models, reports, lookups and checks agree with their reference SQL."""
+"""The models, reports, lookups and checks agree with DuckDB SQL stating the same result."""
 
 from __future__ import annotations
 
 import pytest
 
 from aerostar.plans import models, quality, reports, values
-from tests.oracle import assert_same_rows
+from tests.duck import assert_same_rows
 
 CASES = [
     (models.stg_crashes, models.STG_CRASHES_SQL),
@@ -41,5 +41,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, duck_small, job, sql):
+def test_job_matches_duckdb_sql(spark, small_dir, duck_small, job, sql):
     assert_same_rows(job(spark, small_dir), duck_small, sql)
