@@ -78,17 +78,19 @@ def skipped_nested_files(spark: SparkSession, root: str, relative_to: str | None
 
 def relayout_by_year(
     spark: SparkSession, root: str, target: str, mode: str = "overwrite", relative_to: str | None = None
-) -> None:
+) -> DataFrame:
     """Copy the nested layout's rows into one ``year=YYYY`` directory per year under ``target``.
 
     The year comes from the path (the integer after the first ``Year=``).
     The source stays in place.  The default replaces only the years being
     written (dynamic partition overwrite), so a rerun gives the same rows;
-    ``mode="append"`` adds to what is there.
+    ``mode="append"`` adds to what is there.  Returns the report of selected
+    files that were skipped because they could not be read.
     """
     rows = scan_nested_parquet(spark, root, relative_to)
     out = rows.select(*LEGACY_COLUMNS, AF.path_year(F.col("file_path")).alias("year"))
     write_partitioned_parquet(out, target, mode=mode, partition_overwrite="dynamic")
+    return skipped_nested_files(spark, root, relative_to)
 
 
 def scan_monthly_layout(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:

@@ -45,7 +45,8 @@ def test_relayout_twice_gives_same_rows(spark):
     base, root = build(spark)
     target = os.path.join(tempfile.mkdtemp(prefix="aerostar-relaid-"), "lake")
     LG.relayout_by_year(spark, root, target, relative_to=base)
-    LG.relayout_by_year(spark, root, target, relative_to=base)
+    skipped = LG.relayout_by_year(spark, root, target, relative_to=base)
+    assert [r.file_path for r in skipped.collect()] == ["legacy/Year=1996/data.parquet/bad.parquet"]
     back = L.read_lake(spark, target, CURATED_SCHEMA).collect()
     assert len(back) == 2 and {r.year for r in back} == {1995}
     assert os.path.isdir(os.path.join(target, "year=1995"))
