@@ -144,7 +144,9 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole flow in one run: land, curate, register, model; count every table.
 
     Each stage reads what the previous one wrote: the landed CSV, the lake
-    through the external table, and staging by name.
+    through the external table, and staging by name.  The curation keeps every
+    landed record, the NULL year included, so the landed rows are counted from
+    the lake's Parquet footers instead of parsing the CSV a second time.
     """
     raw = raw_crashes(spark, source_dir)
     raw_path = new_work_dir(spark, "raw-csv")
@@ -156,9 +158,9 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     table = declare_lake_table(spark, db, lake)
     stg = saved_staging(spark, spark.table(table), db)
     models = build_core_models(spark, db, stg)
-    landed_count = read_raw_csv(spark, raw_path, tuple(raw.columns)).agg(
-        F.count(F.lit(1)).alias("row_count")
-    ).select(F.lit("raw_crashes").alias("table_name"), "row_count")
+    landed_count = spark.read.parquet(lake).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("raw_crashes").alias("table_name"), "row_count"
+    )
     through_table = catalog.row_counts(spark, [(LAKE_TABLE, table)])
     return landed_count.unionByName(through_table).unionByName(models)
 

@@ -56,10 +56,18 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
     }
 
 
-def land_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+# Records per landed file.  A multi-line CSV file is read by one task, so files
+# are capped to keep the read back parallel.
+MAX_RECORDS_PER_FILE = 250_000
+
+
+def land_raw_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = MAX_RECORDS_PER_FILE
+) -> None:
     """Write ``df`` as a header CSV folder, replacing it, keeping every column and no index."""
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .option("header", "true")
         .option("escape", '"')
         .option("quote", '"')
