@@ -149,7 +149,9 @@ def top_operators_by_fatalities(fact: DataFrame, k: int = TOP_OPERATORS) -> Data
         )
         .where(F.col("fatalities").isNotNull())
     )
-    threshold = totals.orderBy(F.col("fatalities").desc()).limit(k).select(F.min("fatalities")).scalar()
+    # The subquery keeps both totals, so its shuffle equals the main one and is reused.
+    top = totals.orderBy(F.col("fatalities").desc()).limit(k)
+    threshold = top.select(F.min(F.struct("fatalities", "crashes"))["fatalities"]).scalar()
     kept = totals.where(F.col("fatalities") >= threshold)
     ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("fatalities").desc())))
     return ranked.select("operator", "fatalities", "crashes", F.col("rank").cast("int").alias("rank"))
