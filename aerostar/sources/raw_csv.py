@@ -33,6 +33,9 @@ from aerostar.session import qualified
 # rather than silently cut.
 MAX_FIELDS = 64
 POSITIONAL_SCHEMA = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(MAX_FIELDS)])
+# A UTF-8 byte-order mark some tools put before the first header name.
+BYTE_ORDER_MARK = "\ufeff"
+
 # The per-partition pass below runs in Python workers; shipping this module by
 # value lets it run whether or not the package is installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,6 +121,8 @@ def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             path = paths[start].as_py()
             if path != current:
                 header = [batch.column(1 + i)[start].as_py() for i in range(MAX_FIELDS)]
+                if header[0] is not None and header[0].startswith(BYTE_ORDER_MARK):
+                    header[0] = header[0][len(BYTE_ORDER_MARK):]
                 if header[-1] is not None:
                     raise ValueError(f"{path}: header has {MAX_FIELDS} or more fields")
                 index = {}

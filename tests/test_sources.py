@@ -90,7 +90,7 @@ def test_landed_files_map_columns_by_each_header(spark):
     # missing columns, quoted commas and doubled quotes.
     _write(os.path.join(base, "landing/b1/a.csv"), b'Type,Date,Aboard\r\nBoeing 707,"01/02/1990",3\r\n"x, ""y""",,\r\n')
     _write(os.path.join(base, "landing/b1/b.csv"), ",".join(RAW_COLUMNS).encode() + b"\n")
-    _write(os.path.join(base, "landing/b2/c.csv"), b'Date,Summary\n02/03/1991,"two\nlines"\n')
+    _write(os.path.join(base, "landing/b2/c.csv"), "\ufeffDate,Summary\n02/03/1991,\"two\nlines\"\n".encode())
     got = scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).orderBy("file_name", "record_no")
     rows = [(r.file_name, r.record_no, r.Date, r.Type, r.Aboard, r.Summary) for r in got.collect()]
     assert rows == [
