@@ -6,6 +6,8 @@ so the raw scan and the curation run once per build.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostar import catalog
@@ -118,3 +120,25 @@ def build_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate into the lake, save staging from it, then build and count the five models."""
     db, stg = staging_from_lake(spark, source_dir)
     return build_core_models(spark, db, stg)
+
+
+@dataclass(frozen=True)
+class StarSchema:
+    """The saved model tables of one warehouse database, read through the catalog."""
+
+    staging: DataFrame
+    fact: DataFrame
+    dim_aircraft: DataFrame
+    dim_date: DataFrame
+    dim_operator: DataFrame
+
+
+def read_star_schema(spark: SparkSession, database: str) -> StarSchema:
+    """The built warehouse's tables, for running reports over saved models instead of raw rows."""
+    return StarSchema(
+        staging=spark.table(f"{database}.stg_airplane_crashes"),
+        fact=spark.table(f"{database}.fact_plane_crashes"),
+        dim_aircraft=spark.table(f"{database}.dim_aircraft"),
+        dim_date=spark.table(f"{database}.dim_date"),
+        dim_operator=spark.table(f"{database}.dim_operator"),
+    )

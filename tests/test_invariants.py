@@ -42,3 +42,20 @@ def test_fact_plan_has_no_shuffle_and_no_python(spark, tiny_dir):
 def test_year_filter_prunes_fact_partitions(spark, tiny_dir):
     plan = _plan(models.fact_since_year(spark, tiny_dir))
     assert "PartitionFilters: [isnotnull(year" in plan and ">= 1999)" in plan
+
+
+def test_reports_over_saved_tables_equal_reports_from_raw(spark, tiny_dir):
+    from aerostar.operators import analytics as A
+    from aerostar.plans import reports
+    from aerostar.plans.common import staging_from_lake
+
+    db, stg = staging_from_lake(spark, tiny_dir)
+    models.build_core_models(spark, db, stg).collect()
+    star = models.read_star_schema(spark, db)
+    pairs = [
+        (A.operator_crash_totals(star.fact, star.dim_operator), reports.operator_crash_totals(spark, tiny_dir)),
+        (A.monthly_crash_counts(star.fact, star.dim_date), reports.monthly_crash_counts(spark, tiny_dir)),
+        (A.maker_safety_summary(star.fact, star.dim_aircraft), reports.maker_safety_summary(spark, tiny_dir)),
+    ]
+    for saved, raw in pairs:
+        assert sorted(map(repr, saved.collect())) == sorted(map(repr, raw.collect()))
