@@ -35,8 +35,15 @@ def landed_stream(
     relative_to: str | None = None,
     pattern: str = "*.csv",
     max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Records of files landing under ``watch_dir``, mapped by each file's header."""
+    """Records of files landing under ``watch_dir``, mapped by each file's header.
+
+    The file source lists the whole watched folder on every trigger.  With
+    ``archive_dir`` set, files are moved there once their batch is committed,
+    which keeps that listing short on a folder that grows for years; the
+    default leaves landed files where they are.
+    """
     reader = (
         spark.readStream.schema(POSITIONAL_SCHEMA)
         .options(**csv_options())
@@ -46,6 +53,8 @@ def landed_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     positional = reader.csv(watch_dir).select(
         F.col("_metadata.file_path").alias("file_path"), *POSITIONAL_SCHEMA.names
     )
