@@ -15,10 +15,11 @@ from tests.test_functions import edge_frame
 
 
 def lake_table(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="aerostar-cat-"), "lake")
+    base = tempfile.mkdtemp(prefix="aerostar-cat-")
+    path = os.path.join(base, "lake")
     L.write_partitioned_parquet(curate_crashes(edge_frame(spark)), path)
     db = unique_name("cat")
-    catalog.create_schema(spark, db)
+    catalog.create_schema(spark, db, os.path.join(base, "db"))
     table = f"{db}.crashes"
     catalog.replace_external_table(spark, table, CURATED_SCHEMA, path)
     return table, path
