@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from aerostar.schemas import ddl_columns
 
@@ -74,24 +73,36 @@ def _spec(column: str, value) -> str:
     return f"{quote_ident(column)}={quote_literal(str(value))}"
 
 
+# Partitions per ALTER TABLE statement when registering many at once.
+ADD_BATCH = 500
+
+
 def add_partitions(
     spark: SparkSession, table: str, partitions: list[tuple[object, str]], column: str = "year"
 ) -> list[PartitionChange]:
     """Register each ``(value, location)`` unless the value is already registered.
 
-    All partitions go in one batched ``ALTER TABLE ... ADD IF NOT EXISTS``; if
-    the batch fails, each is retried alone and a failure is reported while the
-    others go on.  Adding the same partitions again changes nothing.
+    Partitions go in batched ``ALTER TABLE ... ADD IF NOT EXISTS`` statements
+    of up to ``ADD_BATCH``; if a batch fails, each of its partitions is retried
+    alone and a failure is reported while the others go on.  Adding the same
+    partitions again changes nothing.
     """
-    if not partitions:
-        return []
+    changes: list[PartitionChange] = []
+    for start in range(0, len(partitions), ADD_BATCH):
+        changes.extend(_add_batch(spark, table, partitions[start:start + ADD_BATCH], column))
+    return changes
+
+
+def _add_batch(
+    spark: SparkSession, table: str, partitions: list[tuple[object, str]], column: str
+) -> list[PartitionChange]:
     clauses = " ".join(
         f"PARTITION ({_spec(column, v)}) LOCATION {quote_literal(loc)}" for v, loc in partitions
     )
     try:
         spark.sql(f"ALTER TABLE {quote_ident(table)} ADD IF NOT EXISTS {clauses}")
         return [PartitionChange(str(v), loc, True) for v, loc in partitions]
-    except AnalysisException:
+    except Exception:  # the batch is retried one partition at a time below
         pass
     changes = []
     for v, loc in partitions:

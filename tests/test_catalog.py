@@ -69,3 +69,11 @@ def test_model_table_has_description(spark):
     assert catalog.table_comment(spark, f"{db}.t") == "three rows"
     catalog.materialize_table(spark.range(2), f"{db}.t", "two rows")
     assert spark.table(f"{db}.t").count() == 2
+
+
+def test_failed_registration_is_reported_and_others_go_on(spark):
+    table, path = lake_table(spark)
+    good = os.path.join(path, "year=1972")
+    changes = catalog.add_partitions(spark, table, [(1972, good), ("not a year", good), (1985, os.path.join(path, "year=1985"))])
+    assert [c.ok for c in changes] == [True, False, True]
+    assert sorted(catalog.partition_values(spark, table)) == ["1972", "1985"]
