@@ -108,3 +108,14 @@ def test_curated_columns_in_order(spark):
 def test_curation_has_no_shuffle_and_no_python(spark):
     plan = curate_crashes(edge_frame(spark).where(F.lit(True)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_too_wide_header_is_rejected(spark):
+    import pytest
+
+    base = fresh("landing")
+    # A made-up file whose header has more fields than the reader takes.
+    header = ",".join(f"c{i}" for i in range(70))
+    _write(os.path.join(base, "landing/wide.csv"), (header + "\n" + ",".join("x" * 70) + "\n").encode())
+    with pytest.raises(Exception, match="header has 64 or more fields"):
+        scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).collect()
