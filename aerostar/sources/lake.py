@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from aerostar.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 
 PARTITION_COLUMN = "year"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_partitioned_parquet(
