@@ -135,7 +135,7 @@ def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if length <= 0:
                 continue
             columns = [
-                pa.array([path] * length, pa.string()),
+                pa.repeat(pa.scalar(path, pa.string()), length),
                 pa.array(np.arange(seen + 1, seen + 1 + length, dtype=np.int32)),
             ]
             for col in RAW_COLUMNS:
