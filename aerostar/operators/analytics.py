@@ -242,3 +242,31 @@ def operator_activity_span(fact: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("crash_date").isNotNull(), F.col("year"))).alias("active_years"),
         F.count(F.lit(1)).alias("crashes"),
     )
+
+
+def deadliest_crashes_by_year(fact: DataFrame, k: int = 3) -> DataFrame:
+    """The accidents with the most fatalities in each year, ties kept.
+
+    rank is 1 + the number of that year's accidents with more fatalities;
+    accidents with unknown fatalities are not ranked.  A window over each
+    year's accidents would sort a whole year in one task, and a peak year can
+    hold a large share of all rows.  Instead the accidents are first counted
+    per (year, fatalities); a window over those counts, a few hundred
+    distinct values per year, gives the rank of each value; only rows whose
+    value ranks within k are then kept, through a join with that small table.
+    """
+    known = fact.where(F.col("fatalities").isNotNull())
+    per_value = known.groupBy("year", "fatalities").agg(F.count(F.lit(1)).alias("_n"))
+    larger_first = Window.partitionBy("year").orderBy(F.col("fatalities").desc())
+    above = F.coalesce(
+        F.sum("_n").over(larger_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    ranks = (
+        per_value.withColumn("rank", (above + 1).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("year", "fatalities", "rank")
+    )
+    kept = known.join(ranks, ["year", "fatalities"], "inner")
+    return kept.select(
+        "year", "rank", "crash_date", "location", "operator", "aircraft_type", "fatalities"
+    )

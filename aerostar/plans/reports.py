@@ -82,6 +82,12 @@ SELECT operator, min(crash_date) AS first_crash, max(crash_date) AS last_crash,
        count(DISTINCT CASE WHEN crash_date IS NOT NULL THEN year END) AS active_years, count(*) AS crashes
 FROM fact WHERE operator IS NOT NULL GROUP BY operator"""
 
+DEADLIEST_CRASHES_BY_YEAR_SQL = "WITH " + FACT_CTE + """
+SELECT year, CAST(rnk AS INTEGER) AS rank, crash_date, location, operator, aircraft_type, fatalities FROM (
+  SELECT *, rank() OVER (PARTITION BY year ORDER BY fatalities DESC) AS rnk
+  FROM fact WHERE fatalities IS NOT NULL) r
+WHERE rnk <= 3"""
+
 
 def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.stg_crashes(curated(spark, source_dir))
@@ -157,3 +163,8 @@ def fatalities_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def operator_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last accident and active years per operator."""
     return A.operator_activity_span(_fact(spark, source_dir))
+
+
+def deadliest_crashes_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three accidents with the most fatalities in each year, ties kept."""
+    return A.deadliest_crashes_by_year(_fact(spark, source_dir))

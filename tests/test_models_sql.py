@@ -26,6 +26,7 @@ CASES = [
     (reports.survival_by_decade, reports.SURVIVAL_BY_DECADE_SQL),
     (reports.fatalities_rollup, reports.FATALITIES_ROLLUP_SQL),
     (reports.operator_activity_span, reports.OPERATOR_ACTIVITY_SPAN_SQL),
+    (reports.deadliest_crashes_by_year, reports.DEADLIEST_CRASHES_BY_YEAR_SQL),
     (values.parse_date, values.PARSE_DATE_SQL),
     (values.lenient_counts, values.LENIENT_COUNTS_SQL),
     (values.aircraft_maker, values.AIRCRAFT_MAKER_SQL),
