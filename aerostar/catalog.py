@@ -166,9 +166,19 @@ def drop_partitions(
     return changes
 
 
-def materialize_table(df: DataFrame, name: str, comment: str | None = None) -> None:
-    """Rebuild a model as a table in full, with its description."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def materialize_table(
+    df: DataFrame, name: str, comment: str | None = None, partition_by: tuple[str, ...] = ()
+) -> None:
+    """Rebuild a model as a table in full, with its description.
+
+    With ``partition_by`` the table gets one directory per value, written
+    after a rebalance on those columns so each value lands in few files.
+    """
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("overwrite").format("parquet").saveAsTable(name)
     if comment:
         df.sparkSession.sql(f"COMMENT ON TABLE {quote_ident(name)} IS {quote_literal(comment)}")
 

@@ -55,9 +55,11 @@ CORE_MODELS = (
 )
 
 
-def _save_model(spark: SparkSession, database: str, name: str, df: DataFrame) -> DataFrame:
+def _save_model(
+    spark: SparkSession, database: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     table = f"{database}.{name}"
-    catalog.materialize_table(df, table, M.MODEL_DESCRIPTIONS[name])
+    catalog.materialize_table(df, table, M.MODEL_DESCRIPTIONS[name], partition_by)
     return spark.table(table)
 
 
@@ -106,12 +108,19 @@ def fact_since_year(spark: SparkSession, source_dir: str, min_year: int = FACT_S
     return M.fact_crashes(M.stg_crashes(lake, min_year=min_year), min_year=min_year)
 
 
-def build_core_models(spark: SparkSession, database: str, staging_table: str) -> DataFrame:
-    """Save the four core models from saved staging, each with its description; count all five."""
+def build_core_models(
+    spark: SparkSession, database: str, staging_table: str, fact_by_year: bool = False
+) -> DataFrame:
+    """Save the four core models from saved staging, each with its description; count all five.
+
+    ``fact_by_year`` saves the fact table partitioned by year, so year-range
+    reports over the built warehouse read only the years they ask for.
+    """
     staged = spark.table(staging_table)
     names = [("stg_airplane_crashes", staging_table)]
     for name, build in CORE_MODELS:
-        _save_model(spark, database, name, build(staged))
+        by = ("year",) if fact_by_year and name == "fact_plane_crashes" else ()
+        _save_model(spark, database, name, build(staged), by)
         names.append((name, f"{database}.{name}"))
     return catalog.row_counts(spark, names)
 

@@ -59,3 +59,15 @@ def test_reports_over_saved_tables_equal_reports_from_raw(spark, tiny_dir):
     ]
     for saved, raw in pairs:
         assert sorted(map(repr, saved.collect())) == sorted(map(repr, raw.collect()))
+
+
+def test_fact_saved_by_year_prunes(spark, tiny_dir):
+    from aerostar.plans.common import staging_from_lake
+
+    db, stg = staging_from_lake(spark, tiny_dir)
+    counts = {r.table_name: r.row_count for r in models.build_core_models(spark, db, stg, fact_by_year=True).collect()}
+    fact = spark.table(f"{db}.fact_plane_crashes")
+    assert counts["fact_plane_crashes"] == counts["stg_airplane_crashes"] == fact.count()
+    assert fact.columns[-1] == "year"
+    plan = _plan(fact.where("year >= 1999"))
+    assert "PartitionFilters: [isnotnull(year" in plan
