@@ -119,3 +119,12 @@ def test_too_wide_header_is_rejected(spark):
     _write(os.path.join(base, "landing/wide.csv"), (header + "\n" + ",".join("x" * 70) + "\n").encode())
     with pytest.raises(Exception, match="header has 64 or more fields"):
         scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).collect()
+
+
+def test_landing_caps_records_per_file(spark):
+    path = os.path.join(fresh("csv"), "raw")
+    df = spark.range(10).selectExpr("CAST(id AS STRING) AS v").coalesce(1)
+    land_raw_csv(df, path, max_records_per_file=3)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 4
+    assert sorted(r.v for r in read_raw_csv(spark, path, ("v",)).collect()) == sorted(str(i) for i in range(10))
