@@ -12,10 +12,12 @@ from aerostar.sources import legacy as LG
 
 
 def row(day: int, n: int):
+    """A made-up stored accident row."""
     return (dt.date(1995, 1, day), "Lima, Peru", "Red Air", "Boeing 707", "Boeing", n, 1, 0, n - 1, True, "Low")
 
 
 def build(spark):
+    """A made-up legacy tree: data files, decoy folders, a damaged file and a monthly layout."""
     base = tempfile.mkdtemp(prefix="aerostar-legacy-")
     root = os.path.join(base, "legacy")
     good = spark.createDataFrame([row(1, 10), row(2, 20)], LEGACY_SCHEMA).coalesce(1)

@@ -67,6 +67,7 @@ def test_header_check_brute_force(spark, small_dir):
 def test_top_operators_keep_ties(spark):
     from aerostar.operators.analytics import top_operators_by_fatalities
 
+    # Made-up operators and fatality counts, with ties at first and third place.
     rows = [("a", 5), ("b", 5), ("c", 3), ("d", 3), ("e", 1), ("e", None), ("f", None)]
     fact = spark.createDataFrame(rows, "operator string, fatalities int")
     got = {r.operator: r.rank for r in top_operators_by_fatalities(fact, k=3).collect()}
