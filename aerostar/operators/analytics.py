@@ -173,8 +173,9 @@ def approx_distinct_operators_by_year(fact: DataFrame, lg_k: int = DISTINCT_LG_K
     """Sketch estimate of the distinct non-null operators per year.
 
     Uses the DataSketches HLL sketch: while a year has few distinct values it
-    keeps their hash coupons and counts them exactly, and only beyond a few
-    hundred it switches to HLL registers.  The sketches are small, merge
+    keeps their 26-bit hash coupons and counts those, which is exact unless two
+    values share a coupon (about 3 in a million for 20 values), and only beyond
+    a few hundred values it switches to HLL registers.  The sketches are small, merge
     across tasks in the partial aggregate, and could be stored for rollups.
     """
     return fact.groupBy("year").agg(
