@@ -128,3 +128,11 @@ def test_landing_caps_records_per_file(spark):
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 4
     assert sorted(r.v for r in read_raw_csv(spark, path, ("v",)).collect()) == sorted(str(i) for i in range(10))
+
+
+def test_crlf_file_quoted_break_reads_as_lf(spark):
+    base = fresh("landing")
+    # A made-up CRLF file whose quoted field holds a CRLF line break.
+    _write(os.path.join(base, "landing/crlf.csv"), b'Date,Summary\r\n01/02/1990,"one\r\ntwo"\r\n02/03/1991,plain\r\n')
+    rows = scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).orderBy("record_no").collect()
+    assert [(r.record_no, r.Date, r.Summary) for r in rows] == [(1, "01/02/1990", "one\ntwo"), (2, "02/03/1991", "plain")]
