@@ -190,7 +190,7 @@ def similar_documents(
     )
     shared = listed.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = store(shared.where("first <> last").select("shingle"))
-    lists = store(listed.join(shared, "shingle").distinct())
+    lists = store(likely_members(listed, "shingle", shared).join(shared, "shingle").distinct())
     # A text that others were copied from has the most shingles in common with them, so it leads.
     often = store(lists.groupBy("id").agg(F.count("*").alias("n_lists")))
     leader = F.max(F.struct("n_lists", "id", "size", "place")).alias("leader")

@@ -77,12 +77,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
-def likely_members(table: DataFrame, key: str, members: DataFrame) -> DataFrame:
+def likely_members(table: DataFrame, key: str, members: DataFrame, others: bool = False) -> DataFrame:
     """Drop most rows of ``table`` whose key is not among the ``members``, without a shuffle.
 
     ``members`` has the column ``key``.  A bit filter of a fixed size is broadcast;
     no member is lost, and an exact join has to follow.  With far more members
-    than bits it drops little, and the join moves more rows.
+    than bits it drops little, and the join moves more rows.  With ``others`` the
+    rows that it drops are returned instead, those without a key among them.
     """
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(FILTER_BITS))
     words = (
@@ -91,5 +92,6 @@ def likely_members(table: DataFrame, key: str, members: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("filter_bits"))
     )
     placed = table.withColumn("filter_slot", slot).withColumn("filter_word", F.shiftright("filter_slot", 6))
-    found = placed.join(F.broadcast(words), "filter_word")
-    return found.where(F.expr("filter_bits & shiftleft(1L, CAST(filter_slot & 63 AS INT)) <> 0")).select(*table.columns)
+    found = placed.join(F.broadcast(words), "filter_word", "left" if others else "inner")
+    hit = F.expr("filter_bits & shiftleft(1L, CAST(filter_slot & 63 AS INT)) <> 0")
+    return found.where(~F.coalesce(hit, F.lit(False)) if others else hit).select(*table.columns)
