@@ -85,10 +85,10 @@ def _of_sets(docs: DataFrame, n: int, make_rows, fields: str) -> DataFrame:
     return map_texts(docs, "doc", "body", make, fields)
 
 
-def _compare(sets: DataFrame, pairs: DataFrame, common, percent: int, store: Stored) -> DataFrame:
+def _compare(sets_of, pairs: DataFrame, common, percent: int, store: Stored) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar.
 
-    ``pairs`` also has the sizes, ``hub`` and ``spread``: pairs with one hub share
+    ``sets_of`` gives the sets of the ids it gets.  ``pairs`` also has the sizes, ``hub`` and ``spread``: pairs with one hub share
     a set or a group, so they go to the same task and each set is sent there once;
     a hub with many pairs is split by ``spread``.
     """
@@ -99,7 +99,8 @@ def _compare(sets: DataFrame, pairs: DataFrame, common, percent: int, store: Sto
     place = F.pmod(F.xxhash64("hub", F.pmod(F.xxhash64("spread"), F.col("more") + 1)), F.lit(n_groups))
     placed = store(pairs.join(heavy, "hub").select("a", "b", place.alias("place")))
     needed = placed.select("place", F.col("a").alias("id")).unionByName(placed.select("place", F.col("b").alias("id")))
-    sent = needed.distinct().join(sets, "id").withColumnRenamed("place", "group_place")
+    needed = store(needed.distinct())
+    sent = needed.join(sets_of(needed.select("id").distinct()), "id").withColumnRenamed("place", "group_place")
 
     def similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
         known = {
@@ -191,6 +192,7 @@ def similar_documents(
     shared = listed.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = store(shared.where("first <> last").select("shingle"))
     lists = store(likely_members(listed, "shingle", shared).join(shared, "shingle").distinct())
+    store.drop(listed, shared)
     # A text that others were copied from has the most shingles in common with them, so it leads.
     often = store(lists.groupBy("id").agg(F.count("*").alias("n_lists")))
     leader = F.max(F.struct("n_lists", "id", "size", "place")).alias("leader")
@@ -215,24 +217,25 @@ def similar_documents(
     )
     led = store(led.withColumns({"hub": F.col("a"), "spread": F.col("b")}))
 
-    representative = sets_of_docs.where("id IS NOT NULL").groupBy("id").agg(F.min("doc").alias("doc"))
-    members = store(representative.join(lists.select("id").distinct(), "id", "left_semi"))
-    texts = likely_members(plain, "doc", members.select("doc"))
-    sets = _of_sets(
-        texts,
-        shingle_words,
-        lambda keys, sets: [
-            [
-                keys,
-                pa.array(map(set_id, sets), pa.int64()),
-                binaries_of(b"".join(s.tobytes() for s in sets), [8 * len(s) for s in sets]),
-            ]
-        ],
-        "id bigint, shingles binary",
-    )
-    sets = store(sets.join(members.select("doc"), "doc", "left_semi").select("id", "shingles").dropDuplicates(["id"]))
+    representative = store(sets_of_docs.where("id IS NOT NULL").groupBy("id").agg(F.min("doc").alias("doc")))
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The shingle sets of these ids, and perhaps of a few more, from one text each."""
+        texts = likely_members(plain, "doc", store(representative.join(ids, "id", "left_semi")))
+        return _of_sets(
+            texts,
+            shingle_words,
+            lambda keys, sets: [
+                [
+                    keys,
+                    pa.array(map(set_id, sets), pa.int64()),
+                    binaries_of(b"".join(s.tobytes() for s in sets), [8 * len(s) for s in sets]),
+                ]
+            ],
+            "id bigint, shingles binary",
+        ).select("id", "shingles")
 
-    links = _compare(sets, led, common, percent, store)
+    links = _compare(sets_of, led, common, percent, store)
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     labels = store(groups.join(sizes, "component").withColumnRenamed("node", "id"))
@@ -260,7 +263,7 @@ def similar_documents(
         )
         .distinct()
     )
-    more = _compare(sets, store(crossing), common, percent, store)
+    more = _compare(sets_of, store(crossing), common, percent, store)
 
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
     grouped = store(sets_of_docs.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")))
