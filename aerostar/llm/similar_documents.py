@@ -33,8 +33,8 @@ SIMILARITY_PERCENT = 80
 COUNTERS = 1 << 16
 #: Other orders under which candidates must share a prefix shingle.
 OTHER_ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
-#: Shingles of the sets that are compared in one group of a task (16 MB).
-GROUP_SHINGLES = 2_000_000
+#: Shingles of the sets of one side that are compared in one group of a task (4 MB).
+GROUP_SHINGLES = 500_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
@@ -89,15 +89,32 @@ def _compare(sets_of, pairs: DataFrame, common, percent: int, store: Stored) ->
     """The pairs ``(a, b)`` whose sets are similar.
 
     ``sets_of`` gives the sets of the ids it gets.  ``pairs`` also has the sizes, ``hub`` and ``spread``: pairs with one hub share
-    a set or a group, so they go to the same task and each set is sent there once;
-    a hub with many pairs is split by ``spread``.
+    a set or a group, so they go to the same task and each set is sent there once.
+    ``spread`` is the one of a pair that belongs to the hub's group.
     """
-    weight = F.col("size_a") + F.col("size_b")
-    heavy = pairs.groupBy("hub").agg((F.sum(weight) / GROUP_SHINGLES).cast("int").alias("more"))
-    total = pairs.agg(F.sum(weight)).first()[0] or 0
-    n_groups = 4 * total // GROUP_SHINGLES + 1
-    place = F.pmod(F.xxhash64("hub", F.pmod(F.xxhash64("spread"), F.col("more") + 1)), F.lit(n_groups))
-    placed = store(pairs.join(heavy, "hub").select("a", "b", place.alias("place")))
+    spread_is_a = F.col("spread") == F.col("a")
+    sided = store(
+        pairs.select(
+            "a", "b", "hub", "spread",
+            F.when(spread_is_a, F.col("b")).otherwise(F.col("a")).alias("other"),
+            F.when(spread_is_a, F.col("size_a")).otherwise(F.col("size_b")).alias("spread_size"),
+            F.when(spread_is_a, F.col("size_b")).otherwise(F.col("size_a")).alias("other_size"),
+        )
+    )
+    # Both sides of a hub are cut into blocks by the size of their sets, and every two blocks meet.
+    blocks = lambda side: (
+        sided.select("hub", side, f"{side}_size")
+        .distinct()
+        .groupBy("hub")
+        .agg((F.sum(f"{side}_size") / GROUP_SHINGLES + 1).cast("int").alias(f"{side}_blocks"))
+    )
+    hubs = store(blocks("spread").join(blocks("other"), "hub"))
+    n_groups = hubs.agg(F.sum(F.col("spread_blocks") * F.col("other_blocks"))).first()[0] or 1
+    block = lambda side: F.pmod(F.xxhash64(side), F.col(f"{side}_blocks"))
+    sent_once = sided.agg(F.sum(F.col("spread_size") + F.col("other_size"))).first()[0] or 0
+    n_groups = min(n_groups, sent_once // GROUP_SHINGLES + 1)  # small hubs share a group
+    place = F.pmod(F.xxhash64("hub", block("spread"), block("other")), F.lit(n_groups))
+    placed = store(sided.join(hubs, "hub").select("a", "b", place.alias("place")))
     needed = placed.select("place", F.col("a").alias("id")).unionByName(placed.select("place", F.col("b").alias("id")))
     needed = store(needed.distinct())
     sent = needed.join(sets_of(needed.select("id").distinct()), "id").withColumnRenamed("place", "group_place")
