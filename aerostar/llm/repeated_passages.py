@@ -30,6 +30,8 @@ MAP_PARTS = 256
 SHALLOW_WORDS = 2
 #: Anchors sorted in one group of a task, about.
 GROUP_ANCHORS = 20_000
+#: Bytes of text in which anchors are chosen at once; small, so that the work stays in the cache.
+SLICE_BYTES = 1 << 18
 
 _REACH = PASSAGE_BYTES - GRAM_BYTES  # bytes before and after an anchor that a passage with it can have
 
@@ -95,7 +97,9 @@ def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, hi
     first = np.full(which.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, which, doc)
     repeated = np.repeat((doc > first[which])[:, None], _REACH + 1, axis=1)
-    own = np.flatnonzero(doc == first[which])  # one context each: their passages are compared
+    own = np.flatnonzero(doc == first[which])  # one of each context: their passages are compared,
+    gram = equal_strings(context[own, _REACH : _REACH + GRAM_BYTES])
+    own = own[np.bincount(gram)[gram] > 1]  # where other contexts have the same anchor
     for i in offset:
         at = own[inside[own, i]]
         if len(at) > 1:
@@ -112,7 +116,7 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
 
     def seen(batches):
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0), 16 << 20):
+            for _, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 places = np.sort(anchors(data, offsets)[1] >> np.uint64(64 - MAP_BITS)).astype(np.uint32)
                 bounds = np.searchsorted(places, np.arange(MAP_PARTS + 1) << part_bits)
                 rows = [places[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:])]
@@ -144,7 +148,15 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     spark = docs.sparkSession
     store = Stored(spark, "passages")
     plain = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    keyed = plain.where("doc IS NOT NULL")
+    # Copies of a whole text are known by a digest: all their passages are in the first one.
+    digest = F.sha2("body", 256).alias("digest")
+    long_texts = plain.where((F.octet_length("body") >= PASSAGE_BYTES) & F.col("doc").isNotNull())
+    digests = store(long_texts.select("doc", digest))
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = store(digests.join(firsts, "digest").where("doc <> first").select("doc"))
+    keyed = likely_members(long_texts, "doc", copies, others=True).unionByName(
+        likely_members(long_texts, "doc", copies).join(copies, "doc", "left_anti")
+    )
     bits = spark.sparkContext.broadcast(_repeated_anchors(keyed))
 
     def make():
@@ -152,7 +164,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
 
         def of_batch(keys: pa.Array, texts: pa.Array):
             ids = keys.to_numpy()
-            for first, data, offsets in text_slices(texts):
+            for first, data, offsets in text_slices(texts, SLICE_BYTES):
                 at, hashes, doc = anchors(data, offsets)
                 place = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
                 again = (shown[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
@@ -190,6 +202,8 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     candidates = map_texts(keyed, "doc", "body", make, fields)
     grouped = candidates.groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
     spans = grouped.applyInArrow(sort, "doc bigint, start bigint, `end` bigint")
+    whole = copies.select("doc", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end"))
+    spans = spans.unionByName(whole)
     removed = store(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):
@@ -199,7 +213,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
                 data = np.frombuffer(body.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int32)
                 np.add.at(edge, [s["start"] for s in spans or ()], 1)
-                np.add.at(edge, [s["end"] for s in spans or ()], -1)
+                np.add.at(edge, [min(s["end"], len(data)) for s in spans or ()], -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 n_spans = int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(data) else 0
                 out.append((doc, len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
