@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Optional white space, optional sign, digits, optional '.' and digits, optional
 # white space.  Group 1 is the signed integer part.  Java's \s is ASCII white space.
-LENIENT_INT_SHAPE = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+LENIENT_INT_SHAPE = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
 # Severity classes, tested in this order on the rounded fatality percentage.
 SEVERITY_NONE = "None"

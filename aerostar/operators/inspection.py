@@ -21,7 +21,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def with_survival_rate(
-    df: DataFrame, survivors: str = "Survivors", aboard: str = "Aboard", name: str = "Survival_Rate"
+    df: DataFrame, survivors: str = "survivors", aboard: str = "aboard", name: str = "survival_pct"
 ) -> DataFrame:
     """Add the unrounded percentage of people aboard who survived."""
     return df.withColumn(name, AF.survival_rate(F.col(survivors), F.col(aboard)))

@@ -75,7 +75,7 @@ def landing_batch_audit(files: DataFrame, records: DataFrame) -> DataFrame:
         F.min(AF.parse_date(F.col("Date"))).alias("first_date"),
         F.max(AF.parse_date(F.col("Date"))).alias("last_date"),
     )
-    batch_date = F.to_date(F.regexp_extract(F.col("file_name"), BATCH_DATE, 1), "yyyy-MM-dd")
+    batch_date = F.try_to_date(F.regexp_extract(F.col("file_name"), BATCH_DATE, 1), "yyyy-MM-dd")
     audited = files.select("file_name", "landed_at").join(per_file, "file_name", "left")
     return audited.select(
         "file_name",

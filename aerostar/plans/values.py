@@ -21,8 +21,7 @@ SELECT raw, {_INT.format(c="raw")} AS value FROM (
 AIRCRAFT_MAKER_SQL = """
 SELECT "Type", split_part("Type", ' ', 1) AS aircraft_maker FROM (SELECT DISTINCT "Type" FROM crash_records) t"""
 LOCATION_COUNTRY_SQL = """
-SELECT "Location", CASE WHEN contains("Location", ',')
-       THEN trim(reverse(split_part(reverse("Location"), ',', 1)), ' ') END AS country
+SELECT "Location", trim(nullif(regexp_extract("Location", ',[^,]*$'), '')[2:], ' ') AS country
 FROM (SELECT DISTINCT "Location" FROM crash_records) l"""
 CASUALTY_MEASURES_SQL = f"""
 SELECT "Aboard", "Fatalities", a AS aboard, f AS fatalities,

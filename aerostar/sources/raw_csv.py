@@ -4,23 +4,19 @@ Landing writes a header CSV folder that reads back to the same strings: fields
 holding a comma, quote or line break are quoted, inner quotes doubled, nothing
 trimmed, NULL and ``''`` both written as an empty field.
 
-Landed files may order their columns differently or leave some out, so the
-reader never trusts one header for all files.  It reads every record by
-position, with each file's first record being its header, and a per-partition
-pass maps each file's fields to the raw columns by that header's names and
-numbers the records.  A multi-line CSV file is never split between tasks and
-its records arrive in file order, so the pass needs no shuffle; it is the same
-plan in batch and in a stream.
+Landed files may order their columns differently or leave some out, so each is
+read whole, by one task, and its fields are taken by its own header.  It is the
+same plan in batch and in a stream, without a shuffle.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +25,18 @@ from pyspark.sql import types as T
 from aerostar.schemas import RAW_COLUMNS
 from aerostar.session import qualified
 
-# Positional fields read per record; a header that fills all of them is rejected
-# rather than silently cut.
-MAX_FIELDS = 64
-POSITIONAL_SCHEMA = T.StructType([T.StructField(f"_f{i}", T.StringType(), True) for i in range(MAX_FIELDS)])
+# Landed files as Spark's whole-file source gives them.
+FILE_SCHEMA = (
+    T.StructType()
+    .add("path", T.StringType())
+    .add("modificationTime", T.TimestampType())
+    .add("length", T.LongType())
+    .add("content", T.BinaryType())
+)
+# One field and what ends it: a quoted field (quotes inside are doubled) or plain text.
+FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)')
+# Records handed on at once.
+BATCH_RECORDS = 10_000
 # A UTF-8 byte-order mark some tools put before the first header name.
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -97,63 +101,51 @@ def read_raw_csv(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each file's records and take their fields by the file's own header.
+def csv_records(text: str) -> Iterator[list[str | None]]:
+    """The records of a CSV text, with every field exactly as it stands; an empty one is None.
 
-    Rows of one file are contiguous and in file order within a partition; the
-    header row is the first row of each file.  State carries across Arrow
-    batches, since a file may span several.  Field values stay in their Arrow
-    buffers: Python only looks at file boundaries and header rows, so the work
-    per record is a slice, not a conversion.
+    LF or CRLF ends a record; inside quotes both are kept.  Blank lines are
+    skipped.  A quote that does not enclose a whole field is ordinary text.
     """
-    current, index, seen = None, {}, 0
+    record, at = [], 0
+    while at < len(text):
+        field = FIELD.match(text, at)
+        record.append((field[1].replace('""', '"') if field[1] else field[2]) or None)
+        at = field.end()
+        if field[3] != ",":
+            if len(record) > 1 or record[0] is not None:
+                yield record
+            record = []
+        elif at == len(text):  # a comma ends the text: an empty field follows
+            yield [*record, None]
+
+
+def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each file's records and take their fields by the file's own header."""
+    names = ["file_path", "record_no", *RAW_COLUMNS]
     for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        paths = batch.column(0)
-        if n > 1:
-            changed = pc.not_equal(paths.slice(1), paths.slice(0, n - 1))
-            cuts = (np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1).tolist()
-        else:
-            cuts = []
-        for start, stop in zip([0, *cuts], [*cuts, n]):
-            path = paths[start].as_py()
-            if path != current:
-                header = [batch.column(1 + i)[start].as_py() for i in range(MAX_FIELDS)]
-                if header[0] is not None and header[0].startswith(BYTE_ORDER_MARK):
-                    header[0] = header[0][len(BYTE_ORDER_MARK):]
-                if header[-1] is not None:
-                    raise ValueError(f"{path}: header has {MAX_FIELDS} or more fields")
-                index = {}
-                for pos, name in enumerate(header):
-                    if name is not None and name not in index:
-                        index[name] = 1 + pos
-                current, seen = path, 0
-                start += 1
-            length = stop - start
-            if length <= 0:
-                continue
-            columns = [
-                pa.repeat(pa.scalar(path, pa.string()), length),
-                pa.array(np.arange(seen + 1, seen + 1 + length, dtype=np.int32)),
-            ]
-            for col in RAW_COLUMNS:
-                if col in index:
-                    columns.append(batch.column(index[col]).slice(start, length))
-                else:
-                    columns.append(pa.nulls(length, pa.string()))
-            seen += length
-            yield pa.RecordBatch.from_arrays(columns, names=["file_path", "record_no", *RAW_COLUMNS])
-
-
-def landed_records(positional: DataFrame, relative_to: str | None = None) -> DataFrame:
-    """Records of positionally read landed files, with ``file_name`` and ``record_no``.
-
-    ``positional`` has ``file_path`` and the positional fields; ``file_name`` is
-    ``file_path`` relative to the qualified ``relative_to`` folder.
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            records = csv_records(content.as_buffer().to_pybytes().decode().removeprefix(BYTE_ORDER_MARK))
+            header = next(records, [])
+            places = [header.index(c) if c in header else None for c in RAW_COLUMNS]
+            seen = 0
+            while part := list(itertools.islice(records, BATCH_RECORDS)):
+                columns = [
+                    pa.array([r[i] if i is not None and i < len(r) else None for r in part], pa.string())
+                    for i in places
+                ]
+                number = pa.array(range(seen + 1, seen + 1 + len(part)), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.repeat(path, len(part)), number, *columns], names)
+                seen += len(part)
+
+
+def landed_records(files: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Records of landed files, with ``file_name`` and ``record_no``.
+
+    ``files`` has the ``path`` and ``content`` of whole files; ``file_name`` is the
+    path relative to the qualified ``relative_to`` folder.
     """
-    mapped = positional.mapInArrow(_map_by_header, RECORD_SCHEMA)
+    mapped = files.select("path", "content").mapInArrow(_map_by_header, RECORD_SCHEMA)
     if relative_to is None:
         name = F.col("file_path")
     else:
@@ -161,26 +153,16 @@ def landed_records(positional: DataFrame, relative_to: str | None = None) -> Dat
     return mapped.select(name.alias("file_name"), "record_no", *RAW_COLUMNS)
 
 
-def read_positional(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Every record of every matching file under ``path``, by position, with its file path."""
-    return (
-        spark.read.schema(POSITIONAL_SCHEMA)
-        .options(**csv_options())
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), *POSITIONAL_SCHEMA.names)
-    )
+def scan_landed_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+    """Read all files under ``path`` as landed CSV, each by its own header, as raw string records.
 
-
-def scan_landed_csv(
-    spark: SparkSession, path: str, relative_to: str | None = None, pattern: str = "*.csv"
-) -> DataFrame:
-    """Read landed CSV files under ``path``, each by its own header, as raw string records.
+    Spark lists no names that begin with ``_`` or ``.``; any other file is read,
+    whatever its name ends in.  A file is read whole by one task.
 
     One row per record with ``file_name`` (relative to ``relative_to`` when
     given), ``record_no`` from 1 within its file, and the 12 raw columns; a
     column a file lacks is NULL and a header-only file adds no rows.
     """
     base = qualified(spark, relative_to) if relative_to else None
-    return landed_records(read_positional(spark, path, pattern), base)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return landed_records(files, base)

@@ -22,18 +22,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostar.operators.curate import curate_crashes
 from aerostar.session import qualified
-from aerostar.sources.raw_csv import POSITIONAL_SCHEMA, csv_options, landed_records
+from aerostar.sources.raw_csv import FILE_SCHEMA, landed_records
 
-# Files older than this, relative to the newest file seen, are ignored by the
-# file source; kept long so that late-landing files still count.
-MAX_FILE_AGE = "3650d"
+# The file source ignores files older than this, relative to the newest one; the
+# longest time that it takes, so that every file counts, however late or old.
+MAX_FILE_AGE = f"{2**63 - 1}ms"
+# Tasks that write one year of a micro-batch.
+YEAR_TASKS = 4
 
 
 def landed_stream(
     spark: SparkSession,
     watch_dir: str,
     relative_to: str | None = None,
-    pattern: str = "*.csv",
     max_files_per_trigger: int | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
@@ -45,21 +46,17 @@ def landed_stream(
     default leaves landed files where they are.
     """
     reader = (
-        spark.readStream.schema(POSITIONAL_SCHEMA)
-        .options(**csv_options())
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    positional = reader.csv(watch_dir).select(
-        F.col("_metadata.file_path").alias("file_path"), *POSITIONAL_SCHEMA.names
-    )
     base = qualified(spark, relative_to) if relative_to else None
-    return landed_records(positional, base)
+    return landed_records(reader.load(watch_dir), base)
 
 
 def _curate_keeping_ids(records: DataFrame) -> DataFrame:
@@ -74,12 +71,12 @@ def stream_to_lake(
 
     Adaptive execution does not run in streams, so each micro-batch is
     hash-partitioned by year before the sink: a year's rows of one batch land
-    in one file instead of one file per task.  A batch is bounded by its
-    trigger, so a large year stays a bounded task.
+    in at most ``YEAR_TASKS`` files instead of one per task, and as many tasks
+    share a large year.
     """
     writer = (
         _curate_keeping_ids(records)
-        .repartition("year")
+        .repartition("year", F.pmod(F.xxhash64("file_name"), F.lit(YEAR_TASKS)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("compression", "snappy")

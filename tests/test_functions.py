@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerostar import functions as AF
 from aerostar.operators.curate import curate_crashes
 from aerostar.operators.models import dim_aircraft, dim_date, dim_operator, fact_crashes, stg_crashes
 from aerostar.schemas import RAW_SCHEMA
@@ -90,3 +92,9 @@ def test_percentage_thresholds_use_rounded_value(spark):
     # 5 of 101 is 4.95..., rounded to 5.0, so it is Medium, not Low.
     out = curate_crashes(edge_frame(spark)).where("aboard = 101").first()
     assert out.crash_severity == "Medium"
+
+
+def test_only_ascii_space_may_follow_a_count(spark):
+    texts = ["12", "12 ", "12\n", "12\u0085", "12\u2028"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(AF.lenient_int(F.col("text"))).collect()
+    assert [r[0] for r in rows] == [12, 12, 12, None, None]

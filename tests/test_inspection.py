@@ -1,25 +1,15 @@
-"""The smoke table: four literal rows, their survival rates and their count."""
+"""Literal tables, their row count, a preview and the survival rate column."""
 
 from __future__ import annotations
 
 from aerostar.operators.inspection import inline_table, row_count, with_survival_rate
 from aerostar.sources.lake import preview
 
-# Made-up literal rows and the survival rate each should get.
-SMOKE_ROWS = [("Airbus", 180, 150), ("Boeing", 200, 180), ("Cessna", 4, 2), ("Antonov", 50, 45)]
-EXPECTED_RATES = {"Airbus": 83.33333333333334, "Boeing": 90.0, "Cessna": 50.0, "Antonov": 90.0}
 
-
-def test_smoke_table_rates_and_count(spark):
-    df = inline_table(spark, SMOKE_ROWS, ["Aircraft_Type", "Aboard", "Survivors"])
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "bigint", "bigint"]
-    rates = {r.Aircraft_Type: r.Survival_Rate for r in with_survival_rate(df).collect()}
-    assert rates == EXPECTED_RATES
-    assert row_count(df).first().row_count == 4
-    assert preview(df, 20).count() == 4
-    assert preview(df, 2, order_by=["Aircraft_Type"]).collect()[0].Aircraft_Type == "Airbus"
-
-
-def test_survival_rate_zero_aboard_is_null(spark):
-    df = inline_table(spark, [("x", 0, 0)], ["Aircraft_Type", "Aboard", "Survivors"])
-    assert with_survival_rate(df).first().Survival_Rate is None
+def test_survival_rates_of_literal_rows(spark):
+    rows = [("ferry flight", 3, 3), ("cargo", 8, 0), ("charter", 16, 4), ("empty", 0, 0), ("unknown", None, 1)]
+    flights = inline_table(spark, rows, ["flight", "aboard", "survivors"])
+    rates = {r.flight: r.survival_pct for r in with_survival_rate(flights).collect()}
+    assert rates == {"ferry flight": 100.0, "cargo": 0.0, "charter": 25.0, "empty": None, "unknown": None}
+    assert row_count(flights).first().row_count == len(rows)
+    assert [r.flight for r in preview(flights, 2, order_by=["flight"]).collect()] == ["cargo", "charter"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerostar.operators.curate import curate_crashes
@@ -110,15 +111,15 @@ def test_curation_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_too_wide_header_is_rejected(spark):
-    import pytest
-
+@pytest.mark.parametrize("width", [64, 65, 300])
+def test_wide_files_are_read_to_the_last_column(spark, width):
     base = fresh("landing")
-    # A made-up file whose header has more fields than the reader takes.
-    header = ",".join(f"c{i}" for i in range(70))
-    _write(os.path.join(base, "landing/wide.csv"), (header + "\n" + ",".join("x" * 70) + "\n").encode())
-    with pytest.raises(Exception, match="header has 64 or more fields"):
-        scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).collect()
+    # A made-up file with the wanted column last and an unnamed one in 64th place.
+    header = ["" if i == 63 else f"Note{i}" for i in range(width - 1)] + ["Date"]
+    text = ",".join(header) + "\n" + "x," * (width - 1) + "01/02/1990\n"
+    _write(os.path.join(base, "landing/wide.CSV"), text.encode())
+    (row,) = scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).collect()
+    assert (row.file_name, row.record_no, row.Date) == ("landing/wide.CSV", 1, "01/02/1990")
 
 
 def test_landing_caps_records_per_file(spark):
@@ -130,9 +131,11 @@ def test_landing_caps_records_per_file(spark):
     assert sorted(r.v for r in read_raw_csv(spark, path, ("v",)).collect()) == sorted(str(i) for i in range(10))
 
 
-def test_crlf_file_quoted_break_reads_as_lf(spark):
+def test_landed_text_is_exact(spark):
     base = fresh("landing")
-    # A made-up CRLF file whose quoted field holds a CRLF line break.
-    _write(os.path.join(base, "landing/crlf.csv"), b'Date,Summary\r\n01/02/1990,"one\r\ntwo"\r\n02/03/1991,plain\r\n')
+    # A made-up file with an LF header, CRLF and LF records, quoted line breaks and empty last fields.
+    data = b'Date,Summary\n1,"one\r\ntwo\nthree"\r\n2,plain\r\n\r\n3,\r\n4,"ends in\r"\r\n5," a ""b"" "\n6,'
+    _write(os.path.join(base, "landing/mixed.csv"), data)
     rows = scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).orderBy("record_no").collect()
-    assert [(r.record_no, r.Date, r.Summary) for r in rows] == [(1, "01/02/1990", "one\ntwo"), (2, "02/03/1991", "plain")]
+    want = ["one\r\ntwo\nthree", "plain", None, "ends in\r", ' a "b" ', None]
+    assert [(r.record_no, r.Date, r.Summary) for r in rows] == [(i, str(i), x) for i, x in enumerate(want, 1)]
