@@ -11,7 +11,9 @@ their words stand in a row.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -138,11 +140,19 @@ def license_rules() -> list[Rule]:
 def detect(text: str, rules: list[tuple[int, Rule, re.Pattern]]) -> list[tuple[int, int, Rule]]:
     """Detections in a lower-cased text, without those inside one of an earlier rule."""
     kept: list[tuple[int, int, Rule]] = []
+    starts: list[int] = []  # of the detections so far, in order
+    furthest: list[int] = []  # the largest end among those up to each
     for _, rule, pattern in rules:
-        for m in pattern.finditer(text):
-            if not any(s <= m.start() and m.end() <= e for s, e, _ in kept):
-                kept.append((m.start(), m.end(), rule))
-    return sorted(kept, key=lambda x: x[:2])
+        found = []
+        for start, end in (m.span() for m in pattern.finditer(text)):
+            earlier = bisect_right(starts, start)
+            if not earlier or furthest[earlier - 1] < end:
+                found.append((start, end, rule))
+        if found:
+            kept = sorted(kept + found, key=lambda x: x[:2])
+            starts = [x[0] for x in kept]
+            furthest = list(accumulate((x[1] for x in kept), max))
+    return kept
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
