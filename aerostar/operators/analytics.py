@@ -137,8 +137,8 @@ def top_operators_by_fatalities(fact: DataFrame, k: int = TOP_OPERATORS) -> Data
     rank <= k exactly when its total is at least the k-th largest total, so the
     job finds that threshold with a distributed top-k (``TakeOrderedAndProject``:
     k rows per task, then a merge) in a scalar subquery, keeps the operators
-    at or above it, and ranks only those.  No global sort of all operators
-    runs in one task, and the whole report stays one lazy plan.
+    at or above it, and ranks their distinct totals, at most k, however many
+    operators tie.  The whole report stays one lazy plan.
     """
     totals = (
         fact.where(F.col("operator").isNotNull())
@@ -153,8 +153,11 @@ def top_operators_by_fatalities(fact: DataFrame, k: int = TOP_OPERATORS) -> Data
     top = totals.orderBy(F.col("fatalities").desc()).limit(k)
     threshold = top.select(F.min(F.struct("fatalities", "crashes"))["fatalities"]).scalar()
     kept = totals.where(F.col("fatalities") >= threshold)
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("fatalities").desc())))
-    return ranked.select("operator", "fatalities", "crashes", F.col("rank").cast("int").alias("rank"))
+    larger = Window.orderBy(F.col("fatalities").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = kept.groupBy("fatalities").agg(F.count(F.lit(1)).alias("n")).select(
+        "fatalities", (F.coalesce(F.sum("n").over(larger), F.lit(0)) + 1).alias("rank")
+    )
+    return kept.join(F.broadcast(ranks), "fatalities").select("operator", "fatalities", "crashes", F.col("rank").cast("int").alias("rank"))
 
 
 def operator_country_spread(dim_operator: DataFrame) -> DataFrame:

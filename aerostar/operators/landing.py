@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar import functions as AF
+from aerostar.operators.quality import JOIN_SHARES
 from aerostar.schemas import RAW_COLUMNS
 
 # The first line of a file's content: its header record.
@@ -47,16 +48,19 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     Files are grouped by a SHA-256 digest of their content, so only digests,
     not contents, are shuffled.  The first copy of each group is found with an
     aggregate (``min_by`` on landing time, then file id), whose partial stage
-    collapses a large group of copies map-side; the files are then joined to
-    their group's first copy.
+    collapses a large group of copies map-side.  Files whose digest repeats are
+    then joined to their group's first copy, each group in ``JOIN_SHARES`` tasks.
     """
+    share = F.pmod(F.xxhash64("file_id"), F.lit(JOIN_SHARES)).cast("int").alias("share")
     keyed = files.select(
-        "file_id", "file_name", "landed_at", F.sha2(F.col("content"), 256).alias("digest")
+        "file_id", "file_name", "landed_at", F.sha2(F.col("content"), 256).alias("digest"), share
     )
     first = keyed.groupBy("digest").agg(
         F.min_by(F.struct("file_name", "landed_at"), F.struct("landed_at", "file_id")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    joined = keyed.join(first, "digest")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SHARES - 1))).alias("share")
+    joined = keyed.join(first.where("copies > 1").select("digest", "first", shares), ["digest", "share"])
     return joined.where(F.col("landed_at") > F.col("first.landed_at")).select(
         "file_name", F.col("first.file_name").alias("first_file"), "landed_at"
     )

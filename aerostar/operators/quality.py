@@ -21,6 +21,9 @@ TYPED_RAW_COLUMNS = {
     "Ground": AF.lenient_int,
 }
 
+# Tasks that the copies of one value are spread over in a join.
+JOIN_SHARES = 32
+
 
 def _present(column: str):
     c = F.col(column)
@@ -109,12 +112,14 @@ def duplicate_raw_records(raw: DataFrame) -> DataFrame:
     shuffles one small partial count per hash and task, and only rows whose
     hash occurs more than once are then grouped on their full text.  The
     second grouping is exact, so a hash collision cannot merge different rows.
-    Both aggregates fold copies map-side, so a group holding a large share of
-    the rows costs one row per task in each shuffle.
+    Both aggregates fold copies map-side.  The join in between spreads the copies
+    of a row over ``JOIN_SHARES`` tasks, by the input partition they come from.
     """
-    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    share = F.pmod(F.spark_partition_id(), F.lit(JOIN_SHARES)).alias("_share")
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_h"), share)
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    shares = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SHARES - 1))).alias("_share")
+    candidates = hashed.join(repeated.select("_h", shares), ["_h", "_share"], "left_semi").drop("_h", "_share")
     return (
         candidates.groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -6,6 +6,8 @@ database, so runs never share or clobber each other's outputs.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,12 +117,22 @@ def register_partitions(spark: SparkSession, table: str, lake: str) -> list[cata
     return catalog.add_partitions(spark, table, [(r["year"], r["location"]) for r in chosen.collect()])
 
 
-def declare_lake_table(spark: SparkSession, database: str, lake: str) -> str:
-    """Create the namespace, declare the external table over ``lake`` and register its years."""
+def declare_lake_table(spark: SparkSession, database: str, lake: str, complete: bool = False) -> str:
+    """Create the namespace, declare the external table over ``lake`` and register its years.
+
+    A year that cannot be registered is missing from the table.  The others are
+    registered all the same; then a warning names the missing ones, or an error
+    does if the table has to be ``complete``.
+    """
     catalog.create_schema(spark, database)
     table = f"{database}.{LAKE_TABLE}"
     catalog.replace_external_table(spark, table, CURATED_SCHEMA, lake, by="year")
-    register_partitions(spark, table, lake)
+    failed = [f"{c.value} ({c.error})" for c in register_partitions(spark, table, lake) if not c.ok]
+    if failed:
+        message = f"years not registered in {table}: {', '.join(failed)}"
+        if complete:
+            raise RuntimeError(message)
+        warnings.warn(message, stacklevel=2)
     return table
 
 
@@ -144,9 +156,8 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole flow in one run: land, curate, register, model; count every table.
 
     Each stage reads what the previous one wrote: the landed CSV, the lake
-    through the external table, and staging by name.  The curation keeps every
-    landed record, the NULL year included, so the landed rows are counted from
-    the lake's Parquet footers instead of parsing the CSV a second time.
+    through the external table, and staging by name.  A year that cannot be
+    registered stops the build with an error that names it.
     """
     raw = raw_crashes(spark, source_dir)
     raw_path = new_work_dir(spark, "raw-csv")
@@ -155,10 +166,10 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_work_dir(spark, "lake")
     L.write_partitioned_parquet(curate_crashes(landed), lake)
     db = fresh_database(spark)
-    table = declare_lake_table(spark, db, lake)
+    table = declare_lake_table(spark, db, lake, complete=True)
     stg = saved_staging(spark, spark.table(table), db)
     models = build_core_models(spark, db, stg)
-    landed_count = spark.read.parquet(lake).agg(F.count(F.lit(1)).alias("row_count")).select(
+    landed_count = landed.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("raw_crashes").alias("table_name"), "row_count"
     )
     through_table = catalog.row_counts(spark, [(LAKE_TABLE, table)])

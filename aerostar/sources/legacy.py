@@ -4,9 +4,11 @@ Two older layouts exist: ``Year=YYYY/data.parquet/*.parquet`` and
 ``Year=YYYY/Month=M/*.parquet``, next to decoys (``other/``, ``.bak``
 folders, ``.tmp`` files).  Mixed partition names under one root defeat
 partition discovery, so these readers list files recursively, select them by
-path, and take the year and month from the path themselves.  Unreadable files
-are skipped whole by ``ignoreCorruptFiles`` and reported by comparing the
-selected listing with the files that gave rows.
+path, and take the year and month from the path themselves.
+
+Damaged files are skipped whole.  Spark's ``ignoreCorruptFiles`` alone would keep
+the rows in front of the damage, so the rows that decode are counted per file and
+compared with the number that the file's footer states.
 """
 
 from __future__ import annotations
@@ -36,14 +38,22 @@ def nested_file_selected(relative_path):
     )
 
 
-def _parquet_files(spark: SparkSession, root: str) -> DataFrame:
-    return (
+def _parquet_files(spark: SparkSession, root: str, selected=lambda path: F.lit(True)) -> DataFrame:
+    """Stored rows and ``_path`` of the files under ``root`` that are selected and undamaged."""
+    files = (
         spark.read.schema(LEGACY_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .option("ignoreCorruptFiles", "true")
         .parquet(root)
     )
+    path = F.col("_metadata.file_path")
+    rows = files.select(*LEGACY_COLUMNS, path.alias("_path")).where(selected(F.col("_path")))
+    # Without a data column only footers are read; the hash makes Spark decode every column.
+    stated = files.select(path.alias("_path")).where(selected(F.col("_path"))).groupBy("_path").agg(F.count("*").alias("stated"))
+    decoded = rows.groupBy("_path").agg(F.count("*").alias("decoded"), F.max(F.xxhash64(*LEGACY_COLUMNS)).alias("hash"))
+    whole = decoded.join(stated, "_path").where((F.col("decoded") == F.col("stated")) & F.col("hash").isNotNull())
+    return rows.join(whole, "_path", "left_semi")
 
 
 def scan_nested_parquet(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
@@ -54,10 +64,8 @@ def scan_nested_parquet(spark: SparkSession, root: str, relative_to: str | None
     non-matching files from the scan instead of reading and dropping them.
     """
     base = qualified(spark, relative_to) if relative_to else None
-    rows = _parquet_files(spark, root).select(
-        _relative(F.col("_metadata.file_path"), base).alias("file_path"), *LEGACY_COLUMNS
-    )
-    return rows.where(nested_file_selected(F.col("file_path")))
+    rows = _parquet_files(spark, root, lambda path: nested_file_selected(_relative(path, base)))
+    return rows.select(_relative(F.col("_path"), base).alias("file_path"), *LEGACY_COLUMNS)
 
 
 def list_files(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
@@ -70,7 +78,7 @@ def list_files(spark: SparkSession, root: str, relative_to: str | None = None) -
 
 
 def skipped_nested_files(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
-    """Selected data files that gave no rows: the unreadable ones."""
+    """Selected data files that gave no rows: the damaged ones, and any that hold none."""
     selected = list_files(spark, root, relative_to).where(nested_file_selected(F.col("file_path")))
     read = scan_nested_parquet(spark, root, relative_to).select("file_path").distinct()
     return selected.join(read, "file_path", "left_anti")
@@ -96,9 +104,7 @@ def relayout_by_year(
 def scan_monthly_layout(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """Rows of one ``Year=YYYY/Month=M`` folder as one partition, year and month from the path."""
     folder = f"{root.rstrip('/')}/Year={int(year)}/Month={int(month)}"
-    rows = _parquet_files(spark, folder).select(
-        *LEGACY_COLUMNS, F.col("_metadata.file_path").alias("_path")
-    )
+    rows = _parquet_files(spark, folder)
     y = F.regexp_extract(F.col("_path"), r"/Year=([0-9]+)/Month=([0-9]+)/", 1).cast("int")
     m = F.regexp_extract(F.col("_path"), r"/Year=([0-9]+)/Month=([0-9]+)/", 2).cast("int")
     return rows.select(*LEGACY_COLUMNS, y.alias("year"), m.alias("month"))

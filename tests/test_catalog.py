@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from aerostar import catalog
 from aerostar.operators.curate import curate_crashes
-from aerostar.plans.lake import drop_year_partitions, register_partitions
+from aerostar.plans.lake import declare_lake_table, drop_year_partitions, register_partitions
 from aerostar.schemas import CURATED_SCHEMA
 from aerostar.session import unique_name
 from aerostar.sources import lake as L
@@ -77,3 +79,13 @@ def test_failed_registration_is_reported_and_others_go_on(spark):
     changes = catalog.add_partitions(spark, table, [(1972, good), ("not a year", good), (1985, os.path.join(path, "year=1985"))])
     assert [c.ok for c in changes] == [True, False, True]
     assert sorted(catalog.partition_values(spark, table)) == ["1972", "1985"]
+
+
+def test_a_year_that_cannot_be_registered_is_named(spark, tmp_path, monkeypatch):
+    failed = [catalog.PartitionChange("1972", "somewhere", False, "no such place")]
+    monkeypatch.setattr("aerostar.plans.lake.register_partitions", lambda *_: failed)
+    database = unique_name("years")
+    with pytest.warns(UserWarning, match="1972"):
+        declare_lake_table(spark, database, str(tmp_path))
+    with pytest.raises(RuntimeError, match="1972"):
+        declare_lake_table(spark, database, str(tmp_path), complete=True)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from aerostar.schemas import CURATED_SCHEMA, LEGACY_SCHEMA
 from aerostar.sources import lake as L
 from aerostar.sources import legacy as LG
@@ -61,3 +63,26 @@ def test_monthly_layout_reads_one_month(spark):
     assert len(rows) == 2 and {(r.year, r.month) for r in rows} == {(1981, 1)}
     schema = LG.first_file_schema(spark, os.path.join(root, "Year=1981", "Month=1"))
     assert [f.name for f in schema.fields] == [f.name for f in LEGACY_SCHEMA.fields]
+
+
+def test_file_damaged_behind_its_first_rows_is_skipped_whole(spark):
+    root = tempfile.mkdtemp(prefix="aerostar-damaged-")
+    folder = os.path.join(root, "Year=1995", "data.parquet")
+    rows = spark.range(0, 60_000, 1, 1).selectExpr(
+        "date'1995-01-01' AS crash_date", "sha2(string(id), 256) AS location", "'Red Air' AS operator", "'B' AS type",
+        "'B' AS aircraft_maker", "1 AS aboard", "1 AS fatalities", "0 AS ground", "0 AS survivors", "true AS is_fatal",
+        "'High' AS crash_severity",
+    )
+    rows.write.option("parquet.block.size", 1 << 20).parquet(folder)
+    whole = LG.scan_nested_parquet(spark, root)
+    assert whole.count() == 60_000 and LG.skipped_nested_files(spark, root).count() == 0
+    (name,) = (n for n in os.listdir(folder) if n.endswith(".parquet"))
+    groups = pq.ParquetFile(os.path.join(folder, name)).metadata
+    assert groups.num_row_groups > 1
+    start = groups.row_group(groups.num_row_groups - 1).column(1).data_page_offset
+    with open(os.path.join(folder, name), "r+b") as f:  # damage made for the test, in the last row group
+        f.seek(start)
+        f.write(b"\xff" * 2000)
+    os.remove(os.path.join(folder, f".{name}.crc"))
+    assert LG.scan_nested_parquet(spark, root).count() == 0
+    assert LG.skipped_nested_files(spark, root).count() == 1

@@ -12,6 +12,7 @@ import random
 import pandas as pd
 
 from aerostar.operators import analytics as A
+from aerostar.operators.landing import redelivered_files
 from aerostar.operators.quality import duplicate_raw_records
 from aerostar.schemas import FACT_COLUMNS, RAW_COLUMNS
 
@@ -81,3 +82,20 @@ def test_duplicates_under_skew(spark):
     pdf = pd.DataFrame(rows, columns=list(RAW_COLUMNS))
     sizes = pdf.groupby(list(RAW_COLUMNS)).size()
     assert duplicate_raw_records(df).count() == int((sizes > 1).sum())
+
+
+def test_redelivered_files_under_skew(spark):
+    # Made-up files: a third have the same content, the others each their own.
+    files = spark.range(N).selectExpr(
+        "id AS file_id", "concat('f', id) AS file_name", "timestamp_seconds(id) AS landed_at",
+        "IF(id % 3 = 0, 'same', string(id)) AS content",
+    )
+    found = redelivered_files(files).collect()
+    assert {r.file_name for r in found} == {f"f{i}" for i in range(3, N, 3)}
+    assert {r.first_file for r in found} == {"f0"}
+
+
+def test_top_operators_all_tied(spark):
+    fact = spark.range(N).selectExpr("concat('Operator ', id) AS operator", "IF(id = 0, 9, 5) AS fatalities")
+    ranks = [r["rank"] for r in A.top_operators_by_fatalities(fact).collect()]
+    assert sorted(ranks) == [1] + [2] * (N - 1)
