@@ -25,6 +25,8 @@ from aerostar.sources.tables import read_table
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 _SIDE = 4
+#: Shingles hashed in one row; their minima are taken before rows are grouped.
+_SHINGLES_A_ROW = 4
 #: 64-bit words of the bit map that rules out candidates before their sets are compared.
 _SKETCH_WORDS = 32
 #: One mask per minimum: the least hash under a mask is a random shingle.
@@ -53,8 +55,21 @@ def _shingles(units: str) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(_shingle(units, i))))
 
 
-def _with_sketches(texts: DataFrame) -> DataFrame:
-    """Add ``size``, the number of distinct shingles, and ``sketch``, their places in a bit map.
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The minima ``m0``, ``m1`` and so on of each line's hashed shingles, one per mask."""
+    last = lines.select("line", "units", _last_shingle("units").alias("last"))
+    starts = F.explode(F.sequence(F.lit(0), "last", F.lit(_SHINGLES_A_ROW))).alias("start")
+    # Past the last shingle, a row takes that one again.
+    place = lambda i: F.least(F.col("start") + i, F.col("last"))
+    hashed = last.select("line", "units", "last", starts).select(
+        "line", *(F.hash(_shingle("units", place(i))).alias(f"h{i}") for i in range(_SHINGLES_A_ROW))
+    )
+    least = lambda mask: F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(mask)) for i in range(_SHINGLES_A_ROW)))
+    return hashed.groupBy("line").agg(*(F.min(least(mask)).alias(f"m{i}") for i, mask in enumerate(_MASKS)))
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Per line ``size``, its number of shingles, and ``sketch``, their places in a bit map.
 
     Each bit in which two maps differ stands for a shingle that only one line has.
     """
@@ -66,8 +81,7 @@ def _with_sketches(texts: DataFrame) -> DataFrame:
         F.bit_or(F.when(F.shiftright("bit", 6) == n, F.expr("shiftleft(1L, bit & 63)")).otherwise(0))
         for n in range(_SKETCH_WORDS)
     ]
-    sketches = bit.groupBy("line").agg(F.array(*words).alias("sketch"))
-    return texts.withColumn("size", F.size(_shingles("units"))).join(sketches, "line")
+    return bit.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
 
 
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
@@ -78,7 +92,8 @@ def _may_be_similar(x: str, y: str, similarity: float) -> Column:
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` of lines whose shingle sets are similar enough."""
-    known = lines.select("line", _shingles("units").alias("shingles"))
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("line"))
+    known = likely_members(lines, "line", compared).select("line", _shingles("units").alias("shingles"))
     both = (
         pairs.join(known.select(F.col("line").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(known.select(F.col("line").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -92,10 +107,7 @@ def line_groups(lines: DataFrame, store: Stored, similarity: float = SIMILARITY)
 
     Returns ``node`` and ``component`` for lines that are similar to another.
     """
-    start = F.explode(F.sequence(F.lit(0), _last_shingle("units"))).alias("start")
-    hashed = lines.select("line", "units", start).select("line", F.hash(_shingle("units", F.col("start"))).alias("h"))
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)]
-    signed = store(hashed.groupBy("line").agg(*minima))
+    signed = store(_signatures(lines))
     copies = store(lines.groupBy("line").agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"m{i}" for i in band)) for n, band in enumerate(_BANDS)))
     banded = signed.select("line", F.explode(keys).alias("band"))
@@ -107,11 +119,14 @@ def line_groups(lines: DataFrame, store: Stored, similarity: float = SIMILARITY)
     candidates = store(lists.select("line").distinct())
     texts = likely_members(lines, "line", candidates).join(candidates, "line", "left_semi")
     texts = store(texts.dropDuplicates(["line"]).select("line", "units"))
-    sketches = store(_with_sketches(texts).select("line", "size", "sketch"))
+    sketches = store(_sketches(texts))
 
     leaders = store(lists.groupBy("band").agg(F.max(F.struct("n_copies", "line")).alias("leader")))
     led = lists.join(leaders, "band").where("line <> leader.line")
-    links = store(_similar(led.select(F.col("leader.line").alias("a"), F.col("line").alias("b")).distinct(), texts, similarity))
+    led = led.select(F.col("leader.line").alias("a"), F.col("line").alias("b")).distinct()
+    led = led.join(sketches.alias("x"), F.expr("a = x.line")).join(sketches.alias("y"), F.expr("b = y.line"))
+    led = store(led.where(_may_be_similar("x", "y", similarity)).select("a", "b"))
+    links = store(_similar(led, texts, similarity))
     groups = store(connected_components(links))
     grouped = lists.join(groups, F.col("line") == F.col("node"), "left").select(
         "band", "line", F.coalesce("component", "line").alias("group")
