@@ -103,25 +103,29 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 
 
 def line_groups(lines: DataFrame, store: Stored, similarity: float = SIMILARITY) -> DataFrame:
-    """Groups of similar lines among the rows ``(line, units)``: an id and the text in UTF-16.
+    """Groups of similar lines among the rows ``(line, spot, units)``.
+
+    ``line`` is an id of the text, ``spot`` one of the place where it stands, and
+    ``units`` the text in UTF-16.
 
     Returns ``node`` and ``component`` for lines that are similar to another.
     """
     signed = store(_signatures(lines))
-    copies = store(lines.groupBy("line").agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"m{i}" for i in band)) for n, band in enumerate(_BANDS)))
     banded = signed.select("line", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.min("line").alias("least"), F.max("line").alias("most"))
     shared = store(shared.where("least <> most").select("band"))
-    lists = likely_members(banded, "band", shared).join(shared, "band")
-    lists = store(lists.join(copies, "line", "left").select("band", "line", F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
+    lists = store(likely_members(banded, "band", shared).join(shared, "band").select("band", "line"))
 
+    # One place stands for all copies of a line, so that its text moves once.
     candidates = store(lists.select("line").distinct())
-    texts = likely_members(lines, "line", candidates).join(candidates, "line", "left_semi")
+    copies = likely_members(lines.select("line", "spot"), "line", candidates).groupBy("line")
+    copies = store(copies.agg(F.count("*").alias("n_copies"), F.min("spot").alias("spot")).join(candidates, "line", "left_semi"))
+    texts = likely_members(lines, "spot", copies).join(copies, ["line", "spot"], "left_semi")
     texts = store(texts.dropDuplicates(["line"]).select("line", "units"))
     sketches = store(_sketches(texts))
 
-    leaders = store(lists.groupBy("band").agg(F.max(F.struct("n_copies", "line")).alias("leader")))
+    leaders = store(lists.join(copies, "line").groupBy("band").agg(F.max(F.struct("n_copies", "line")).alias("leader")))
     led = lists.join(leaders, "band").where("line <> leader.line")
     led = led.select(F.col("leader.line").alias("a"), F.col("line").alias("b")).distinct()
     led = led.join(sketches.alias("x"), F.expr("a = x.line")).join(sketches.alias("y"), F.expr("b = y.line"))
@@ -156,7 +160,8 @@ def drop_repeated_lines(
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(split).alias("number", "content"))
     plain = plain.where(F.trim("content") != "")
     placed = plain.select("doc", "number", F.xxhash64("content").alias("line"))
-    lines = plain.select(F.xxhash64("content").alias("line"), F.encode("content", "UTF-16BE").alias("units"))
+    spot = F.xxhash64("doc", "number").alias("spot")
+    lines = plain.select(F.xxhash64("content").alias("line"), spot, F.encode("content", "UTF-16BE").alias("units"))
 
     groups = store(line_groups(lines, store, similarity))
     again = store(placed.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"))
