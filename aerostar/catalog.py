@@ -167,10 +167,17 @@ def drop_partitions(
 
 
 def materialize_table(
-    df: DataFrame, name: str, comment: str | None = None, partition_by: tuple[str, ...] = ()
+    df: DataFrame,
+    name: str,
+    comment: str | None = None,
+    partition_by: tuple[str, ...] = (),
+    path: str | None = None,
 ) -> None:
     """Rebuild a model as a table in full, with its description.
 
+    With ``path`` the table's files are kept there, and what a stopped run left
+    in that folder is replaced.
+
     With ``partition_by`` the table gets one directory per value, written
     after a rebalance on those columns so each value lands in few files.
     """
@@ -178,6 +185,8 @@ def materialize_table(
         writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     else:
         writer = df.write
+    if path:
+        writer = writer.option("path", path)
     writer.mode("overwrite").format("parquet").saveAsTable(name)
     if comment:
         df.sparkSession.sql(f"COMMENT ON TABLE {quote_ident(name)} IS {quote_literal(comment)}")

@@ -33,10 +33,11 @@ def curated_lake(spark: SparkSession, source_dir: str) -> str:
     return path
 
 
-def saved_staging(spark: SparkSession, curated_rows: DataFrame, database: str) -> str:
-    """Build staging once as a table; the other models read it by name."""
+def saved_staging(spark: SparkSession, curated_rows: DataFrame, database: str, root: str | None = None) -> str:
+    """Build staging once as a table, its files under ``root`` if given; the other models read it by name."""
     name = f"{database}.{STAGING}"
-    catalog.materialize_table(stg_crashes(curated_rows), name, MODEL_DESCRIPTIONS[STAGING])
+    path = f"{root}/{STAGING}" if root else None
+    catalog.materialize_table(stg_crashes(curated_rows), name, MODEL_DESCRIPTIONS[STAGING], path=path)
     return name
 
 

@@ -20,7 +20,7 @@ from aerostar.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
 from aerostar.session import child_directories, new_work_dir, remove_own_dir
 from aerostar.sources import lake as L
 from aerostar.sources.raw_csv import land_raw_csv as land_csv
-from aerostar.sources.raw_csv import read_raw_csv
+from aerostar.sources.raw_csv import read_raw_csv, scan_landed_csv
 from aerostar.sources.tables import raw_crashes
 
 SCAN_YEAR, SCAN_MONTH = 1981, 1
@@ -163,12 +163,29 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     raw_path = new_work_dir(spark, "raw-csv")
     land_csv(raw, raw_path)
     landed = read_raw_csv(spark, raw_path, tuple(raw.columns))
-    lake = new_work_dir(spark, "lake")
+    return _load_warehouse(spark, landed, new_work_dir(spark, "lake"), fresh_database(spark))
+
+
+def build_warehouse_at(spark: SparkSession, raw_csv: str, root: str, database: str) -> DataFrame:
+    """Build the warehouse from a folder of header CSV files, at a place of your choice; count every table.
+
+    The lake and the model tables lie in folders under ``root``, and their names
+    are in ``database``, which is created if missing.  Another run with the same
+    names replaces every table, also where the one before was stopped midway.
+    A year that cannot be registered stops the build with an error that names it.
+    """
+    root = root.rstrip("/")
+    landed = scan_landed_csv(spark, raw_csv)
+    return _load_warehouse(spark, landed, f"{root}/{LAKE_TABLE}", database, root)
+
+
+def _load_warehouse(
+    spark: SparkSession, landed: DataFrame, lake: str, db: str, root: str | None = None
+) -> DataFrame:
     L.write_partitioned_parquet(curate_crashes(landed), lake)
-    db = fresh_database(spark)
     table = declare_lake_table(spark, db, lake, complete=True)
-    stg = saved_staging(spark, spark.table(table), db)
-    models = build_core_models(spark, db, stg)
+    stg = saved_staging(spark, spark.table(table), db, root)
+    models = build_core_models(spark, db, stg, fact_by_year=root is not None, root=root)
     landed_count = landed.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("raw_crashes").alias("table_name"), "row_count"
     )

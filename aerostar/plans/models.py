@@ -56,10 +56,16 @@ CORE_MODELS = (
 
 
 def _save_model(
-    spark: SparkSession, database: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()
+    spark: SparkSession,
+    database: str,
+    name: str,
+    df: DataFrame,
+    partition_by: tuple[str, ...] = (),
+    root: str | None = None,
 ) -> DataFrame:
     table = f"{database}.{name}"
-    catalog.materialize_table(df, table, M.MODEL_DESCRIPTIONS[name], partition_by)
+    path = f"{root}/{name}" if root else None
+    catalog.materialize_table(df, table, M.MODEL_DESCRIPTIONS[name], partition_by, path)
     return spark.table(table)
 
 
@@ -109,18 +115,19 @@ def fact_since_year(spark: SparkSession, source_dir: str, min_year: int = FACT_S
 
 
 def build_core_models(
-    spark: SparkSession, database: str, staging_table: str, fact_by_year: bool = False
+    spark: SparkSession, database: str, staging_table: str, fact_by_year: bool = False, root: str | None = None
 ) -> DataFrame:
     """Save the four core models from saved staging, each with its description; count all five.
 
     ``fact_by_year`` saves the fact table partitioned by year, so year-range
-    reports over the built warehouse read only the years they ask for.
+    reports over the built warehouse read only the years they ask for.  With
+    ``root`` each table's files are in a folder of its name there.
     """
     staged = spark.table(staging_table)
     names = [("stg_airplane_crashes", staging_table)]
     for name, build in CORE_MODELS:
         by = ("year",) if fact_by_year and name == "fact_plane_crashes" else ()
-        _save_model(spark, database, name, build(staged), by)
+        _save_model(spark, database, name, build(staged), by, root)
         names.append((name, f"{database}.{name}"))
     return catalog.row_counts(spark, names)
 
