@@ -121,7 +121,7 @@ def line_groups(lines: DataFrame, store: Stored, similarity: float = SIMILARITY)
     candidates = store(lists.select("line").distinct())
     copies = likely_members(lines.select("line", "spot"), "line", candidates).groupBy("line")
     copies = store(copies.agg(F.count("*").alias("n_copies"), F.min("spot").alias("spot")).join(candidates, "line", "left_semi"))
-    texts = likely_members(lines, "spot", copies).join(copies, ["line", "spot"], "left_semi")
+    texts = likely_members(lines, "spot", copies).join(copies, ["line", "spot"])  # a semi join would move below the filter
     texts = store(texts.dropDuplicates(["line"]).select("line", "units"))
     sketches = store(_sketches(texts))
 
