@@ -13,7 +13,9 @@ document its control bytes and its data bytes.  All numbers are little-endian.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,19 +43,46 @@ _PUNCT = (_BYTE > 32) & (_BYTE < 127) & ~_ALNUM
 _WIDE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+class AddedTokens:
+    """Finds the strings that a tokenizer turns into one id before it splits a text into words."""
+
+    def __init__(self, tokens):
+        texts = sorted((t.content.encode() for t in tokens), key=len, reverse=True)  # the longest wins
+        self.pattern = re.compile(b"|".join(map(re.escape, texts))) if texts else None
+        #: Whether a token depends on nothing but its own string.
+        self.alone = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in tokens)
+
+    def spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Parts that must be encoded in one piece: the tokens, or the whole texts that hold one."""
+        raw = data.tobytes()
+        found = self.pattern.search(raw) if self.pattern else None
+        while found:
+            start = found.start()
+            text = int(np.searchsorted(offsets, start, "right"))
+            begin, end = int(offsets[text - 1]), int(offsets[text])
+            found = self.pattern.match(raw, start, end)  # none if it ran on into the next text
+            if found:
+                yield (start, found.end()) if self.alone else (begin, end)
+            found = self.pattern.search(raw, (found.end() if self.alone else end) if found else start + 1)
+
+
+def piece_bounds(data: np.ndarray, offsets: np.ndarray, added: AddedTokens) -> np.ndarray:
     """Places where a byte-level tokenizer is sure to begin a new word.
 
     Such tokenizers split a text into words before they merge bytes, and no word
     runs from a letter or sign into white space, or from a letter into a sign.
     Cutting only there, each piece has the same ids alone as in its text.  Where
     the byte before is neither ASCII nor a plain accented letter, nothing is cut.
+    An added token is a piece of its own.
     """
     before, lead = np.full(len(data), 32, np.uint8), np.zeros(len(data), np.uint8)
     before[1:], lead[2:] = data[:-1], data[:-2]
     letter = _ALNUM[before] | ((lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7))
     cut = np.zeros(len(data) + 1, bool)
     cut[:-1] = (_SPACE[data] & (letter | _PUNCT[before])) | (_PUNCT[data] & letter)
+    for start, end in added.spans(data, offsets):
+        cut[start:end] = False
+        cut[[start, end]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -61,8 +90,9 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes each distinct piece of text once and looks the others up."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, added: AddedTokens):
         self.encode = encode  # from a list of texts to a list of id lists
+        self.added = added
         self._forget()
 
     def _forget(self):
@@ -84,7 +114,7 @@ class PieceEncoder:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each."""
-        bounds = piece_bounds(data, offsets)
+        bounds = piece_bounds(data, offsets, self.added)
         start, end = bounds[:-1], bounds[1:]
         distinct, example, which = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
         if len(self.hash) > KNOWN_PIECES:
@@ -109,7 +139,8 @@ def encode_texts(
 ) -> DataFrame:
     """The key and ``ids`` (packed unsigned 32-bit integers) of each text, ``end_id`` last.
 
-    A null text counts as empty.  Strings that name special tokens are ordinary text.
+    A null text counts as empty.  A string that names an added token, such as
+    ``<|endoftext|>``, gives that token's id, as it does in the tokenizer's own library.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -121,12 +152,11 @@ def encode_texts(
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
 
         def encode(texts: list[str]):
             return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        encoder = PieceEncoder(encode)
+        encoder = PieceEncoder(encode, AddedTokens(tokenizer.get_added_tokens_decoder().values()))
 
         def of_batch(keys: pa.Array, texts: pa.Array):
             for first, data, offsets in text_slices(texts, 8 << 20):

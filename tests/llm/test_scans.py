@@ -95,8 +95,9 @@ def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    docs = documents(spark, n_random=150)
+    # made-up texts that name the token whole, in parts and across the edge of two texts
+    named = ["a <|endoftext|> b<|endoftext|><|endoftext|>  c", "x <|endof", "text|> y", "<|endoftext|", "<<|endoftext|>>  <|endoftext|>"]
+    docs = documents(spark, named, n_random=150).coalesce(1).sortWithinPartitions("n_words")
     encoded = token_files.encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), 2)
     folder = token_files.new_work_dir(spark, "test-ids")
     manifest = token_files.write_token_files(encoded, folder, file_bytes=2000)
@@ -110,6 +111,21 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+@pytest.mark.parametrize("flags", [{"normalized": False}, {"lstrip": True}, {"rstrip": True}, {"single_word": True}])
+def test_added_tokens_of_any_kind_are_encoded_as_in_the_library(flags):
+    from tokenizers import AddedToken, Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([AddedToken("<|end", **flags), AddedToken("<|end of it|>", **flags)])
+    encode = lambda texts: [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = token_files.PieceEncoder(encode, token_files.AddedTokens(tokenizer.get_added_tokens_decoder().values()))
+    # made-up texts; the fourth ends in a short token that the fifth would make a long one
+    texts = ["plain text, no token", "a  <|end of it|>  b", "x<|endy <|end  of it", "so <|end", " of it|> <|endoftext|> z", ""]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, count = encoder(data, np.cumsum([0, *map(len, texts)]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == encode(texts)
+
+
 @pytest.mark.parametrize("keys", [[], [None, 5, 5, -3]])
 def test_token_files_with_odd_keys(spark, keys):
     ids = np.array([7, 70000, 7], "<u4").tobytes()
