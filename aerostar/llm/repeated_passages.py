@@ -7,6 +7,10 @@ equal anchors.  A first pass marks, in a bit map of fixed size, which anchors
 occur more than once; only those go on, with the bytes around them.  Where
 anchors agree, the strings around them are suffix-sorted: by their first words to
 a shallow depth, then, within what is still equal, word by word to the end.
+
+An anchor that stands in very many places would make one group too large.  The
+strings around such anchors are hashed instead, and each string's smallest key is
+aggregated: that document keeps the string, all others lose it.
 """
 
 from __future__ import annotations
@@ -28,12 +32,15 @@ MAP_BITS = 27
 MAP_PARTS = 256
 #: Eight-byte words sorted on before the long common prefixes are.
 SHALLOW_WORDS = 2
+#: An anchor with more places than this is common: its strings are hashed and not sorted.
+COMMON_PLACES = 1000
 #: Anchors sorted in one group of a task, about.
 GROUP_ANCHORS = 20_000
 #: Bytes of text in which anchors are chosen at once; small, so that the work stays in the cache.
 SLICE_BYTES = 1 << 18
 
 _REACH = PASSAGE_BYTES - GRAM_BYTES  # bytes before and after an anchor that a passage with it can have
+_OTHER_VALUE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)  # for a second hash of a string
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -110,8 +117,8 @@ def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, hi
     return repeated & inside
 
 
-def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A bit map of the anchors that occur in two places or more, as packed bytes."""
+def anchor_maps(docs: DataFrame, common_places: int = COMMON_PLACES) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps of the anchors in two places or more, and of those in more than ``common_places``."""
     part_bits = MAP_BITS - MAP_PARTS.bit_length() + 1
 
     def seen(batches):
@@ -122,52 +129,34 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
                 rows = [places[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(MAP_PARTS)), pa.array(rows, pa.binary())], ["part", "places"])
 
-    def repeated(rows: pa.Table) -> pa.Table:
-        part = rows["part"][0].as_py()
-        once, twice = (np.zeros(1 << part_bits, bool) for _ in range(2))
-        for places in rows["places"]:
-            own = np.frombuffer(places.as_buffer(), np.uint32) & np.uint32((1 << part_bits) - 1)
-            twice[own[once[own]]] = True
-            once[own] = True
-            twice[own[1:][own[1:] == own[:-1]]] = True
-        return pa.table({"part": [part], "bits": pa.array([np.packbits(twice).tobytes()], pa.binary())})
+    def count(rows: pa.Table) -> pa.Table:
+        places = np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint32) & np.uint32((1 << part_bits) - 1)
+        n = np.bincount(places, minlength=1 << part_bits)
+        maps = [pa.array([np.packbits(n > least).tobytes()], pa.binary()) for least in (1, common_places)]
+        return pa.table([rows["part"].slice(0, 1), *maps], ["part", "repeated", "common"])
 
     parts = docs.select("body").mapInArrow(seen, "part bigint, places binary").groupBy("part")
-    bits = {r.part: r.bits for r in parts.applyInArrow(repeated, "part bigint, bits binary").collect()}
-    return np.frombuffer(b"".join(bits.get(i, bytes(1 << part_bits - 3)) for i in range(MAP_PARTS)), np.uint8)
+    maps = {r.part: r for r in parts.applyInArrow(count, "part bigint, repeated binary, common binary").collect()}
+    nothing = {"repeated": bytes(1 << part_bits - 3), "common": bytes(1 << part_bits - 3)}
+    whole = lambda name: np.frombuffer(b"".join(maps.get(i, nothing)[name] for i in range(MAP_PARTS)), np.uint8)
+    return whole("repeated"), whole("common")
 
 
-def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """What is left of each text without the passages of documents with smaller keys.
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a bit map has each of the anchors."""
+    place = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
 
-    Returns the key, ``n_bytes`` of the text, ``n_removed`` bytes, ``n_spans`` (runs
-    of removed bytes) and ``kept``, the other bytes; a cut can fall inside a
-    character.  A null text counts as empty.  Keys are integers and unique;
-    a document without a key stays whole.
-    """
-    spark = docs.sparkSession
-    store = Stored(spark, "passages")
-    plain = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    # Copies of a whole text are known by a digest: all their passages are in the first one.
-    digest = F.sha2("body", 256).alias("digest")
-    long_texts = plain.where((F.octet_length("body") >= PASSAGE_BYTES) & F.col("doc").isNotNull())
-    digests = store(long_texts.select("doc", digest))
-    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = store(digests.join(firsts, "digest").where("doc <> first").select("doc"))
-    keyed = likely_members(long_texts, "doc", copies, others=True).unionByName(
-        likely_members(long_texts, "doc", copies).join(copies, "doc", "left_anti")
-    )
-    bits = spark.sparkContext.broadcast(_repeated_anchors(keyed))
 
-    def make():
-        shown = bits.value
+def anchor_contexts(keyed: DataFrame, repeated, common) -> DataFrame:
+    """The bytes around each repeated anchor that is not common; the maps are broadcast."""
 
+    def make():
         def of_batch(keys: pa.Array, texts: pa.Array):
             ids = keys.to_numpy()
             for first, data, offsets in text_slices(texts, SLICE_BYTES):
                 at, hashes, doc = anchors(data, offsets)
-                place = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                again = (shown[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+                again = _marked(repeated.value, hashes) & ~_marked(common.value, hashes)
                 at, hashes, doc = at[again], hashes[again], doc[again]
                 wide = np.concatenate((np.zeros(_REACH, np.uint8), data, np.zeros(_REACH, np.uint8)))
                 begin, end = offsets[doc], offsets[doc + 1]
@@ -185,23 +174,96 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
 
         return of_batch
 
-    fields = "anchor bigint, place bigint, context binary, lowest int, highest int"
+    return map_texts(keyed, "doc", "body", make, "anchor bigint, place bigint, context binary, lowest int, highest int")
+
+
+def _common_passages(keyed: DataFrame, common) -> DataFrame:
+    """Place and 128-bit hash of each passage around a common anchor."""
+
+    def make():
+        def of_batch(keys: pa.Array, texts: pa.Array):
+            ids = keys.to_numpy()
+            for first, data, offsets in text_slices(texts, SLICE_BYTES):
+                at, hashes, doc = anchors(data, offsets)
+                chosen = _marked(common.value, hashes)
+                at, doc = at[chosen], doc[chosen]
+                lowest = np.maximum(at - _REACH, offsets[doc])
+                highest = np.minimum(at, offsets[doc + 1] - PASSAGE_BYTES)
+                some = lowest <= highest
+                edge = np.zeros(len(data) + 2, np.int32)
+                np.add.at(edge, lowest[some], 1)
+                np.add.at(edge, highest[some] + 1, -1)
+                start = np.flatnonzero(np.cumsum(edge))
+                if len(start):
+                    doc = np.searchsorted(offsets, start, "right") - 1
+                    high, low = hash_ranges(data, start, start + PASSAGE_BYTES), hash_ranges(data, start, start + PASSAGE_BYTES, _OTHER_VALUE)
+                    yield [pa.array(ids[first + doc]), start - offsets[doc], high.view(np.int64), low.view(np.int64)]
+
+        return of_batch
+
+    return map_texts(keyed, "doc", "body", make, "start bigint, high bigint, low bigint")
+
+
+def _spans_not_kept(rows: pa.Table) -> pa.Table:
+    """Join a group's passages to spans, without those that their document keeps (rows with start -1)."""
+    doc, start, high, low = (rows[name].to_numpy() for name in ("doc", "start", "high", "low"))
+    order = np.lexsort((start, low, high, doc))
+    doc, start, high, low = doc[order], start[order], high[order], low[order]
+    new = np.r_[True, (doc[1:] != doc[:-1]) | (high[1:] != high[:-1]) | (low[1:] != low[:-1])]
+    gone = (start[new] >= 0)[np.cumsum(new) - 1]
+    doc, start = doc[gone], start[gone]
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    begins = np.ones(len(doc) + 1, bool)
+    begins[1:-1] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + PASSAGE_BYTES)
+    first = begins[:-1] if len(doc) else np.zeros(0, bool)
+    last = begins[1:] if len(doc) else first
+    return pa.table({"doc": doc[first], "start": start[first], "end": start[last] + PASSAGE_BYTES})
+
+
+def drop_repeated_passages(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", common_places: int = COMMON_PLACES
+) -> DataFrame:
+    """What is left of each text without the passages of documents with smaller keys.
+
+    Returns the key, ``n_bytes`` of the text, ``n_removed`` bytes, ``n_spans`` (runs
+    of removed bytes) and ``kept``, the other bytes; a cut can fall inside a
+    character.  A null text counts as empty.  Keys are integers and unique;
+    a document without a key stays whole.
+    """
+    spark = docs.sparkSession
+    store = Stored(spark, "passages")
+    plain = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    # Copies of a whole text are known by a digest: all their passages are in the first one.
+    digest = F.sha2("body", 256).alias("digest")
+    long_texts = plain.where((F.octet_length("body") >= PASSAGE_BYTES) & F.col("doc").isNotNull())
+    digests = store(long_texts.select("doc", digest))
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = store(digests.join(firsts, "digest").where("doc <> first").select("doc"))
+    keyed = likely_members(long_texts, "doc", copies, others=True).unionByName(
+        likely_members(long_texts, "doc", copies).join(copies, "doc", "left_anti")
+    )
+    repeated, common = map(spark.sparkContext.broadcast, anchor_maps(keyed, common_places))
     size = plain.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     n_groups = size // (16 * GROUP_ANCHORS) + 1
 
     def sort(rows: pa.Table) -> pa.Table:
         context = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), -1)
         doc, place = rows["doc"].to_numpy(), rows["place"].to_numpy()
-        repeated = repeated_around(context, doc, rows["lowest"].to_numpy(), rows["highest"].to_numpy())
-        edge = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        again = repeated_around(context, doc, rows["lowest"].to_numpy(), rows["highest"].to_numpy())
+        edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, start = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1] - 1 + PASSAGE_BYTES
         base = place[row] - _REACH
         return pa.table({"doc": doc[row], "start": base + start, "end": base + end})
 
-    candidates = map_texts(keyed, "doc", "body", make, fields)
-    grouped = candidates.groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
+    grouped = anchor_contexts(keyed, repeated, common).groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
     spans = grouped.applyInArrow(sort, "doc bigint, start bigint, `end` bigint")
+    if common.value.any():
+        passages = store(_common_passages(keyed, common))
+        keepers = passages.groupBy("high", "low").agg(F.min("doc").alias("doc")).withColumn("start", F.lit(-1).cast("long"))
+        by_doc = passages.unionByName(keepers).groupBy(F.pmod(F.xxhash64("doc"), F.lit(n_groups)).alias("group"))
+        spans = spans.unionByName(by_doc.applyInArrow(_spans_not_kept, "doc bigint, start bigint, `end` bigint"))
     whole = copies.select("doc", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end"))
     spans = spans.unionByName(whole)
     removed = store(spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

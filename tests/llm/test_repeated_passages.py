@@ -3,12 +3,21 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from aerostar.llm.repeated_passages import drop_repeated_passages, equal_strings
+from aerostar.llm.repeated_passages import (
+    COMMON_PLACES,
+    anchor_contexts,
+    anchor_maps,
+    drop_repeated_passages,
+    equal_strings,
+)
 from tests.llm.rows import PROSE, documents
 
 
-def test_exactly_the_bytes_of_earlier_passages_go(spark):
+@pytest.mark.parametrize("common_places", [COMMON_PLACES, 20, 1])
+def test_exactly_the_bytes_of_earlier_passages_go(spark, common_places):
     rng = random.Random(6)
     words = PROSE.split() + ["é", "naïve", "中文"]
     passage = " ".join(rng.choices(words, k=30))
@@ -16,7 +25,7 @@ def test_exactly_the_bytes_of_earlier_passages_go(spark):
     texts += [t[: rng.randint(0, len(t))] + passage[rng.randint(0, 40) :] + t[rng.randint(0, len(t)) :] for t in texts]
     texts += texts[:10] + ["ab" * 200, "b" + "ab" * 90, passage[:49], passage[:50]]
     docs = documents(spark, texts)
-    rows = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
+    rows = {r.doc_id: r for r in drop_repeated_passages(docs, common_places=common_places).collect()}
     seen, n_cut = set(), 0
     for r in docs.orderBy("doc_id").collect():
         data = (r.text or "").encode()
@@ -35,6 +44,16 @@ def test_exactly_the_bytes_of_earlier_passages_go(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_passage_of_many_documents_does_not_fill_one_group(spark):
+    number = F.sha2(F.col("id").cast("string"), 256)
+    docs = spark.range(3000).select(F.col("id").alias("doc"), F.concat(number, F.lit(" " + PROSE + " "), number).alias("body"))
+    maps = map(spark.sparkContext.broadcast, anchor_maps(docs))
+    sizes = anchor_contexts(docs, *maps).groupBy("anchor").count()
+    assert (sizes.agg(F.max("count")).first()[0] or 0) <= COMMON_PLACES
+    rows = drop_repeated_passages(docs, "doc", "body").where(F.col("n_removed") < len(PROSE) + 2).collect()
+    assert [r.doc for r in rows] == [0]
+
+
 def test_equal_strings_get_equal_numbers():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(0, 2, (40, 50)), 3, axis=0).astype(np.uint8)
