@@ -6,6 +6,9 @@ stands earlier in the list wins: a later one whose place lies within an earlier
 one's is dropped, so "GNU Lesser General Public License" is not also reported as
 the General Public License.  Three fixed phrases are always reported, wherever
 their words stand in a row.
+
+Rules are matched on lower-cased text in which each run of white space is one
+space, so a statement may be wrapped over lines.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.llm.texts import map_texts
-from aerostar.llm.words import LETTERS_AND_DIGITS, LOWER, PhraseTable, split_words, text_slices
+from aerostar.llm.words import LETTERS_AND_DIGITS, LOWER, NOT_SPACE, PhraseTable, split_words, text_slices
 from aerostar.sources.tables import read_table
 
 #: Phrases that are reported at every place, also inside other detections.
@@ -63,7 +66,7 @@ _FAMILIES = [
     ("0bsd", "bsd", r"(?:0|zero).clause bsd(?: licen[cs]e)?|\b0bsd\b", ""),
     ("bsd", "bsd", r"bsd.style licen[cs]e|bsd licen[cs]e", ""),
     ("mit-0", "mit", r"mit no attribution|\bmit-0\b", ""),
-    ("mit", "mit", r"\bmit licen[cs]e|licen[cs]ed under (?:the )?mit\b|expat licen[cs]e", ""),
+    ("mit", "mit", r"\bmit licen[cs]e|licen[cs]ed under (?:the )?mit\b", ""),
     ("isc", "isc", r"\bisc licen[cs]e", ""),
     ("zlib", "zlib", r"zlib(?:/libpng)? licen[cs]e", ""),
     ("unlicense", "unlicense", r"\bunlicense\b", ""),
@@ -100,6 +103,25 @@ _SENTENCES = [
     ("copyright", "©", r"© ?(?:19|20)\d\d"),
 ]
 
+_WIDE_SPACE = re.compile(  # white space outside ASCII, in UTF-8
+    rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+)
+
+
+def fold_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case texts and make each run of white space one space.
+
+    Returns the new bytes, the new offsets, and where each new byte stood.
+    """
+    space = ~NOT_SPACE[data]
+    for found in _WIDE_SPACE.finditer(data.tobytes()):
+        space[found.start() : found.end()] = True
+    follows = np.zeros(len(data) + 1, bool)
+    follows[1:] = space
+    follows[offsets] = False  # a text's first space stays
+    origin = np.flatnonzero(~(space & follows[:-1]))
+    return np.where(space, 32, LOWER[data])[origin].astype(np.uint8), np.searchsorted(origin, offsets), origin
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -133,12 +155,13 @@ def license_rules() -> list[Rule]:
         rules.append(Rule(f"cc-{terms}", "cc", rf"\bcc[ -]{terms}\b", 0.8))
     rules.append(Rule("cc0-1.0", "cc0", r"\bcc0(?:[ -]1\.0)?\b", 0.9))
     rules += [Rule(label, keyword, name, 0.8) for label, keyword, name, _ in _FAMILIES]
+    rules.append(Rule("mit", "expat", r"expat licen[cs]e", 0.8))
     rules += [Rule(label, keyword, sentence, 0.7) for label, keyword, sentence in _SENTENCES]
     return rules
 
 
 def detect(text: str, rules: list[tuple[int, Rule, re.Pattern]]) -> list[tuple[int, int, Rule]]:
-    """Detections in a lower-cased text, without those inside one of an earlier rule."""
+    """Detections in a folded text, without those inside one of an earlier rule."""
     kept: list[tuple[int, int, Rule]] = []
     starts: list[int] = []  # of the detections so far, in order
     furthest: list[int] = []  # the largest end among those up to each
@@ -179,21 +202,27 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 for at, _, label in phrases.find(data, words):
                     doc = int(words.text[at])
                     places[doc].append({"word": at - int(words.bounds[doc]), "label": label})
-                folded = LOWER[data].tobytes()
+                plain, bounds, origin = fold_text(data, offsets)
+                folded = plain.tobytes()
                 wanted: dict[int, list] = {}
                 for keyword, gated in by_keyword.items():
                     at = folded.find(keyword)
                     while at >= 0:
-                        doc = int(np.searchsorted(offsets, at, "right")) - 1
-                        if at + len(keyword) <= offsets[doc + 1]:
+                        doc = int(np.searchsorted(bounds, at, "right")) - 1
+                        if at + len(keyword) <= bounds[doc + 1]:
                             wanted.setdefault(doc, []).extend(gated)
-                        at = folded.find(keyword, int(offsets[doc + 1]))
+                        at = folded.find(keyword, int(bounds[doc + 1]))
                 found: list[list] = [[] for _ in range(n_docs)]
                 score = np.zeros(n_docs)
                 for doc, gated in wanted.items():
-                    body = folded[offsets[doc] : offsets[doc + 1]].decode()
-                    for start, end, rule in detect(body, sorted(gated, key=lambda r: r[0])):
-                        found[doc].append({"label": rule.label, "start": start, "end": end})
+                    body = folded[bounds[doc] : bounds[doc + 1]].decode()
+                    finds = detect(body, sorted(gated, key=lambda r: r[0]))
+                    if finds:  # characters of the folded text become characters of the original
+                        begins = (data[offsets[doc] : offsets[doc + 1]] & 0xC0) != 0x80
+                        own = origin[bounds[doc] : bounds[doc + 1]] - offsets[doc]
+                        char = (np.cumsum(begins) - 1)[own[begins[own]]]
+                    for start, end, rule in finds:
+                        found[doc].append({"label": rule.label, "start": int(char[start]), "end": int(char[end - 1]) + 1})
                         score[doc] = max(score[doc], rule.weight)
                 for doc, own in enumerate(places):
                     own.sort(key=lambda p: (p["word"], p["label"]))

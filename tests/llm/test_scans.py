@@ -172,6 +172,22 @@ def test_license_phrases_and_rules(spark):
     assert [labels[n] for n in notices] == [["gpl-3.0"], ["lgpl-2.1"], ["cc-by-4.0", "cc-by-nc-4.0"], ["mit"], ["apache-2.0"]]
 
 
+def test_license_statements_wrapped_over_lines(spark):
+    wrapped = {
+        "é  under the\n\n GNU  Lesser General\r\n\tPublic License,\n version 2.1.": [("lgpl-2.1", "GNU  Lesser General\r\n\tPublic License,\n version 2.1")],
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with": [
+            ("isc", "Permission to use, copy, modify, and distribute this software for any\npurpose")
+        ],
+        "中文　the Expat\u00a0\u2003License": [("mit", "Expat\u00a0\u2003License")],
+        " the Mozilla Public": [],
+        " License": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(wrapped)), "doc_id bigint, text string").coalesce(1)
+    rows = {r.doc_id: r.detections for r in licenses.scan_licenses(docs).collect()}
+    for doc, (text, want) in enumerate(wrapped.items()):
+        assert [(d.label, text[d.start : d.end]) for d in rows[doc]] == want
+
+
 def brute_force_personal_data(text):
     found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
