@@ -44,6 +44,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Characters of a bank account number by country.
+_IBAN_LENGTHS = {
+    x[:2]: int(x[2:])
+    for x in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 "
+        "EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 "
+        "KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 "
+        "PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 "
+        "UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 _AFTER_CUE = {
     "iban": re.compile(r"\W{0,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "ssn": re.compile(r"(?: number)?(?: is)?\W{0,5}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
@@ -64,6 +75,29 @@ def is_iban(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def iban_size(text: str) -> int:
+    """Length of the bank account number that ``text`` begins with, 0 without one.
+
+    Words after the number may follow.  It ends at its country's length; for a
+    country that is not listed, at the last place where the check digits fit.
+    """
+    ends = [i + 1 for i, c in enumerate(text) if c != " "]
+    known = _IBAN_LENGTHS.get(text[:2])
+    sizes = [known] if known else range(len(ends), 14, -1)
+    return next((ends[n - 1] for n in sizes if n <= len(ends) and is_iban(text[: ends[n - 1]])), 0)
+
+
+def cue_automaton():
+    """The automaton that finds all anchors but digits."""
+    import ahocorasick
+
+    cues = ahocorasick.Automaton()
+    for cue, kind in {"@": "@", "+": "+", **CUES}.items():
+        cues.add_word(cue, kind)
+    cues.make_automaton()
+    return cues
+
+
 def _emails(text: str, at_signs: list[int]):
     """Expand each at-sign to the left over the local part and to the right over the domain."""
     free = 0  # end of the last address: no address starts before it
@@ -97,9 +131,11 @@ def find_personal_data(text: str, cues) -> list[tuple[int, int, str]]:
         free = 0
         for end in anchors.get(kind, []):
             m = pattern.match(text, end + 1)
-            if m and m.start(1) >= free and (kind != "iban" or is_iban(m[1])):
-                free = m.end(1)
-                found.append((*m.span(1), kind))
+            if m and m.start(1) >= free:
+                size = iban_size(m[1]) if kind == "iban" else len(m[1])
+                if size:
+                    free = m.start(1) + size
+                    found.append((m.start(1), free, kind))
     order = {kind: i for i, kind in enumerate(BASE_KINDS + ADDED_KINDS)}
     return sorted(found, key=lambda x: (x[0], order[x[2]]))
 
@@ -114,12 +150,7 @@ def scan_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def make():
-        import ahocorasick
-
-        cues = ahocorasick.Automaton()
-        for cue, kind in {"@": "@", "+": "+", **CUES}.items():
-            cues.add_word(cue, kind)
-        cues.make_automaton()
+        cues = cue_automaton()
 
         def of_batch(keys: pa.Array, texts: pa.Array):
             spans = [

@@ -225,6 +225,21 @@ def test_personal_data_equals_the_plain_patterns(spark):
     assert {"iban", "secret", *personal_data.BASE_KINDS} <= kinds
 
 
+def added_finds(text):
+    found = personal_data.find_personal_data(text, personal_data.cue_automaton())
+    return [(kind, text[start:end]) for start, end, kind in found if kind in personal_data.ADDED_KINDS]
+
+
+def test_bank_accounts_end_where_the_number_does():
+    # textbook and made-up account numbers
+    for account in ("GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "NO9386011117947", "DE89 3704 0044 0532 0130 00"):
+        for after in ("", ".", " BIC ABCD", " Please pay", " 12 EUR", "\nNEXT"):
+            assert added_finds(f"IBAN: {account}{after}") == [("iban", account)]
+    assert added_finds("IBAN: GB83 WEST 1234 5698 7654 32 BIC ABCD") == []
+    digits = next(f"{n:02}" for n in range(2, 99) if personal_data.is_iban(f"ZZ{n:02}12345678901234"))
+    assert added_finds(f"IBAN: ZZ{digits}12345678901234") == [("iban", f"ZZ{digits}12345678901234")]
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = language.language_report(spark, small_dir).join(docs, "doc_id").where("held_out AND lang IS NOT NULL").collect()
