@@ -55,10 +55,11 @@ _IBAN_LENGTHS = {
         "UA29 VA22 VG24 XK20 YE30"
     ).split()
 }
+_SECRET_REST = re.compile(r"[^\s\"']*+")
 _AFTER_CUE = {
     "iban": re.compile(r"\W{0,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"),
     "ssn": re.compile(r"(?: number)?(?: is)?\W{0,5}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"),
-    "secret": re.compile(r"(?: is)?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,200})"),
+    "secret": re.compile(r"(?: is)?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8})"),
     "url_login": re.compile(r"([^\s/@:]{1,100}:[^\s/@]{1,100})@"),
 }
 
@@ -133,6 +134,8 @@ def find_personal_data(text: str, cues) -> list[tuple[int, int, str]]:
             m = pattern.match(text, end + 1)
             if m and m.start(1) >= free:
                 size = iban_size(m[1]) if kind == "iban" else len(m[1])
+                if kind == "secret":  # only now read to its end, so that cues within it cost nothing
+                    size = _SECRET_REST.match(text, m.end(1)).end() - m.start(1)
                 if size:
                     free = m.start(1) + size
                     found.append((m.start(1), free, kind))

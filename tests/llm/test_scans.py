@@ -240,6 +240,14 @@ def test_bank_accounts_end_where_the_number_does():
     assert added_finds(f"IBAN: ZZ{digits}12345678901234") == [("iban", f"ZZ{digits}12345678901234")]
 
 
+def test_a_secret_is_covered_to_its_end():
+    # made-up secrets
+    for secret in ("abcd1234", "eyJh." * 300, "token=" * 50_000):
+        assert added_finds(f"Token: '{secret}' and more") == [("secret", secret)]
+    assert added_finds("token=abcdefpassword= hunter22222") == [("secret", "abcdefpassword="), ("secret", "hunter22222")]
+    assert added_finds("token: abc1234") == []
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = language.language_report(spark, small_dir).join(docs, "doc_id").where("held_out AND lang IS NOT NULL").collect()
