@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.llm.texts import map_texts
+from aerostar.llm.words import LOWER
 from aerostar.sources.tables import read_table
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -39,6 +40,7 @@ CUES = {
     "apikey": "secret",
 }
 
+_LOWER = LOWER.tobytes()  # changes A-Z only, so that all places stay
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
@@ -115,8 +117,7 @@ def _emails(text: str, at_signs: list[int]):
 def find_personal_data(text: str, cues) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every find, in characters; ``cues`` is the automaton."""
     anchors: dict[str, list[int]] = {}
-    lower = text.lower()
-    for end, kind in cues.iter(lower if len(lower) == len(text) else text):
+    for end, kind in cues.iter(text.encode().translate(_LOWER).decode()):
         anchors.setdefault(kind, []).append(end)
     found = list(_emails(text, anchors.get("@", [])))
     parts = lambda m: (p.lstrip("0") or "0" for p in m.groups())

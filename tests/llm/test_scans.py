@@ -248,6 +248,12 @@ def test_a_secret_is_covered_to_its_end():
     assert added_finds("token: abc1234") == []
 
 
+def test_cues_are_found_in_any_case_beside_any_letter():
+    # made-up number and secret
+    text = "İstanbul ẞ: SSN 123-45-6789, Password: correct-horse"
+    assert added_finds(text) == [("ssn", "123-45-6789"), ("secret", "correct-horse")]
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = language.language_report(spark, small_dir).join(docs, "doc_id").where("held_out AND lang IS NOT NULL").collect()
