@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from aerostar.llm import quality
+from aerostar.llm import text_quality as quality
 from aerostar.llm.words import text_slices
 from tests.llm.rows import ODD_TEXTS, PROSE, documents
 
