@@ -28,8 +28,12 @@ from aerostar.llm.words import hash_ranges, text_slices
 from aerostar.sources.tables import read_table
 
 MARK = "▁"  # how sentence pieces write a space
+#: Bytes of text aligned at once; a longer text is still taken whole.
+SLICE_BYTES = 1 << 18
 #: Bytes of aligned parts that a task remembers.
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 24 << 20
+#: Parts encoded at once.
+ENCODED_PARTS = 8192
 #: Pairs of links that a task adds up before it hands them on.
 HELD_PAIRS = 4_000_000
 #: Pairs with more than this share of all links (at most its inverse, so) are looked up without a shuffle.
@@ -139,7 +143,9 @@ class Aligner:
         new = [i for i, key in enumerate(keys) if key not in self.place]
         if new:
             raw, at = data.tobytes(), example[new]
-            self._align([raw[s:e] for s, e in zip(start[at].tolist(), end[at].tolist())])
+            parts = [raw[s:e] for s, e in zip(start[at].tolist(), end[at].tolist())]
+            for first in range(0, len(parts), ENCODED_PARTS):
+                self._align(parts[first : first + ENCODED_PARTS])
             self.place.update(zip([keys[i] for i in new], range(len(self.place), len(self.place) + len(new))))
         return np.array([self.place[key] for key in keys], np.int64)[which]
 
@@ -229,7 +235,7 @@ def align_tokens(
         nothing_added = AddedTokens([])
 
         def of_batch(keys: pa.Array, texts: pa.Array):
-            for first, data, offsets in text_slices(texts):
+            for first, data, offsets in text_slices(texts, SLICE_BYTES):
                 data = np.insert(data, offsets[:-1], 32)
                 offsets = offsets + np.arange(len(offsets))
                 bounds = offsets
