@@ -35,6 +35,11 @@ def _bad(column: str):
     return _present(column) & TYPED_RAW_COLUMNS[column](F.col(column)).isNull()
 
 
+def bad_fields():
+    """The fields of a raw row that hold text which cannot be typed: Date, Aboard, Fatalities, Ground."""
+    return F.array_compact(F.array(*[F.when(_bad(n), F.lit(n)) for n in TYPED_RAW_COLUMNS]))
+
+
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per used raw column: total, missing (NULL or ``''``) and unparsed rows.
 
@@ -68,11 +73,7 @@ def unparsed_raw_rows(raw: DataFrame) -> DataFrame:
     ``bad_fields`` names the failing fields in the order Date, Aboard,
     Fatalities, Ground.
     """
-    flags = F.array(*[F.when(_bad(n), F.lit(n)) for n in TYPED_RAW_COLUMNS])
-    return (
-        raw.select(*RAW_COLUMNS, F.array_compact(flags).alias("bad_fields"))
-        .where(F.size("bad_fields") > 0)
-    )
+    return raw.select(*RAW_COLUMNS, bad_fields().alias("bad_fields")).where(F.size("bad_fields") > 0)
 
 
 def rows_without_year(raw: DataFrame) -> DataFrame:

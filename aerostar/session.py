@@ -80,3 +80,59 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         raise ValueError(f"not a work folder of this library: {path}")
     p, fs = _hadoop_path(spark, path)
     fs.delete(p, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under ``source`` to the same places under ``target``.
+
+    A folder that is missing in ``target`` is moved whole.  Files that are there already
+    are left alone, so a move that was stopped can be run again.
+    """
+    p, fs = _hadoop_path(spark, source)
+    to, target_fs = _hadoop_path(spark, target)
+    if not fs.exists(p):
+        return
+    target_fs.mkdirs(to)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        place = path_of(to, name)
+        if name.startswith(("_", ".")) or (not status.isDirectory() and fs.exists(place)):
+            continue
+        if status.isDirectory() and fs.exists(place):
+            move_files(spark, status.getPath().toString(), place.toString())
+        elif not fs.rename(status.getPath(), place):
+            raise OSError(f"could not move {status.getPath()} to {place}")
+
+
+def remove_folder_of_run(spark: SparkSession, path: str, run: str) -> None:
+    """Delete a folder that this run created and named by its own unique ``run`` id."""
+    if len(run) < 32 or not path.rstrip("/").endswith(f"/{run}"):
+        raise ValueError(f"not a folder of run {run}: {path}")
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def skipped_names(spark: SparkSession, path: str) -> list[str]:
+    """Files and folders under ``path`` that Spark's file sources leave out because of their names.
+
+    Those are names that begin with ``_`` or ``.``.  What Spark itself puts beside its
+    output (``_SUCCESS``, ``_temporary``, ``_spark_metadata``, checksums) is not reported.
+    """
+    root, fs = _hadoop_path(spark, path)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found, level = [], ""
+    while True:
+        for status in fs.globStatus(path_of(root, f"{level}[_.]*")) or []:
+            name = status.getPath().getName()
+            own = name in ("_SUCCESS", "_temporary", "_spark_metadata") or name.endswith(".crc")
+            if not own and not (name.startswith("_") and "=" in name):
+                found.append(status.getPath().toString())
+        level += "[!_.]*/"
+        if not fs.globStatus(path_of(root, level.rstrip("/"))):
+            return sorted(found)

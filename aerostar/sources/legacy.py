@@ -13,12 +13,15 @@ compared with the number that the file's footer states.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar import functions as AF
 from aerostar.schemas import LEGACY_COLUMNS, LEGACY_SCHEMA
-from aerostar.session import qualified
+from aerostar.session import new_work_dir, qualified, remove_own_dir
 from aerostar.sources.lake import write_partitioned_parquet
 
 
@@ -38,15 +41,19 @@ def nested_file_selected(relative_path):
     )
 
 
-def _parquet_files(spark: SparkSession, root: str, selected=lambda path: F.lit(True)) -> DataFrame:
-    """Stored rows and ``_path`` of the files under ``root`` that are selected and undamaged."""
-    files = (
+def _tolerant_reader(spark: SparkSession):
+    """Reads Parquet files at any depth and passes over what it cannot read."""
+    return (
         spark.read.schema(LEGACY_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .option("ignoreCorruptFiles", "true")
-        .parquet(root)
     )
+
+
+def _parquet_files(spark: SparkSession, root: str, selected=lambda path: F.lit(True)) -> DataFrame:
+    """Stored rows and ``_path`` of the files under ``root`` that are selected and undamaged."""
+    files = _tolerant_reader(spark).parquet(root)
     path = F.col("_metadata.file_path")
     rows = files.select(*LEGACY_COLUMNS, path.alias("_path")).where(selected(F.col("_path")))
     # Without a data column only footers are read; the hash makes Spark decode every column.
@@ -77,11 +84,55 @@ def list_files(spark: SparkSession, root: str, relative_to: str | None = None) -
     return listing.select(_relative(F.col("path"), base).alias("file_path"))
 
 
+def list_nested_files(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
+    """The ``file_path`` of the nested layout's data files, readable or not."""
+    return list_files(spark, root, relative_to).where(nested_file_selected(F.col("file_path")))
+
+
 def skipped_nested_files(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
     """Selected data files that gave no rows: the damaged ones, and any that hold none."""
-    selected = list_files(spark, root, relative_to).where(nested_file_selected(F.col("file_path")))
     read = scan_nested_parquet(spark, root, relative_to).select("file_path").distinct()
-    return selected.join(read, "file_path", "left_anti")
+    return list_nested_files(spark, root, relative_to).join(read, "file_path", "left_anti")
+
+
+def copy_whole_files(
+    spark: SparkSession,
+    root: str,
+    listed: DataFrame,
+    store: Callable[[str, DataFrame], DataFrame],
+    relative_to: str | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """Copy the ``listed`` data files, each whole or not at all, and account for every one.
+
+    The files are read once, into a table that ``store`` writes and reads back.  A file whose
+    copied rows are fewer than its footer states is left out.  All files left out are then
+    read once more: if one can be read now, its first failure was a passing one, and the job
+    stops with an error instead of taking the file for a damaged one.
+
+    Returns the rows with their ``file_path``, and the paths of the files left out.
+    """
+    base = qualified(spark, relative_to) if relative_to else None
+    path = _relative(F.col("_metadata.file_path"), base).alias("file_path")
+    files = _tolerant_reader(spark).parquet(root)
+    rows = files.select(path, *LEGACY_COLUMNS).where(nested_file_selected(F.col("file_path")))
+    copied = store("copied", rows.join(listed, "file_path", "left_semi"))
+    stated = files.select(path).where(nested_file_selected(F.col("file_path"))).groupBy("file_path").agg(F.count("*").alias("stated"))
+    counted = copied.groupBy("file_path").agg(F.count("*").alias("copied"))
+    whole = store("whole", counted.join(stated, "file_path").where("copied = stated").select("file_path"))
+    left_out = sorted(r[0] for r in listed.join(whole, "file_path", "left_anti").collect())
+    if left_out:
+        again = _parquet_files(spark, root, lambda p: _relative(p, base).isin(left_out)).select("_path").distinct()
+        passing = [r[0] for r in again.limit(10).collect()]
+        if passing:
+            raise OSError(f"files that could not be read at first can be read now; run again: {', '.join(passing)}")
+    return copied.join(whole, "file_path", "left_semi"), left_out
+
+
+def report_skipped(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The skipped files as a table; a warning gives their number and the first of them."""
+    if paths:
+        warnings.warn(f"{len(paths)} files could not be read and were skipped: {', '.join(paths[:10])}", stacklevel=3)
+    return spark.createDataFrame([(p,) for p in paths], "file_path string")
 
 
 def relayout_by_year(
@@ -89,16 +140,26 @@ def relayout_by_year(
 ) -> DataFrame:
     """Copy the nested layout's rows into one ``year=YYYY`` directory per year under ``target``.
 
-    The year comes from the path (the integer after the first ``Year=``).
-    The source stays in place.  The default replaces only the years being
-    written (dynamic partition overwrite), so a rerun gives the same rows;
-    ``mode="append"`` adds to what is there.  Returns the report of selected
-    files that were skipped because they could not be read.
+    The year comes from the path (the integer after the first ``Year=``).  The source stays in
+    place.  Rows are first copied to a work folder; ``target`` changes only after every file is
+    accounted for (see :func:`copy_whole_files`), so an error in passing leaves its years as
+    they were.  The default replaces only the years being written (dynamic partition
+    overwrite), so a rerun gives the same rows; ``mode="append"`` adds to what is there.
+
+    Returns the ``file_path`` of the files that this run skipped: those that cannot be read
+    whole, and any without rows.  A warning names them too.
     """
-    rows = scan_nested_parquet(spark, root, relative_to)
+    work = new_work_dir(spark, "relayout")
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    rows, skipped = copy_whole_files(spark, root, list_nested_files(spark, root, relative_to), store, relative_to)
     out = rows.select(*LEGACY_COLUMNS, AF.path_year(F.col("file_path")).alias("year"))
     write_partitioned_parquet(out, target, mode=mode, partition_overwrite="dynamic")
-    return skipped_nested_files(spark, root, relative_to)
+    remove_own_dir(spark, work)
+    return report_skipped(spark, skipped)
 
 
 def scan_monthly_layout(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostar.schemas import RAW_COLUMNS
-from aerostar.session import qualified
+from aerostar.session import qualified, skipped_names
 
 # Landed files as Spark's whole-file source gives them.
 FILE_SCHEMA = (
@@ -125,7 +125,8 @@ def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     names = ["file_path", "record_no", *RAW_COLUMNS]
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            records = csv_records(content.as_buffer().to_pybytes().decode().removeprefix(BYTE_ORDER_MARK))
+            text = content.as_buffer().to_pybytes().decode(errors="replace")
+            records = csv_records(text.removeprefix(BYTE_ORDER_MARK))
             header = next(records, [])
             places = [header.index(c) if c in header else None for c in RAW_COLUMNS]
             seen = 0
@@ -156,13 +157,21 @@ def landed_records(files: DataFrame, relative_to: str | None = None) -> DataFram
 def scan_landed_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Read all files under ``path`` as landed CSV, each by its own header, as raw string records.
 
-    Spark lists no names that begin with ``_`` or ``.``; any other file is read,
-    whatever its name ends in.  A file is read whole by one task.
+    Every file is read, whatever its name ends in.  Spark's sources leave out names that
+    begin with ``_`` or ``.``, so such a file is an error that names it.  A byte that is
+    not UTF-8 reads as the replacement character.  A file is read whole by one task.
 
     One row per record with ``file_name`` (relative to ``relative_to`` when
     given), ``record_no`` from 1 within its file, and the 12 raw columns; a
     column a file lacks is NULL and a header-only file adds no rows.
     """
     base = qualified(spark, relative_to) if relative_to else None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return landed_records(files, base)
+    return landed_records(landed_files(spark, path), base)
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files under ``path``, whole; a name that Spark would leave out is an error."""
+    left_out = skipped_names(spark, path)
+    if left_out:
+        raise ValueError(f"Spark does not read names that begin with _ or .: {', '.join(left_out[:20])}")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
