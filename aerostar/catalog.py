@@ -7,6 +7,7 @@ into DDL text.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,27 @@ def _add_batch(
     return changes
 
 
+def move_partition(spark: SparkSession, table: str, value: object, location: str, column: str = "year") -> PartitionChange:
+    """Point a registered partition at another folder; no file moves.  A failure is reported."""
+    try:
+        spark.sql(
+            f"ALTER TABLE {quote_ident(table)} PARTITION ({_spec(column, value)}) SET LOCATION {quote_literal(location)}"
+        )
+        return PartitionChange(str(value), location, True)
+    except Exception as exc:  # reported to the caller; the rest still run
+        return PartitionChange(str(value), location, False, str(exc).splitlines()[0])
+
+
+def report_failures(table: str, changes: list[PartitionChange], complete: bool = False) -> None:
+    """Name the partitions whose change failed: in a warning, or in an error if all had to succeed."""
+    failed = [f"{c.value} ({c.error})" for c in changes if not c.ok]
+    if failed:
+        message = f"partitions of {table} left as they were: {', '.join(failed)}"
+        if complete:
+            raise RuntimeError(message)
+        warnings.warn(message, stacklevel=3)
+
+
 def partition_values(spark: SparkSession, table: str) -> list[str]:
     """Registered partition values, as ``SHOW PARTITIONS`` prints them."""
     rows = spark.sql(f"SHOW PARTITIONS {quote_ident(table)}").collect()

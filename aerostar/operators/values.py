@@ -43,23 +43,14 @@ def location_country_values(raw: DataFrame) -> DataFrame:
     return locations.select("Location", AF.last_segment(F.col("Location")).alias("country"))
 
 
-def _typed_counts():
-    """Typed aboard and fatalities, built from the raw columns.
-
-    The output keeps both the raw ``Aboard`` and the typed ``aboard``; Spark
-    resolves names without regard to case, so every derived value is written
-    as an expression over the raw columns instead of referring to ``aboard``.
-    """
-    return AF.lenient_int(F.col("Aboard")), AF.lenient_int(F.col("Fatalities"))
-
-
 def casualty_measure_values(raw: DataFrame) -> DataFrame:
-    """Each distinct (Aboard, Fatalities) text pair with the measures derived from it."""
-    aboard, fatalities = _typed_counts()
+    """Each distinct pair of aboard and fatality texts with the measures derived from it."""
+    aboard, fatalities = AF.lenient_int(F.col("raw_aboard")), AF.lenient_int(F.col("raw_fatalities"))
     pct = AF.severity_pct(fatalities, aboard)
-    return raw.select("Aboard", "Fatalities").distinct().select(
-        "Aboard",
-        "Fatalities",
+    pairs = raw.select(F.col("Aboard").alias("raw_aboard"), F.col("Fatalities").alias("raw_fatalities")).distinct()
+    return pairs.select(
+        "raw_aboard",
+        "raw_fatalities",
         aboard.alias("aboard"),
         fatalities.alias("fatalities"),
         AF.survivors(aboard, fatalities).alias("survivors"),
@@ -71,7 +62,7 @@ def casualty_measure_values(raw: DataFrame) -> DataFrame:
 
 def survival_rate_values(raw: DataFrame) -> DataFrame:
     """Each distinct (Aboard, Fatalities) text pair with its unrounded survival rate."""
-    aboard, fatalities = _typed_counts()
+    aboard, fatalities = AF.lenient_int(F.col("Aboard")), AF.lenient_int(F.col("Fatalities"))
     rate = AF.survival_rate(AF.survivors(aboard, fatalities), aboard)
     return raw.select("Aboard", "Fatalities").distinct().select(
         "Aboard", "Fatalities", rate.alias("survival_rate")

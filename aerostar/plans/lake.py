@@ -6,7 +6,7 @@ database, so runs never share or clobber each other's outputs.
 
 from __future__ import annotations
 
-import warnings
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from aerostar.operators.storage import directory_partitions, list_partitions
 from aerostar.plans.common import CURATED_SQL, curated_lake, fresh_database, saved_staging
 from aerostar.plans.models import BUILD_MODELS_SQL, build_core_models
 from aerostar.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
-from aerostar.session import child_directories, new_work_dir, remove_own_dir
+from aerostar.session import child_directories, new_work_dir, path_exists, remove_own_dir
 from aerostar.sources import lake as L
 from aerostar.sources.raw_csv import land_raw_csv as land_csv
 from aerostar.sources.raw_csv import read_raw_csv, scan_landed_csv
@@ -112,9 +112,48 @@ def register_partitions(spark: SparkSession, table: str, lake: str) -> list[cata
     For each year the smallest matching directory, in byte order, is added, and
     only when the year is not registered yet, so a second run changes nothing.
     """
+    return catalog.add_partitions(spark, table, list(year_directories(spark, lake).items()))
+
+
+def year_directories(spark: SparkSession, lake: str) -> dict[int, str]:
+    """The directory of each year directly under ``lake``: the smallest matching one, in byte order."""
     found = discover_lake_partitions(spark, lake)
     chosen = found.groupBy("year").agg(F.min("location").alias("location")).orderBy("location")
-    return catalog.add_partitions(spark, table, [(r["year"], r["location"]) for r in chosen.collect()])
+    return {r["year"]: r["location"] for r in chosen.collect()}
+
+
+def sync_partitions(spark: SparkSession, table: str, lake: str) -> DataFrame:
+    """Bring the registered years of an external table in line with the directories under ``lake``.
+
+    A year whose registered directory exists is ``kept``.  One whose directory is gone is ``moved``
+    to the year's directory (see :func:`year_directories`), or ``dropped`` if it has none.  A
+    directory whose year is not registered is ``added``.  All files stay.  A partition whose value
+    is not a year of four digits is left alone.
+
+    Returns ``year``, ``action`` and ``location``, its directory afterwards.  A change that
+    fails is left out, a warning names it, and the others go on.  A second run keeps all.
+    """
+    found = year_directories(spark, lake)
+    existing = {path.rstrip("/") for _, path in child_directories(spark, lake)}
+    done, add, changes = [], dict(found), []
+    for value in catalog.partition_values(spark, table):
+        if not re.fullmatch("[0-9]{4}", value):
+            continue
+        year = int(value)
+        add.pop(year, None)
+        location = catalog.partition_location(spark, table, "year", value)
+        if location.rstrip("/") in existing or path_exists(spark, location):
+            done.append((year, "kept", location))
+        elif year in found:
+            changes.append(catalog.move_partition(spark, table, value, found[year]))
+            done += [(year, "moved", found[year])] * changes[-1].ok
+        else:
+            changes += catalog.drop_partitions(spark, table, [value])
+            done += [(year, "dropped", None)] * changes[-1].ok
+    added = catalog.add_partitions(spark, table, list(add.items()))
+    done += [(int(c.value), "added", c.location) for c in added if c.ok]
+    catalog.report_failures(table, changes + added)
+    return spark.createDataFrame(done, "year int, action string, location string")
 
 
 def declare_lake_table(spark: SparkSession, database: str, lake: str, complete: bool = False) -> str:
@@ -127,12 +166,7 @@ def declare_lake_table(spark: SparkSession, database: str, lake: str, complete:
     catalog.create_schema(spark, database)
     table = f"{database}.{LAKE_TABLE}"
     catalog.replace_external_table(spark, table, CURATED_SCHEMA, lake, by="year")
-    failed = [f"{c.value} ({c.error})" for c in register_partitions(spark, table, lake) if not c.ok]
-    if failed:
-        message = f"years not registered in {table}: {', '.join(failed)}"
-        if complete:
-            raise RuntimeError(message)
-        warnings.warn(message, stacklevel=2)
+    catalog.report_failures(table, register_partitions(spark, table, lake), complete)
     return table
 
 

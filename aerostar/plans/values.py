@@ -24,7 +24,7 @@ LOCATION_COUNTRY_SQL = """
 SELECT "Location", trim(nullif(regexp_extract("Location", ',[^,]*$'), '')[2:], ' ') AS country
 FROM (SELECT DISTINCT "Location" FROM crash_records) l"""
 CASUALTY_MEASURES_SQL = f"""
-SELECT "Aboard", "Fatalities", a AS aboard, f AS fatalities,
+SELECT "Aboard" AS raw_aboard, "Fatalities" AS raw_fatalities, a AS aboard, f AS fatalities,
        TRY_CAST(CAST(a AS BIGINT) - f AS INTEGER) AS survivors,
        round(f / NULLIF(a, 0) * 100, 1) AS severity_pct,
        CASE WHEN f = 0 THEN 'None' WHEN round(f / NULLIF(a, 0) * 100, 1) < 5 THEN 'Low'
