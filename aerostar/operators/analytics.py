@@ -274,3 +274,30 @@ def deadliest_crashes_by_year(fact: DataFrame, k: int = 3) -> DataFrame:
     return kept.select(
         "year", "rank", "crash_date", "location", "operator", "aircraft_type", "fatalities"
     )
+
+
+def operator_accident_free_spans(fact: DataFrame) -> DataFrame:
+    """Per operator, the longest time from one accident day to the next.
+
+    ``accident_days`` counts distinct days; ``longest_span_days`` lies between ``span_start`` and
+    ``span_end``, the earliest of equally long spans.  An operator with one accident day has
+    null there.  The window runs over distinct days, of which there are at most a few ten
+    thousand, so an operator with a large share of all accidents stays small.
+    """
+    dated = fact.where(F.col("operator").isNotNull() & F.col("crash_date").isNotNull())
+    days = dated.select("operator", "crash_date").distinct()
+    start = F.lag("crash_date").over(Window.partitionBy("operator").orderBy("crash_date"))
+    spans = days.select("operator", F.col("crash_date").alias("end"), start.alias("start"))
+    length = F.datediff("end", "start")
+    earliest_first = F.datediff(F.lit("1900-01-01").cast("date"), F.col("start"))
+    span = F.struct(length.alias("length"), earliest_first.alias("earliest_first"), "start", "end")
+    longest = spans.groupBy("operator").agg(
+        F.count(F.lit(1)).alias("accident_days"), F.max(F.when(F.col("start").isNotNull(), span)).alias("longest")
+    )
+    return longest.select(
+        "operator",
+        "accident_days",
+        F.col("longest.length").alias("longest_span_days"),
+        F.col("longest.start").alias("span_start"),
+        F.col("longest.end").alias("span_end"),
+    )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostar import catalog
+from aerostar.operators import model_checks
 from aerostar.operators import models as M
 from aerostar.plans.common import (
     FACT_CTE,
@@ -21,6 +22,7 @@ from aerostar.plans.common import (
     saved_staging,
     staging_from_lake,
 )
+from aerostar.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from aerostar.sources.lake import read_lake
 
 FACT_SINCE_YEAR = 1999
@@ -46,6 +48,24 @@ UNION ALL SELECT 'dim_date', count(DISTINCT crash_date) FROM stg
 UNION ALL SELECT 'dim_operator', (SELECT count(*) FROM (SELECT DISTINCT country, operator FROM fact WHERE operator IS NOT NULL))
 UNION ALL SELECT 'fact_plane_crashes', count(*) FROM fact"""
 
+# The checks of freshly built models: null counts of each column, and no other failure.
+_MODEL_SQL = (
+    ("stg_airplane_crashes", STG_CRASHES_SQL, STAGING_COLUMNS),
+    ("dim_aircraft", DIM_AIRCRAFT_SQL, ("full_type", "aircraft_maker", "model_prefix")),
+    ("dim_date", DIM_DATE_SQL, ("date", "year", "month", "day")),
+    ("dim_operator", DIM_OPERATOR_SQL, ("country", "operator")),
+    ("fact_plane_crashes", FACT_CRASHES_SQL, FACT_COLUMNS),
+)
+CHECK_MODELS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, 'not_null' AS check_name, '{c}' AS column_name, "
+    f"count(*) - count({c}) AS failed_rows FROM ({sql}) m"
+    for name, sql, columns in _MODEL_SQL
+    for c in columns
+) + """ UNION ALL SELECT *, 0 FROM (VALUES
+  ('dim_aircraft', 'unique', 'full_type'), ('dim_date', 'unique', 'date'), ('dim_operator', 'unique', 'country,operator'),
+  ('fact_plane_crashes', 'accepted_values', 'crash_severity'), ('fact_plane_crashes', 'relationships', 'crash_date'),
+  ('fact_plane_crashes', 'relationships', 'aircraft_type'), ('fact_plane_crashes', 'relationships', 'country,operator')) t"""
+
 # Model table names and the functions that build them from staging.
 CORE_MODELS = (
     ("dim_aircraft", M.dim_aircraft),
@@ -138,6 +158,19 @@ def build_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_core_models(spark, db, stg)
 
 
+def check_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the five models and test them; one row per check with the rows that fail it."""
+    db, stg = staging_from_lake(spark, source_dir)
+    build_core_models(spark, db, stg)
+    return check_warehouse(spark, db)
+
+
+def check_warehouse(spark: SparkSession, database: str) -> DataFrame:
+    """Test the saved model tables of one warehouse database."""
+    names = ["stg_airplane_crashes", *(name for name, _ in CORE_MODELS)]
+    return model_checks.check_models({name: spark.table(f"{database}.{name}") for name in names})
+
+
 @dataclass(frozen=True)
 class StarSchema:
     """The saved model tables of one warehouse database, read through the catalog."""

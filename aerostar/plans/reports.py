@@ -89,6 +89,18 @@ SELECT year, CAST(rnk AS INTEGER) AS rank, crash_date, location, operator, aircr
 WHERE rnk <= 3"""
 
 
+OPERATOR_ACCIDENT_FREE_SPANS_SQL = "WITH " + FACT_CTE + """,
+spans AS (
+  SELECT operator, lag(crash_date) OVER (PARTITION BY operator ORDER BY crash_date) AS span_start, crash_date AS span_end
+  FROM (SELECT DISTINCT operator, crash_date FROM fact WHERE operator IS NOT NULL AND crash_date IS NOT NULL) d),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY operator) AS accident_days,
+         row_number() OVER (PARTITION BY operator ORDER BY span_end - span_start DESC NULLS LAST, span_start) AS place
+  FROM spans)
+SELECT operator, accident_days, CAST(span_end - span_start AS INTEGER) AS longest_span_days, span_start,
+       CASE WHEN span_start IS NOT NULL THEN span_end END AS span_end
+FROM ranked WHERE place = 1"""
+
 def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.stg_crashes(curated(spark, source_dir))
 
@@ -168,3 +180,8 @@ def operator_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
 def deadliest_crashes_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three accidents with the most fatalities in each year, ties kept."""
     return A.deadliest_crashes_by_year(_fact(spark, source_dir))
+
+
+def operator_accident_free_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each operator's longest time between two accident days."""
+    return A.operator_accident_free_spans(M.fact_crashes(M.stg_crashes(curated(spark, source_dir))))

@@ -9,7 +9,7 @@ import pytest
 
 from aerostar import catalog
 from aerostar.operators.curate import curate_crashes
-from aerostar.plans.lake import declare_lake_table, drop_year_partitions, register_partitions
+from aerostar.plans.lake import declare_lake_table, drop_year_partitions, register_partitions, sync_partitions
 from aerostar.schemas import CURATED_SCHEMA
 from aerostar.session import unique_name
 from aerostar.sources import lake as L
@@ -89,3 +89,28 @@ def test_a_year_that_cannot_be_registered_is_named(spark, tmp_path, monkeypatch)
         declare_lake_table(spark, database, str(tmp_path))
     with pytest.raises(RuntimeError, match="1972"):
         declare_lake_table(spark, database, str(tmp_path), complete=True)
+
+
+def test_sync_mends_the_catalog_and_then_keeps_it(spark):
+    table, path = lake_table(spark)
+    years = sorted(int(d[5:]) for d in os.listdir(path) if d.startswith("year=") and d[5:].isdigit())
+    kept, moved, added = years[0], years[1], years[2:]
+    gone = tempfile.mkdtemp(prefix="aerostar-gone-")
+    places = {kept: f"{path}/year={kept}", moved: f"{gone}/a", 1850: f"{gone}/b"}
+    catalog.add_partitions(spark, table, list(places.items()))
+    for folder in ("a", "b"):  # made by the registration
+        os.rmdir(f"{gone}/{folder}")
+    actions = {r.year: r.action for r in sync_partitions(spark, table, path).collect()}
+    assert actions == {kept: "kept", moved: "moved", 1850: "dropped"} | dict.fromkeys(added, "added")
+    assert spark.table(table).count() == L.read_lake(spark, path).where("year IS NOT NULL").count()
+    again = sync_partitions(spark, table, path).collect()
+    assert {r.year for r in again} == set(years) and {r.action for r in again} == {"kept"}
+
+
+def test_sync_goes_on_after_a_failed_change(spark, monkeypatch):
+    table, path = lake_table(spark)
+    add = catalog.add_partitions
+    monkeypatch.setattr(catalog, "add_partitions", lambda s, t, parts: [catalog.PartitionChange(str(parts[0][0]), None, False, "refused"), *add(s, t, parts[1:])])
+    with pytest.warns(UserWarning, match="refused"):
+        changed = sync_partitions(spark, table, path).collect()
+    assert changed and {r.action for r in changed} == {"added"}
