@@ -32,3 +32,11 @@ def first_year_token(text: Column) -> Column:
 def path_year(path: Column) -> Column:
     """Integer after the first case-sensitive ``Year=`` up to the next ``/``."""
     return F.regexp_extract(path, PATH_YEAR, 1).try_cast("int")
+
+
+def scanned_path() -> Column:
+    """The path of the file that a row was read from, as a listing gives it.
+
+    Spark's file metadata writes spaces and other signs of a name as ``%XX``.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

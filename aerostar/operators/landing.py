@@ -9,8 +9,8 @@ from aerostar import functions as AF
 from aerostar.operators.quality import JOIN_SHARES
 from aerostar.schemas import RAW_COLUMNS
 
-# The first line of a file's content: its header record.
-FIRST_LINE = r"^([^\r\n]*)"
+# The first record of a file's content, its header; a line break inside quotes is part of a name.
+FIRST_RECORD = r"^([^\"\r\n]*+(?:\"[^\"]*+\"[^\"\r\n]*+)*+)"
 # A comma outside double quotes (an even number of quotes follows it).
 FIELD_SEPARATOR = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"
 BATCH_DATE = r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -18,7 +18,7 @@ BATCH_DATE = r"batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 def header_fields(content):
     """Fields of the header record of a CSV text, unquoted, as an array of strings."""
-    line = F.regexp_extract(content, FIRST_LINE, 1)
+    line = F.regexp_extract(content, FIRST_RECORD, 1)
     raw = F.split(line, FIELD_SEPARATOR)
     return F.transform(
         raw,

@@ -16,7 +16,7 @@ from aerostar.schemas import LEGACY_COLUMNS, RAW_COLUMNS
 from aerostar.session import qualified
 from aerostar.sources.legacy import copy_whole_files, list_nested_files, report_skipped
 from aerostar.sources.loads import Loads
-from aerostar.sources.raw_csv import landed_files, landed_records
+from aerostar.sources.raw_csv import check_names, scan_landed_csv
 
 #: What the ledger of landed files keeps of each file.
 LANDING_ENTRIES = (
@@ -56,7 +56,8 @@ def ingest_landing(
     known = loads.ledger()
     base = qualified(spark, relative_to) if relative_to else None
     name = F.expr(f"substring(path, {len(base) + 2})") if base else F.col("path")
-    files = landed_files(spark, landing)
+    check_names(spark, landing)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
     seen = files.select(
         name.alias("file_name"), "path", F.sha2("content", 256).alias("digest"), F.col("modificationTime").alias("modified")
     )
@@ -78,8 +79,8 @@ def ingest_landing(
     judged = new.join(origin, "digest").withColumn("loaded", F.col("is_new") & (F.col("file_name") == F.col("origin")))
     judged = loads.stage("judged", judged)
 
-    chosen = files.join(judged.where("loaded").select("path"), "path", "left_semi")
-    records = landed_records(chosen, base)
+    chosen = [r[0] for r in judged.where("loaded").select("path").collect()]  # names, which the scan uses to leave out files
+    records = scan_landed_csv(spark, landing, relative_to, only=chosen)
     records = loads.stage("records", records.withColumn("bad_fields", bad_fields()))
     bad = F.size("bad_fields") > 0
     loads.stage("lake", curate_crashes(records.where(~bad), keep=("file_name", "record_no")), by="year")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar import functions as AF
+from aerostar.functions.paths import scanned_path
 from aerostar.schemas import LEGACY_COLUMNS, LEGACY_SCHEMA
 from aerostar.session import new_work_dir, qualified, remove_own_dir
 from aerostar.sources.lake import write_partitioned_parquet
@@ -54,7 +55,7 @@ def _tolerant_reader(spark: SparkSession):
 def _parquet_files(spark: SparkSession, root: str, selected=lambda path: F.lit(True)) -> DataFrame:
     """Stored rows and ``_path`` of the files under ``root`` that are selected and undamaged."""
     files = _tolerant_reader(spark).parquet(root)
-    path = F.col("_metadata.file_path")
+    path = scanned_path()
     rows = files.select(*LEGACY_COLUMNS, path.alias("_path")).where(selected(F.col("_path")))
     # Without a data column only footers are read; the hash makes Spark decode every column.
     stated = files.select(path.alias("_path")).where(selected(F.col("_path"))).groupBy("_path").agg(F.count("*").alias("stated"))
@@ -112,7 +113,7 @@ def copy_whole_files(
     Returns the rows with their ``file_path``, and the paths of the files left out.
     """
     base = qualified(spark, relative_to) if relative_to else None
-    path = _relative(F.col("_metadata.file_path"), base).alias("file_path")
+    path = _relative(scanned_path(), base).alias("file_path")
     files = _tolerant_reader(spark).parquet(root)
     rows = files.select(path, *LEGACY_COLUMNS).where(nested_file_selected(F.col("file_path")))
     copied = store("copied", rows.join(listed, "file_path", "left_semi"))

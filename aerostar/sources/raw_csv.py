@@ -4,39 +4,29 @@ Landing writes a header CSV folder that reads back to the same strings: fields
 holding a comma, quote or line break are quoted, inner quotes doubled, nothing
 trimmed, NULL and ``''`` both written as an empty field.
 
-Landed files may order their columns differently or leave some out, so each is
-read whole, by one task, and its fields are taken by its own header.  It is the
-same plan in batch and in a stream, without a shuffle.
+Landed files may order their columns differently or leave some out.  Spark's CSV
+reader gives their records by position, and a pass over its Arrow batches takes the
+fields by each file's own header.  A file is read by one task, in order, so nothing
+is shuffled; it is the same plan in batch and in a stream.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerostar.functions.paths import scanned_path
 from aerostar.schemas import RAW_COLUMNS
 from aerostar.session import qualified, skipped_names
 
-# Landed files as Spark's whole-file source gives them.
-FILE_SCHEMA = (
-    T.StructType()
-    .add("path", T.StringType())
-    .add("modificationTime", T.TimestampType())
-    .add("length", T.LongType())
-    .add("content", T.BinaryType())
-)
-# One field and what ends it: a quoted field (quotes inside are doubled) or plain text.
-FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)')
-# Records handed on at once.
-BATCH_RECORDS = 10_000
 # A UTF-8 byte-order mark some tools put before the first header name.
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -101,52 +91,104 @@ def read_raw_csv(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def csv_records(text: str) -> Iterator[list[str | None]]:
-    """The records of a CSV text, with every field exactly as it stands; an empty one is None.
+def _stripped(columns: list[pa.Array], end: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+    """Take the CR of a CRLF off each record's last field; also returns which records are no blank line.
 
-    LF or CRLF ends a record; inside quotes both are kept.  Blank lines are
-    skipped.  A quote that does not enclose a whole field is ordinary text.
+    Records end at LF for the reader.  A CR in front of it belongs to the line end, unless it
+    stands inside quotes.  ``end`` has the last two characters of each record without its line end.
     """
-    record, at = [], 0
-    while at < len(text):
-        field = FIELD.match(text, at)
-        record.append((field[1].replace('""', '"') if field[1] else field[2]) or None)
-        at = field.end()
-        if field[3] != ",":
-            if len(record) > 1 or record[0] is not None:
-                yield record
-            record = []
-        elif at == len(text):  # a comma ends the text: an empty field follows
-            yield [*record, None]
+    quoted_end = pc.equal(end, '\r"').to_numpy(zero_copy_only=False)
+    empty_end = pc.ends_with(end, ",")
+    nothing_behind = np.ones(len(quoted_end), bool)
+    real = np.ones(len(quoted_end), bool)
+    columns = list(columns)
+    for i in range(len(columns) - 1, -1, -1):
+        present = columns[i].is_valid().to_numpy(zero_copy_only=False)
+        last = nothing_behind & present & ~quoted_end
+        nothing_behind &= ~present
+        if last.any():
+            alone = pc.equal(columns[i], "\r")
+            with_cr = pc.if_else(empty_end, alone, pc.ends_with(columns[i], "\r"))
+            last &= with_cr.fill_null(False).to_numpy(zero_copy_only=False)
+        if last.any():
+            cut = pc.if_else(pa.array(last), pc.utf8_slice_codeunits(columns[i], 0, -1), columns[i])
+            columns[i] = pc.if_else(pc.equal(cut, ""), pa.scalar(None, pa.string()), cut)
+            if i == 0:
+                real = ~(last & columns[0].is_null().to_numpy(zero_copy_only=False))
+    return columns, real
 
 
 def _map_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each file's records and take their fields by the file's own header."""
-    names = ["file_path", "record_no", *RAW_COLUMNS]
+    """Number each file's records and take their fields by the file's own header.
+
+    A file is read by one task and in order, so its first record is its header.  Fields
+    stay in their Arrow buffers; Python looks at file boundaries and headers only.
+    """
+    current, places, seen = None, [], 0
     for batch in batches:
-        for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = content.as_buffer().to_pybytes().decode(errors="replace")
-            records = csv_records(text.removeprefix(BYTE_ORDER_MARK))
-            header = next(records, [])
-            places = [header.index(c) if c in header else None for c in RAW_COLUMNS]
-            seen = 0
-            while part := list(itertools.islice(records, BATCH_RECORDS)):
-                columns = [
-                    pa.array([r[i] if i is not None and i < len(r) else None for r in part], pa.string())
-                    for i in places
-                ]
-                number = pa.array(range(seen + 1, seen + 1 + len(part)), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.repeat(path, len(part)), number, *columns], names)
-                seen += len(part)
-
-
-def landed_records(files: DataFrame, relative_to: str | None = None) -> DataFrame:
-    """Records of landed files, with ``file_name`` and ``record_no``.
-
-    ``files`` has the ``path`` and ``content`` of whole files; ``file_name`` is the
-    path relative to the qualified ``relative_to`` folder.
+        if not batch.num_rows:
+            continue
+        fields, real = _stripped(batch.columns[2:], batch.column(1))
+        rows = pa.array(np.flatnonzero(real))
+        paths, fields = batch.column(0).take(rows), [f.take(rows) for f in fields]
+        changed = pc.not_equal(paths.slice(1), paths.slice(0, max(len(paths) - 1, 0)))
+        cuts = [0, *(np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1).tolist(), len(paths)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start < stop and paths[start].as_py() != current:
+                current, seen = paths[start].as_py(), 0
+                header = [f[start].as_py() for f in fields]
+                if header[-1] is not None:
+                    raise ValueError(f"{current}: its header has more than {len(header) - 1} fields")
+                header[0] = header[0] and header[0].removeprefix(BYTE_ORDER_MARK)
+                places = [header.index(c) if c in header else None for c in RAW_COLUMNS]
+                start += 1
+            n = stop - start
+            values = [pa.nulls(n, pa.string()) if i is None else fields[i].slice(start, n) for i in places]
+            number = pa.array(np.arange(seen + 1, seen + 1 + n, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(current, pa.string()), n), number, *values], RECORD_SCHEMA.names)
+            seen += n
+
+
+def positional(reader, path: str, n_fields: int) -> DataFrame:
+    """Every record under ``path`` by position, headers too, with the path of its file.
+
+    ``reader`` reads a table or a stream.  There is one field more than ``n_fields``, so that
+    each record is shorter than the schema; Spark then gives its raw text as well, whose
+    ``end`` tells whether the last field is empty or ends inside quotes.
+    """
+    fields = [f"field_{i}" for i in range(n_fields + 1)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*fields, "raw"]])
+    options = csv_options() | {"lineSep": "\n", "columnNameOfCorruptRecord": "raw", "recursiveFileLookup": "true"}
+    end = F.coalesce(F.right("raw", F.lit(2)), F.lit("")).alias("end")
+    return reader.schema(schema).options(**options).csv(path).select(
+        scanned_path().alias("file_path"), end, *fields
+    )
+
+
+def most_fields(spark: SparkSession, path: str) -> int:
+    """The number of fields in the longest header under ``path``, or a little more.
+
+    One pass of Spark's reader that only finds where records end; it counts commas, those in
+    quoted names too.
     """
-    mapped = files.select("path", "content").mapInArrow(_map_by_header, RECORD_SCHEMA)
+    schema = "field string, raw string"
+    options = csv_options() | {"lineSep": "\n", "columnNameOfCorruptRecord": "raw", "recursiveFileLookup": "true"}
+    record = F.coalesce("raw", "field", F.lit(""))
+    commas = F.length(record) - F.length(F.replace(record, F.lit(",")))
+    # A file is read in order by one task.  Row number and commas in one number: the smallest is the header's.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    place = F.shiftleft(row, 20) + F.least(commas, F.lit((1 << 20) - 1))
+    headers = spark.read.schema(schema).options(**options).csv(path).select(F.col("_metadata.file_path").alias("of"), place.alias("place"))
+    first = headers.groupBy("of").agg(F.min("place").alias("place"))
+    return (first.agg(F.max(F.col("place").bitwiseAND(F.lit((1 << 20) - 1)))).first()[0] or 0) + 1
+
+
+def landed_records(records: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Records of :func:`positional` by the header of their file, with ``file_name`` and ``record_no``.
+
+    ``file_name`` is the path relative to the qualified ``relative_to`` folder.
+    """
+    mapped = records.mapInArrow(_map_by_header, RECORD_SCHEMA)
     if relative_to is None:
         name = F.col("file_path")
     else:
@@ -154,24 +196,29 @@ def landed_records(files: DataFrame, relative_to: str | None = None) -> DataFram
     return mapped.select(name.alias("file_name"), "record_no", *RAW_COLUMNS)
 
 
-def scan_landed_csv(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+def check_names(spark: SparkSession, path: str) -> None:
+    """Raise an error that names the files under ``path`` that Spark would leave out."""
+    left_out = skipped_names(spark, path)
+    if left_out:
+        raise ValueError(f"Spark does not read names that begin with _ or .: {', '.join(left_out[:20])}")
+
+
+def scan_landed_csv(
+    spark: SparkSession, path: str, relative_to: str | None = None, only: list[str] | None = None
+) -> DataFrame:
     """Read all files under ``path`` as landed CSV, each by its own header, as raw string records.
 
-    Every file is read, whatever its name ends in.  Spark's sources leave out names that
-    begin with ``_`` or ``.``, so such a file is an error that names it.  A byte that is
-    not UTF-8 reads as the replacement character.  A file is read whole by one task.
+    Every file is read, whatever its name ends in, or only those whose full paths are in
+    ``only``.  Spark's sources leave out names that begin with ``_`` or ``.``, so such a file is
+    an error that names it.  A byte that is not UTF-8 reads as the replacement character.
+    One task reads a file, in order.
 
     One row per record with ``file_name`` (relative to ``relative_to`` when
     given), ``record_no`` from 1 within its file, and the 12 raw columns; a
     column a file lacks is NULL and a header-only file adds no rows.
     """
-    base = qualified(spark, relative_to) if relative_to else None
-    return landed_records(landed_files(spark, path), base)
-
-
-def landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """All files under ``path``, whole; a name that Spark would leave out is an error."""
-    left_out = skipped_names(spark, path)
-    if left_out:
-        raise ValueError(f"Spark does not read names that begin with _ or .: {', '.join(left_out[:20])}")
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    check_names(spark, path)
+    records = positional(spark.read, path, most_fields(spark, path))
+    if only is not None:
+        records = records.where(F.col("file_path").isin(only))
+    return landed_records(records, qualified(spark, relative_to) if relative_to else None)

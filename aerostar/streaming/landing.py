@@ -22,11 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostar.operators.curate import curate_crashes
 from aerostar.session import qualified
-from aerostar.sources.raw_csv import FILE_SCHEMA, landed_records
+from aerostar.sources.raw_csv import landed_records, positional
 
 # The file source ignores files older than this, relative to the newest one; the
 # longest time that it takes, so that every file counts, however late or old.
 MAX_FILE_AGE = f"{2**63 - 1}ms"
+# Fields that a landed file's header may have.
+MAX_FIELDS = 100
 # Tasks that write one year of a micro-batch.
 YEAR_TASKS = 4
 
@@ -37,26 +39,24 @@ def landed_stream(
     relative_to: str | None = None,
     max_files_per_trigger: int | None = None,
     archive_dir: str | None = None,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Records of files landing under ``watch_dir``, mapped by each file's header.
 
+    A header with more than ``max_fields`` fields stops the stream with an error that names the file.
+
     The file source lists the whole watched folder on every trigger.  With
     ``archive_dir`` set, files are moved there once their batch is committed,
     which keeps that listing short on a folder that grows for years; the
     default leaves landed files where they are.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     base = qualified(spark, relative_to) if relative_to else None
-    return landed_records(reader.load(watch_dir), base)
+    return landed_records(positional(reader, watch_dir, max_fields), base)
 
 
 def _curate_keeping_ids(records: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def test_a_passing_read_error_leaves_the_old_years(spark, monkeypatch):
     path = f"{root}/Year=1995/data.parquet/{name}"
     with open(path, "rb") as f:
         content = f.read()
-    shutil.copy(path, f"{root}/Year=1995/data.parquet/other.parquet")
+    shutil.copy(path, f"{root}/Year=1995/data.parquet/an+other é.parquet")
     os.remove(path)
     with open(path, "wb") as f:
         f.write(b"unreadable at first, made up for the test")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostar.operators.curate import curate_crashes
+from aerostar.operators.landing import landing_header_check
 from aerostar.schemas import CURATED_COLUMNS, RAW_COLUMNS
 from aerostar.sources import lake as L
 from aerostar.sources.raw_csv import land_raw_csv, read_raw_csv, scan_landed_csv
@@ -134,8 +135,26 @@ def test_landing_caps_records_per_file(spark):
 def test_landed_text_is_exact(spark):
     base = fresh("landing")
     # A made-up file with an LF header, CRLF and LF records, quoted line breaks and empty last fields.
-    data = b'Date,Summary\n1,"one\r\ntwo\nthree"\r\n2,plain\r\n\r\n3,\r\n4,"ends in\r"\r\n5," a ""b"" "\n6,'
+    data = b'Date,Summary\n1,"one\r\ntwo\nthree"\r\n2,plain\r\n\r\n3,\r\n4,"ends in\r"\r\n5," a ""b"" "\n"6\r",\n7,\xff\r\n8,'
     _write(os.path.join(base, "landing/mixed.csv"), data)
     rows = scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).orderBy("record_no").collect()
-    want = ["one\r\ntwo\nthree", "plain", None, "ends in\r", ' a "b" ', None]
-    assert [(r.record_no, r.Date, r.Summary) for r in rows] == [(i, str(i), x) for i, x in enumerate(want, 1)]
+    want = ["one\r\ntwo\nthree", "plain", None, "ends in\r", ' a "b" ', None, "\ufffd", None]
+    dates = ["1", "2", "3", "4", "5", "6\r", "7", "8"]
+    assert [(r.record_no, r.Date, r.Summary) for r in rows] == [(i, d, x) for i, (d, x) in enumerate(zip(dates, want), 1)]
+
+
+def test_landed_names_may_hold_anything_but_a_hidden_start(spark):
+    base = fresh("landing")
+    for name in ("a b%20é.csv", "x=1/_SUCCESS", "plain"):
+        _write(os.path.join(base, "landing", name), b"" if name.endswith("S") else b"Date\n1\n")
+    names = {r.file_name for r in scan_landed_csv(spark, os.path.join(base, "landing"), relative_to=base).collect()}
+    assert names == {"landing/a b%20é.csv", "landing/plain"}
+    _write(os.path.join(base, "landing/x=1/.late.csv"), b"Date\n1\n")
+    with pytest.raises(ValueError, match="late.csv"):
+        scan_landed_csv(spark, os.path.join(base, "landing"))
+
+
+def test_header_check_reads_names_with_line_breaks(spark):
+    files = [("a", 'Date,"Two\nlines, ""x""",Type\r\n1,2,3\r\n'), ("b", "Date"), ("c", "")]
+    rows = landing_header_check(spark.createDataFrame(files, "file_name string, content string"), ("Date", "Type")).collect()
+    assert [(r.n_columns, r.missing, r.unexpected) for r in rows[:2]] == [(3, [], ['Two\nlines, "x"']), (1, ["Type"], [])]
