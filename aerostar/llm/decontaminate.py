@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.llm.stored import free_name
 from aerostar.llm.texts import lists_of, map_texts
 from aerostar.llm.words import LETTERS_AND_DIGITS, PhraseTable, LOWER, split_words, text_slices
 from aerostar.sources.tables import read_table
@@ -127,7 +128,8 @@ def cut_contaminated(
     must be unique.
     """
     hits = benchmark_hits(docs, benchmark, key, text, **options).where(F.size("hit_words") > 0)
-    joined = docs.join(hits.select(key, "hit_words"), key, "left").select(*docs.columns, "hit_words")
+    found = free_name(docs, "hit_words")
+    joined = docs.join(hits.select(key, F.col("hit_words").alias(found)), key, "left").select(*docs.columns, found)
     schema = docs.schema
     place = schema.names.index(text)
 

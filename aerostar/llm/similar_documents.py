@@ -16,6 +16,8 @@ comparisons, and yet no link between different groups is missed.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,37 @@ from aerostar.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-#: Counters of how common a shingle is; several shingles share one.
-COUNTERS = 1 << 16
+#: Shingles, copies included, that share one counter of how common they are, about.
+SHINGLES_A_COUNTER = 128
+#: Most counters, as a power of two; they are sent to every task (256 MB).  Beyond a terabyte
+#: of text more shingles share one, which makes more candidates but changes no result.
+MOST_COUNTER_BITS = 26
+#: Counters that a task hands on at once.
+COUNTER_BLOCK = 1 << 16
 #: Other orders under which candidates must share a prefix shingle.
 OTHER_ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Shingles of the sets of one side that are compared in one group of a task (4 MB).
 GROUP_SHINGLES = 500_000
 
 
+@dataclass
+class Commonness:
+    """About how many texts have a shingle: one counter for all whose hashes begin alike."""
+
+    counts: np.ndarray
+
+    def __post_init__(self):
+        self.shift = np.uint64(64 - (len(self.counts) - 1).bit_length())
+        self.typical = np.uint32(2 * self.counts.mean() + 1)
+
+    @staticmethod
+    def size_for(n_shingles: int) -> int:
+        return 1 << min(max((n_shingles // SHINGLES_A_COUNTER).bit_length(), 16), MOST_COUNTER_BITS)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        return self.counts[(shingles >> self.shift).astype(np.int64)]
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of n words.
 
@@ -58,7 +83,7 @@ def set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def prefix(shingles: np.ndarray, common: np.ndarray, salt: int, percent: int) -> np.ndarray:
+def prefix(shingles: np.ndarray, common: Commonness, salt: int, percent: int) -> np.ndarray:
     """The shingles in front under one order that a similar set must share one of.
 
     Orders differ by ``salt`` among shingles that are about equally common.
@@ -67,9 +92,16 @@ def prefix(shingles: np.ndarray, common: np.ndarray, salt: int, percent: int) ->
         return shingles
     length = len(shingles) - -(-percent * len(shingles) // 100) + 1
     if salt:
-        level = common[(shingles >> np.uint64(48)).astype(np.int64)] // (common.mean() * 2 + 1)
+        level = common.of(shingles) // common.typical
         return shingles[np.lexsort((mix(shingles ^ np.uint64(salt)), level))[:length]]
-    return shingles[np.lexsort((shingles, common[(shingles >> np.uint64(48)).astype(np.int64)]))[:length]]
+    return shingles[np.lexsort((shingles, common.of(shingles)))[:length]]
+
+
+def _packed_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = np.minimum(batch.column(1).to_numpy(), 2**32 - 1).astype(np.uint32)
+        packed = [pa.array([batch.column(0).to_numpy().tobytes()]), pa.array([counts.tobytes()])]
+        yield pa.RecordBatch.from_arrays(packed, ["counters", "counts"])
 
 
 def _of_sets(docs: DataFrame, n: int, make_rows, fields: str) -> DataFrame:
@@ -167,19 +199,28 @@ def similar_documents(
         )
     )
 
+    n_counters = Commonness.size_for(sets_of_docs.agg(F.sum("n_shingles")).first()[0] or 0)
+    shift = np.uint64(64 - (n_counters - 1).bit_length())
+
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(n_counters, np.uint32)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 found = np.concatenate(shingle_sets(data, offsets, shingle_words))
-                total += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], ["counter", "n"])
-
+                counter, n = np.unique((found >> shift).astype(np.int64), return_counts=True)
+                total[counter] += n.astype(np.uint32)
+        used = np.flatnonzero(total)
+        for first in range(0, len(used), COUNTER_BLOCK):
+            part = used[first : first + COUNTER_BLOCK]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], ["counter", "n"])
+
+    # The counters of a block come back as one pair of arrays, so that the driver gets few rows.
     counted = plain.select("body").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    table = np.zeros(COUNTERS, np.int64)
-    for row in counted.collect():
-        table[row.counter] = row.n
-    common = spark.sparkContext.broadcast(table)
+    blocks = counted.mapInArrow(_packed_counters, "counters binary, counts binary")
+    table = np.zeros(n_counters, np.uint32)
+    for row in blocks.toLocalIterator():
+        table[np.frombuffer(row.counters, np.int64)] = np.frombuffer(row.counts, np.uint32)
+    common = spark.sparkContext.broadcast(Commonness(table))
 
     def prefixes(sets):
         fronts = [prefix(s, common.value, 0, percent) for s in sets]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.stored import Stored, connected_components, likely_members
+from aerostar.llm.stored import Stored, connected_components, free_name, likely_members
 from aerostar.sources.tables import read_table
 
 SHINGLE_CHARS = 8
@@ -151,14 +151,14 @@ def drop_repeated_lines(
 
     Returns all columns with the shorter text, and ``n_lines`` and
     ``n_removed_lines``.  First means the smallest key, then the earliest line.
-    Lines end at line feeds; blank lines stay where they are.  A null text stays
+    Lines end at line feeds; blank lines, those of white space only, stay where they are.  A null text stays
     null, and a text whose lines are all gone is empty.  Keys must be unique;
     a document without a key stays as it is.
     """
     store = Stored(docs.sparkSession, "lines")
     split = F.split(F.col(text), "\\n", -1)
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(split).alias("number", "content"))
-    plain = plain.where(F.trim("content") != "")
+    plain = plain.where(F.btrim("content", F.lit(" \t\r\v\f")) != "")
     placed = plain.select("doc", "number", F.xxhash64("content").alias("line"))
     spot = F.xxhash64("doc", "number").alias("spot")
     lines = plain.select(F.xxhash64("content").alias("line"), spot, F.encode("content", "UTF-16BE").alias("units"))
@@ -174,15 +174,16 @@ def drop_repeated_lines(
     place = F.struct("doc", "number")
     first = store(found.groupBy("group").agg(F.min(place).alias("first")))
     removed = found.join(first, "group").where(place != F.col("first"))
-    removed = store(removed.groupBy("doc").agg(F.collect_list("number").alias("gone")).withColumnRenamed("doc", key))
+    gone = free_name(docs, "gone")
+    removed = store(removed.groupBy("doc").agg(F.collect_list("number").alias(gone)).withColumnRenamed("doc", key))
 
-    kept = F.filter(split, lambda line, number: ~F.array_contains("gone", number.cast("int")))
+    kept = F.filter(split, lambda line, number: ~F.array_contains(gone, number.cast("int")))
     n_lines = F.coalesce(F.size(split), F.lit(0)).cast("long")
-    shorter = {text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))}
-    counts = {"n_lines": n_lines, "n_removed_lines": F.coalesce(F.size("gone"), F.lit(0)).cast("long")}
+    shorter = {text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))}
+    counts = {"n_lines": n_lines, "n_removed_lines": F.coalesce(F.size(gone), F.lit(0)).cast("long")}
     names = [c for c in docs.columns if c not in counts] + list(counts)
     touched = likely_members(docs, key, removed).join(removed, key, "left").withColumns(counts).withColumns(shorter)
-    untouched = likely_members(docs, key, removed, others=True).withColumn("gone", F.lit(None).cast("array<int>"))
+    untouched = likely_members(docs, key, removed, others=True).withColumn(gone, F.lit(None).cast("array<int>"))
     return touched.select(names).unionByName(untouched.withColumns(counts).select(names))
 
 

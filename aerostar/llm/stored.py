@@ -77,6 +77,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, with as many underscores as it takes not to clash with a column of ``table``."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def likely_members(table: DataFrame, key: str, members: DataFrame, others: bool = False) -> DataFrame:
     """Drop most rows of ``table`` whose key is not among the ``members``, without a shuffle.
 
@@ -86,12 +94,13 @@ def likely_members(table: DataFrame, key: str, members: DataFrame, others: bool
     rows that it drops are returned instead, those without a key among them.
     """
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(FILTER_BITS))
+    slot_name, word_name, bits_name = (free_name(table, f"filter_{part}") for part in ("slot", "word", "bits"))
     words = (
         members.select(slot.alias("slot"))
-        .groupBy(F.shiftright("slot", 6).alias("filter_word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("filter_bits"))
+        .groupBy(F.shiftright("slot", 6).alias(word_name))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias(bits_name))
     )
-    placed = table.withColumn("filter_slot", slot).withColumn("filter_word", F.shiftright("filter_slot", 6))
-    found = placed.join(F.broadcast(words), "filter_word", "left" if others else "inner")
-    hit = F.expr("filter_bits & shiftleft(1L, CAST(filter_slot & 63 AS INT)) <> 0")
+    placed = table.withColumn(slot_name, slot).withColumn(word_name, F.shiftright(slot_name, 6))
+    found = placed.join(F.broadcast(words), word_name, "left" if others else "inner")
+    hit = F.expr(f"{bits_name} & shiftleft(1L, CAST({slot_name} & 63 AS INT)) <> 0")
     return found.where(~F.coalesce(hit, F.lit(False)) if others else hit).select(*table.columns)

@@ -46,6 +46,8 @@ def test_benchmark_hits_equal_a_search_of_every_window(spark):
     kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == clean
     cut = texts_by_id(decontaminate.cut_contaminated(docs, benchmark))
+    clashing = decontaminate.cut_contaminated(docs.withColumnRenamed("lang", "hit_words"), benchmark)
+    assert texts_by_id(clashing) == cut and "hit_words" in clashing.columns
     for doc, text in texts_by_id(docs).items():
         hit = set(want[doc][1])
         assert words_of(cut[doc]) == [w for i, w in enumerate(words_of(text)) if i not in hit]

@@ -13,11 +13,11 @@ def test_one_line_of_each_group_stays(spark):
     base = [" ".join(rng.choices(words, k=40)) for _ in range(30)]
     lines = base + [line.replace(" ", "  ", 1) for line in base[:20]] + ["short", "Short", "", "  "]
     lines += [base[0] + f" {n}" for n in range(30)]
-    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)] + ["a\r\nb\r\n\n"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)] + ["a\r\nb\r\n\r\n\n", "c\r\n\r\nd\r\n\t\r\n"]
     docs = documents(spark, texts, n_random=5)
     before = {r.doc_id: r.text for r in docs.collect()}
     places = [
-        (doc, i, line) for doc, text in sorted(before.items()) for i, line in enumerate((text or "").split("\n")) if line.strip(" ")
+        (doc, i, line) for doc, text in sorted(before.items()) for i, line in enumerate((text or "").split("\n")) if line.strip()
     ]
     sets = {}
     for *_, line in places:
@@ -48,3 +48,5 @@ def test_one_line_of_each_group_stays(spark):
         assert after[doc].text == want
         assert after[doc].n_removed_lines == sum(d == doc for d, _ in gone)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+    clashing = docs.selectExpr("doc_id", "text", "1 AS gone", "2 AS filter_word", "3 AS Filter_Slot")
+    assert {r.doc_id: (r.text, r.gone) for r in drop_repeated_lines(clashing).collect()} == {d: (r.text, 1) for d, r in after.items()}
