@@ -32,12 +32,12 @@ from aerostar.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Shingles, copies included, that share one counter of how common they are, about.
-SHINGLES_A_COUNTER = 128
-#: Most counters, as a power of two; they are sent to every task (256 MB).  Beyond a terabyte
-#: of text more shingles share one, which makes more candidates but changes no result.
-MOST_COUNTER_BITS = 26
-#: Counters that a task hands on at once.
-COUNTER_BLOCK = 1 << 16
+SHINGLES_A_COUNTER = 512
+#: Most counters, as a power of two; they are sent to every task (64 MB).  On more than about
+#: 50 GB of text more shingles share one, which makes more candidates but changes no result.
+MOST_COUNTER_BITS = 24
+#: Counters in one row, so that tasks hand on few rows.
+ROW_COUNTERS = 64
 #: Other orders under which candidates must share a prefix shingle.
 OTHER_ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Shingles of the sets of one side that are compared in one group of a task (4 MB).
@@ -98,10 +98,11 @@ def prefix(shingles: np.ndarray, common: Commonness, salt: int, percent: int) ->
 
 
 def _packed_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of counters as two binary values a batch, so that the driver reads few rows."""
     for batch in batches:
-        counts = np.minimum(batch.column(1).to_numpy(), 2**32 - 1).astype(np.uint32)
-        packed = [pa.array([batch.column(0).to_numpy().tobytes()]), pa.array([counts.tobytes()])]
-        yield pa.RecordBatch.from_arrays(packed, ["counters", "counts"])
+        counts = np.column_stack([c.to_numpy() for c in batch.columns[1:]])
+        packed = batch.column(0).to_numpy().tobytes(), np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([p]) for p in packed], ["rows", "counts"])
 
 
 def _of_sets(docs: DataFrame, n: int, make_rows, fields: str) -> DataFrame:
@@ -209,17 +210,15 @@ def similar_documents(
                 found = np.concatenate(shingle_sets(data, offsets, shingle_words))
                 counter, n = np.unique((found >> shift).astype(np.int64), return_counts=True)
                 total[counter] += n.astype(np.uint32)
-        used = np.flatnonzero(total)
-        for first in range(0, len(used), COUNTER_BLOCK):
-            part = used[first : first + COUNTER_BLOCK]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], ["counter", "n"])
-
-    # The counters of a block come back as one pair of arrays, so that the driver gets few rows.
-    counted = plain.select("body").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    blocks = counted.mapInArrow(_packed_counters, "counters binary, counts binary")
+        rows = total.reshape(-1, ROW_COUNTERS).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, rows.T.copy())], ["row", *names])
+
+    names = [f"n{i}" for i in range(ROW_COUNTERS)]
+    counted = plain.select("body").mapInArrow(count, ", ".join(f"{name} bigint" for name in ["row", *names]))
+    blocks = counted.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).mapInArrow(_packed_counters, "rows binary, counts binary")
     table = np.zeros(n_counters, np.uint32)
     for row in blocks.toLocalIterator():
-        table[np.frombuffer(row.counters, np.int64)] = np.frombuffer(row.counts, np.uint32)
+        table.reshape(-1, ROW_COUNTERS)[np.frombuffer(row.rows, np.int64)] = np.frombuffer(row.counts, np.uint32).reshape(-1, ROW_COUNTERS)
     common = spark.sparkContext.broadcast(Commonness(table))
 
     def prefixes(sets):
