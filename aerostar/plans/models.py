@@ -124,6 +124,12 @@ def fact_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _save_model(spark, db, "fact_plane_crashes", M.fact_crashes(stg))
 
 
+def fact_by_year_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the fact table with one partition per year, so that year-range reports read only those years."""
+    db, stg = _staged(spark, source_dir)
+    return _save_model(spark, db, "fact_plane_crashes", M.fact_crashes(stg), partition_by=("year",))
+
+
 def fact_since_year(spark: SparkSession, source_dir: str, min_year: int = FACT_SINCE_YEAR) -> DataFrame:
     """Fact rows from ``min_year`` on, read from the year-partitioned lake.
 
