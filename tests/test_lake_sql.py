@@ -23,6 +23,7 @@ CASES = [
     (storage.list_partitions, storage.LIST_PARTITIONS_SQL),
     (storage.catalog_location_mismatch, storage.CATALOG_LOCATION_MISMATCH_SQL),
     (storage.catalog_lake_drift, storage.CATALOG_LAKE_DRIFT_SQL),
+    (storage.unread_lake_objects, storage.UNREAD_LAKE_OBJECTS_SQL),
     (landing.redelivered_files, landing.REDELIVERED_FILES_SQL),
     (landing.landing_header_check, landing.LANDING_HEADER_CHECK_SQL),
     (legacy.legacy_year_mismatch, legacy.LEGACY_YEAR_MISMATCH_SQL),

@@ -25,6 +25,9 @@ CASES = [
     (reports.operator_country_spread, reports.OPERATOR_COUNTRY_SPREAD_SQL),
     (reports.survival_by_decade, reports.SURVIVAL_BY_DECADE_SQL),
     (reports.fatalities_rollup, reports.FATALITIES_ROLLUP_SQL),
+    (reports.operator_accident_free_spans, reports.OPERATOR_ACCIDENT_FREE_SPANS_SQL),
+    (models.fact_by_year_partitioned, models.FACT_CRASHES_SQL),
+    (models.check_models, models.CHECK_MODELS_SQL),
     (reports.operator_activity_span, reports.OPERATOR_ACTIVITY_SPAN_SQL),
     (reports.deadliest_crashes_by_year, reports.DEADLIEST_CRASHES_BY_YEAR_SQL),
     (values.parse_date, values.PARSE_DATE_SQL),
