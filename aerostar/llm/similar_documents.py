@@ -4,7 +4,9 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 bound.  Put both sets in one global order: if they are similar enough, they share
 a shingle within a short prefix.  The first order puts shingles that few texts
 have in front, so that common passages make no candidates; candidates must share
-a prefix shingle under other orders too before their sets are compared.
+a prefix shingle under other orders too before their sets are compared.  A sketch
+of each set, a bit or two for a shingle, bounds how much two sets can share, so
+that the sets of most candidates are never moved.
 
 Only groups are wanted, not all pairs, so documents with equal sets are one from
 the start, and of a long list of documents with a prefix shingle in common,
@@ -83,6 +85,23 @@ def set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for all shingles that end alike, with at least as many bits as shingles."""
+    n_bits = max(64, 1 << len(shingles).bit_length())
+    bits = np.zeros(n_bits, np.uint8)
+    bits[shingles & np.uint64(n_bits - 1)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_shared(x: np.ndarray, y: np.ndarray, size_x: int, size_y: int) -> int:
+    """How many shingles two sets of these sketches and sizes have in common at most."""
+    length = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(z.reshape(-1, length)) if len(z) > length else z for z in (x, y))
+    both = int(np.bitwise_count(x & y).sum())
+    only_x, only_y = int(np.bitwise_count(x).sum()) - both, int(np.bitwise_count(y).sum()) - both
+    return min(size_x - only_x, size_y - only_y)
+
+
 def prefix(shingles: np.ndarray, common: Commonness, salt: int, percent: int) -> np.ndarray:
     """The shingles in front under one order that a similar set must share one of.
 
@@ -118,58 +137,73 @@ def _of_sets(docs: DataFrame, n: int, make_rows, fields: str) -> DataFrame:
     return map_texts(docs, "doc", "body", make, fields)
 
 
-def _compare(sets_of, pairs: DataFrame, common, percent: int, store: Stored) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar.
+def _matching(pairs: DataFrame, values_of, load, match, group_shingles: int, store: Stored) -> DataFrame:
+    """Those of the stored ``pairs`` of ids whose values match; ``pairs`` is deleted.
 
-    ``sets_of`` gives the sets of the ids it gets.  ``pairs`` also has the sizes, ``hub`` and ``spread``: pairs with one hub share
-    a set or a group, so they go to the same task and each set is sent there once.
-    ``spread`` is the one of a pair that belongs to the hub's group.
+    ``values_of`` gives the binary ``value`` of the ids it gets, ``load`` reads one, and ``match`` takes two with
+    the sizes of their sets.  ``pairs`` has ``a``, ``b``, their sizes, ``hub`` and ``spread``: pairs with one hub share a set or
+    a group, so they go to the same task and each value is sent there once.  ``spread`` is the one of a pair that
+    belongs to the hub's group.
     """
     spread_is_a = F.col("spread") == F.col("a")
-    sided = store(
-        pairs.select(
-            "a", "b", "hub", "spread",
-            F.when(spread_is_a, F.col("b")).otherwise(F.col("a")).alias("other"),
-            F.when(spread_is_a, F.col("size_a")).otherwise(F.col("size_b")).alias("spread_size"),
-            F.when(spread_is_a, F.col("size_b")).otherwise(F.col("size_a")).alias("other_size"),
-        )
+    sided = pairs.select(
+        "*",
+        F.when(spread_is_a, F.col("b")).otherwise(F.col("a")).alias("other"),
+        F.when(spread_is_a, F.col("size_a")).otherwise(F.col("size_b")).alias("spread_size"),
+        F.when(spread_is_a, F.col("size_b")).otherwise(F.col("size_a")).alias("other_size"),
     )
     # Both sides of a hub are cut into blocks by the size of their sets, and every two blocks meet.
     blocks = lambda side: (
         sided.select("hub", side, f"{side}_size")
         .distinct()
         .groupBy("hub")
-        .agg((F.sum(f"{side}_size") / GROUP_SHINGLES + 1).cast("int").alias(f"{side}_blocks"))
+        .agg((F.sum(f"{side}_size") / group_shingles + 1).cast("int").alias(f"{side}_blocks"))
     )
     hubs = store(blocks("spread").join(blocks("other"), "hub"))
     n_groups = hubs.agg(F.sum(F.col("spread_blocks") * F.col("other_blocks"))).first()[0] or 1
     block = lambda side: F.pmod(F.xxhash64(side), F.col(f"{side}_blocks"))
     sent_once = sided.agg(F.sum(F.col("spread_size") + F.col("other_size"))).first()[0] or 0
-    n_groups = min(n_groups, sent_once // GROUP_SHINGLES + 1)  # small hubs share a group
+    n_groups = min(n_groups, sent_once // group_shingles + 1)  # small hubs share a group
     place = F.pmod(F.xxhash64("hub", block("spread"), block("other")), F.lit(n_groups))
-    placed = store(sided.join(hubs, "hub").select("a", "b", place.alias("place")))
+    placed = store(sided.join(hubs, "hub").select(*pairs.columns, place.alias("place")))
+    store.drop(pairs, hubs)
     needed = placed.select("place", F.col("a").alias("id")).unionByName(placed.select("place", F.col("b").alias("id")))
     needed = store(needed.distinct())
-    sent = needed.join(sets_of(needed.select("id").distinct()), "id").withColumnRenamed("place", "group_place")
-
-    def similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        known = {
-            i: np.frombuffer(s.as_buffer(), np.uint64)
-            for i, s in zip(sets["id"].to_pylist(), sets["shingles"].combine_chunks())
-        }
-        fronts = {
-            i: [np.sort(prefix(s, common.value, salt, percent)) for salt in OTHER_ORDERS] for i, s in known.items()
-        }
-        links = []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            if all(len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(fronts[a], fronts[b])):
-                shared = len(np.intersect1d(known[a], known[b], assume_unique=True))
-                if 100 * shared >= percent * (len(known[a]) + len(known[b]) - shared):
-                    links.append((a, b))
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
-
-    found = placed.groupBy("place").cogroup(sent.groupBy("group_place")).applyInArrow(similar, "a bigint, b bigint")
-    return store(found)
+    sent = needed.join(values_of(needed.select("id").distinct()), "id").select(F.col("place").alias("group_place"), "id", "value")
+
+    def matching(pairs: pa.Table, values: pa.Table) -> pa.Table:
+        known = {i: load(v.as_buffer()) for i, v in zip(values["id"].to_pylist(), values["value"].combine_chunks())}
+        columns = (pairs[c].to_pylist() for c in ("a", "b", "size_a", "size_b"))
+        kept = [match(known[a], known[b], size_a, size_b) for a, b, size_a, size_b in zip(*columns)]
+        return pairs.drop_columns("place").filter(pa.array(kept, pa.bool_()))
+
+    found = store(placed.groupBy("place").cogroup(sent.groupBy("group_place")).applyInArrow(matching, pairs.schema))
+    store.drop(placed, needed)
+    return found
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame, sets_of, common, percent: int, store: Stored) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets are similar: first by their sketches, then by the sets."""
+
+    def enough(shared: int, size_x: int, size_y: int) -> bool:
+        return 100 * shared >= percent * (size_x + size_y - shared)
+
+    def may_be_similar(x, y, size_x, size_y):
+        return enough(most_shared(x, y, size_x, size_y), size_x, size_y)
+
+    def load_set(value):
+        shingles = np.frombuffer(value, np.uint64)
+        return shingles, [np.sort(prefix(shingles, common.value, salt, percent)) for salt in OTHER_ORDERS]
+
+    def are_similar(x, y, size_x, size_y):
+        if not all(len(np.intersect1d(p, q, assume_unique=True)) for p, q in zip(x[1], y[1])):
+            return False
+        return enough(len(np.intersect1d(x[0], y[0], assume_unique=True)), size_x, size_y)
+
+    sketches_of = lambda ids: sketches.join(ids, "id", "left_semi")
+    load_sketch = lambda value: np.frombuffer(value, np.uint64)
+    likely = _matching(pairs, sketches_of, load_sketch, may_be_similar, 16 * GROUP_SHINGLES, store)
+    return _matching(likely, sets_of, load_set, are_similar, GROUP_SHINGLES, store).select("a", "b")
 
 
 def similar_documents(
@@ -194,9 +228,14 @@ def similar_documents(
             plain,
             shingle_words,
             lambda keys, sets: [
-                [keys, pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets), pa.int64())]
+                [
+                    keys,
+                    pa.array(map(len, sets), pa.int64()),
+                    pa.array(map(set_id, sets), pa.int64()),
+                    pa.array(map(sketch, sets), pa.binary()),
+                ]
             ],
-            "n_shingles bigint, id bigint",
+            "n_shingles bigint, id bigint, sketch binary",
         )
     )
 
@@ -274,7 +313,10 @@ def similar_documents(
     )
     led = store(led.withColumns({"hub": F.col("a"), "spread": F.col("b")}))
 
-    representative = store(sets_of_docs.where("id IS NOT NULL").groupBy("id").agg(F.min("doc").alias("doc")))
+    store.drop(often)
+    with_words = sets_of_docs.where("id IS NOT NULL").groupBy("id")
+    representative = store(with_words.agg(F.min("doc").alias("doc")))
+    sketches = store(with_words.agg(F.first("sketch").alias("value")))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The shingle sets of these ids, and perhaps of a few more, from one text each."""
@@ -289,10 +331,10 @@ def similar_documents(
                     binaries_of(b"".join(s.tobytes() for s in sets), [8 * len(s) for s in sets]),
                 ]
             ],
-            "id bigint, shingles binary",
-        ).select("id", "shingles")
+            "id bigint, value binary",
+        ).select("id", "value")
 
-    links = _compare(sets_of, led, common, percent, store)
+    links = _similar(led, sketches, sets_of, common, percent, store)
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     labels = store(groups.join(sizes, "component").withColumnRenamed("node", "id"))
@@ -300,8 +342,10 @@ def similar_documents(
         *lists.columns, F.coalesce("component", "id").alias("group"), F.coalesce("members", F.lit(1)).alias("members")
     )
     labelled = store(labelled)
+    store.drop(lists, leaders, labels)
     mixed = labelled.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h")
     apart = store(labelled.join(mixed.select("shingle"), "shingle", "left_semi"))
+    store.drop(labelled)
     x, y = apart.alias("x"), apart.alias("y")
     earlier = F.expr(  # an earlier shingle is common too, so the pair comes from that one
         "(x.before <> 0 AND x.before IN (y.before, y.before_2)) OR (y.before <> 0 AND y.before = x.before_2)"
@@ -320,10 +364,12 @@ def similar_documents(
         )
         .distinct()
     )
-    more = _compare(sets_of, store(crossing), common, percent, store)
+    crossing = store(crossing)
+    store.drop(apart)
+    more = _similar(crossing, sketches, sets_of, common, percent, store)
 
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
-    grouped = store(sets_of_docs.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")))
+    grouped = store(sets_of_docs.drop("sketch").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")))
     first = store(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc").alias("first")))
     return grouped.join(first, "group", "left").select(
         F.col("doc").alias(key), "n_shingles", F.coalesce("first", "doc").alias("component_id")

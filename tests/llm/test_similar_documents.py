@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerostar.llm.similar_documents import similar_documents
+from aerostar.llm.similar_documents import most_shared, similar_documents, sketch
 from aerostar.llm.stored import connected_components, likely_members
 from tests.llm.rows import documents
 
@@ -77,3 +78,16 @@ def test_filter_keeps_all_members(spark):
     members = spark.range(0, 20000, 100)
     kept = likely_members(table, "id", members)
     assert kept.columns == table.columns and kept.join(members, "id").count() == 200 and kept.count() < 300
+
+
+def test_sketches_never_bound_the_overlap_too_low():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 64, 500, 3000):
+        x = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        for kept in (0.0, 0.5, 0.95, 1.0):
+            own = np.unique(rng.integers(0, 2**64, rng.integers(1, 2 * size + 1), np.uint64))
+            y = np.union1d(x[rng.random(len(x)) < kept], own)
+            bound = most_shared(*(np.frombuffer(sketch(s), np.uint64) for s in (x, y)), len(x), len(y))
+            assert len(np.intersect1d(x, y)) <= bound <= min(len(x), len(y))
+    far = [np.frombuffer(sketch(np.unique(rng.integers(0, 2**64, 900, np.uint64))), np.uint64) for _ in range(2)]
+    assert most_shared(*far, 900, 900) < 750
