@@ -235,3 +235,15 @@ def row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def switch_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the rows of the external Parquet table ``name`` by ``df``, which may read that table.
+
+    The rows are written to the new folder ``path`` before one catalog call points the table there.  So a run that
+    stops midway leaves the old table whole.  The old files stay.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_literal(path)}")
+    spark.catalog.refreshTable(name)

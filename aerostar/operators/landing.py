@@ -88,3 +88,19 @@ def landing_batch_audit(files: DataFrame, records: DataFrame) -> DataFrame:
         "last_date",
         F.datediff(F.to_date(F.col("landed_at")), batch_date).cast("int").alias("late_days"),
     )
+
+
+def landing_record_counts(records: DataFrame, lake: DataFrame) -> DataFrame:
+    """Records of each landed batch per accident year, beside the rows that the lake holds for that year.
+
+    ``records`` are landed records with their ``file_name``, whose folder ``batch_date=YYYY-MM-DD`` names the
+    batch.  A missing batch date and an unreadable accident date each count as a value of their own.
+    """
+    batch_date = F.try_to_date(F.regexp_extract("file_name", r"(?:^|/)batch_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    landed = records.groupBy(batch_date.alias("batch_date"), F.year(AF.parse_date(F.col("Date"))).alias("year")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    held = lake.groupBy(F.col("year").alias("lake_year")).agg(F.count(F.lit(1)).alias("rows"))
+    return landed.join(held, F.col("year").eqNullSafe(F.col("lake_year")), "left").select(
+        "batch_date", "year", "records", F.coalesce("rows", F.lit(0)).cast("bigint").alias("lake_rows")
+    )

@@ -121,3 +121,17 @@ def fact_crashes(stg: DataFrame, min_year: int | None = None) -> DataFrame:
         "crash_severity",
         "year",
     ).select(*FACT_COLUMNS)
+
+
+def conform_operators(fact: DataFrame) -> DataFrame:
+    """The fact with one spelling for each operator, the one most of its rows have.
+
+    Spellings that differ only in case or white space are one operator; of equally frequent ones the first
+    by code points wins.  Rows are counted per spelling first, and only the spellings that change are joined back.
+    """
+    spellings = filter_not_null(fact, "operator").groupBy("operator").agg(F.count(F.lit(1)).alias("n"))
+    spellings = spellings.withColumn("normal_name", AF.normal_name(F.col("operator")))
+    names = spellings.groupBy("normal_name").agg(F.min(F.struct(-F.col("n"), "operator"))["operator"].alias("name"))
+    changed = spellings.join(names, "normal_name").where("operator <> name").select("operator", "name")
+    named = fact.join(changed, "operator", "left").withColumn("operator", F.coalesce("name", "operator"))
+    return named.select(*fact.columns)

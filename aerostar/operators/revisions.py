@@ -1,6 +1,6 @@
 """What a newer pull of the raw dataset changes.
 
-Both jobs put the two sides into one table and fold them in a single aggregate, so neither
+The two reports put both sides into one table and fold them in a single aggregate, so neither
 joins all rows of one side with those of the other.  Files cannot tell an empty text from a
 missing one, so an empty raw value counts as null on both sides.
 """
@@ -55,3 +55,27 @@ def revised_casualties(old: DataFrame, new: DataFrame) -> DataFrame:
     compared = accidents.where(single[0] & single[1] & (F.col("old") != F.col("new")))
     values = [F.col(f"{side}.{c.lower()}").alias(f"{side}_{c.lower()}") for c in COUNTS for side in ("old", "new")]
     return compared.select(*ACCIDENT, *values)
+
+
+def merge_pull(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old raw table brought up to date with a newer pull, which has no ``Route`` and ``Summary``.
+
+    Accidents are told apart by the columns in ``ACCIDENT``, null equal to null.  Records of the pull replace all old
+    ones of their accident and take over the route and narrative that these agree on; old records of
+    other accidents stay.  Repeated records are kept as each side has them.
+    """
+    sides = _sides(old, new)
+    before, after = sides.where(~F.col("is_new")), sides.where("is_new")
+
+    def same_accident(keys: DataFrame):
+        """Renames the key columns of ``keys`` and matches the renamed ones with those of another table."""
+        renamed = keys.withColumnsRenamed({c: f"known_{c}" for c in ACCIDENT})
+        return renamed, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in ACCIDENT]
+
+    pulled, matches = same_accident(after.select(*ACCIDENT).distinct())
+    kept = before.join(pulled, matches, "left_anti")
+    told = F.struct("Route", "Summary")
+    texts = before.groupBy(*ACCIDENT).agg(F.min(told).alias("told"), F.max(told).alias("told_last"))
+    texts, matches = same_accident(texts.where(F.col("told") == F.col("told_last")).drop("told_last"))
+    updated = after.drop("Route", "Summary").join(texts, matches, "left").select("*", "told.Route", "told.Summary")
+    return kept.select(*RAW_COLUMNS).unionByName(updated.select(*RAW_COLUMNS))

@@ -130,6 +130,15 @@ def fact_by_year_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return _save_model(spark, db, "fact_plane_crashes", M.fact_crashes(stg), partition_by=("year",))
 
 
+def conform_operators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the fact with one spelling for each operator, and the operator dimension made from it."""
+    fact = fact_crashes(spark, source_dir)
+    db = fresh_database(spark, "conformed")
+    conformed = _save_model(spark, db, "fact_plane_crashes", M.conform_operators(fact))
+    _save_model(spark, db, "dim_operator", M.dim_operator(conformed))
+    return conformed
+
+
 def fact_since_year(spark: SparkSession, source_dir: str, min_year: int = FACT_SINCE_YEAR) -> DataFrame:
     """Fact rows from ``min_year`` on, read from the year-partitioned lake.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostar.operators import narratives
 from aerostar.operators import quality as Q
 from aerostar.plans.common import CURATED_CTE, curated
 from aerostar.sources.tables import raw_crashes
@@ -50,6 +51,17 @@ WHERE fatalities_exceed_aboard OR negative_count"""
 DUPLICATE_RAW_RECORDS_SQL = f"""
 SELECT {_RAW}, count(*) AS copies FROM crash_records GROUP BY ALL HAVING count(*) > 1"""
 
+NARRATIVE_WORDS_SQL = rf"""
+WITH told AS (
+  SELECT Summary, {_INT.format(c='"Fatalities"')} > 0 AS fatal FROM crash_records
+  WHERE Summary IS NOT NULL AND {_INT.format(c='"Fatalities"')} IS NOT NULL),
+words AS (
+  SELECT unnest(list_distinct(list_transform(regexp_extract_all(Summary, '\p{{L}}+'), lambda w: lower(w)))) AS word, fatal FROM told)
+SELECT word, count(*) AS accidents, count(*) FILTER (WHERE fatal) AS fatal_accidents,
+       count(*) FILTER (WHERE fatal) / count(*)
+         / nullif((SELECT count(*) FILTER (WHERE fatal) / count(*) FROM told), 0) AS fatal_lift
+FROM words GROUP BY word"""
+
 
 def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and unparsable rows per used raw column."""
@@ -79,3 +91,8 @@ def duplicate_raw_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def operator_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Operator spellings that differ only in case or spacing."""
     return Q.operator_name_variants(raw_crashes(spark, source_dir))
+
+
+def narrative_words_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the accident narratives, and how they go with fatal accidents."""
+    return narratives.words_by_outcome(raw_crashes(spark, source_dir))
