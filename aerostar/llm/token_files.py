@@ -13,6 +13,8 @@ document its control bytes and its data bytes.  All numbers are little-endian.
 
 from __future__ import annotations
 
+import functools
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -134,6 +136,20 @@ class PieceEncoder:
         return ids, np.diff(total[np.searchsorted(bounds, offsets)])
 
 
+@functools.lru_cache(maxsize=1)
+def piece_encoder(model: str) -> PieceEncoder:
+    """The encoder of a tokenizer, given as JSON; tasks that share a Python worker share what it has learned."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return PieceEncoder(encode, AddedTokens(tokenizer.get_added_tokens_decoder().values()))
+
+
 def encode_texts(
     docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -146,17 +162,7 @@ def encode_texts(
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model.value)
-
-        def encode(texts: list[str]):
-            return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        encoder = PieceEncoder(encode, AddedTokens(tokenizer.get_added_tokens_decoder().values()))
+        encoder = piece_encoder(model.value)
 
         def of_batch(keys: pa.Array, texts: pa.Array):
             for first, data, offsets in text_slices(texts, 8 << 20):
