@@ -13,6 +13,7 @@ each distinct part is aligned once in a task.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 
@@ -123,9 +124,10 @@ class Aligner:
         for i, text in enumerate(texts):
             self.digits[i, : len(text)] = list(text)
         self.n_digits = np.array(list(map(len, texts)))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered parts."""
         self.place: dict[int, int] = {}
         self.known_bytes = 0
         self.counts = Growing(np.int64)  # n_a, n_b, n_groups, n_links, and 1 if the bytes agree
@@ -138,7 +140,7 @@ class Aligner:
         start, end = bounds[:-1], bounds[1:]
         distinct, example, which = np.unique(hash_ranges(data, start, end), return_index=True, return_inverse=True)
         if self.known_bytes > KNOWN_BYTES:
-            self._forget()
+            self.forget()
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.place]
         if new:
@@ -164,9 +166,13 @@ class Aligner:
         a_start, b_start = a_end - self.a_size[a_id], b_end - self.b_size[b_id]
         part = np.repeat(np.arange(len(parts)), n_a)
 
-        ends = np.intersect1d(a_end, b_end)
-        a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
-        a_in, b_in = np.bincount(a_group, minlength=len(ends)), np.bincount(b_group, minlength=len(ends))
+        # Both sides cover the same bytes, so a flag for each byte tells where both end.
+        ends = np.zeros((2, self.a_size[a_id].sum() + 1), bool)
+        ends[0, a_end] = ends[1, b_end] = True
+        ends = ends.all(axis=0)
+        before = np.cumsum(ends) - ends
+        a_group, b_group = before[a_end], before[b_end]
+        a_in, b_in = np.bincount(a_group, minlength=ends.sum()), np.bincount(b_group, minlength=ends.sum())
         first_a = np.cumsum(a_in) - a_in
         n_groups = np.bincount(part[first_a], minlength=len(parts))
 
@@ -200,6 +206,12 @@ class Aligner:
         self.known_bytes += sum(map(len, parts)) + 100 * len(parts)
 
 
+@functools.lru_cache(maxsize=1)
+def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    """The aligner of two tokenizers; tasks that share a Python worker load the vocabularies once."""
+    return Aligner(tokenizer_json, piece_model)
+
+
 def _counted(doc: np.ndarray, values: np.ndarray, n_docs: int) -> list[pa.Array]:
     """The distinct values of each document, and how often it has them."""
     known, which = np.unique(values, return_inverse=True)
@@ -231,7 +243,8 @@ def align_tokens(
         models = context.broadcast((a.read(), b.read()))
 
     def make():
-        aligner = Aligner(*models.value)
+        aligner = _aligner(*models.value)
+        aligner.forget()  # what earlier tasks remembered does not add to the memory of this one
         nothing_added = AddedTokens([])
 
         def of_batch(keys: pa.Array, texts: pa.Array):

@@ -93,3 +93,13 @@ def test_whole_tables_and_repeats(spark, small_dir):
         assert r.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
         assert r.n_links == len(links) == sum(r.alike_links) + sum(r.pair_links)
     assert token_alignment.align_tokens(docs.limit(0), A_PATH, B_PATH).isEmpty()
+
+
+def test_tasks_of_one_worker_load_the_vocabularies_once():
+    with open(A_PATH, encoding="utf-8") as a, open(B_PATH, "rb") as b:
+        models = a.read(), b.read()
+    aligner = token_alignment._aligner(*models)
+    assert aligner is token_alignment._aligner(*models)
+    aligner._align([b" one part"])
+    aligner.forget()
+    assert (aligner.counts.n, aligner.known_bytes, aligner.place) == (0, 0, {})
