@@ -69,14 +69,12 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Per line ``size``, its number of shingles, and ``sketch``, their places in a bit map.
+    """Per line ``size``, its number of distinct shingles, and ``sketch``, their places in a bit map.
 
-    Each bit in which two maps differ stands for a shingle that only one line has.
+    Each bit that only one of two maps has stands for a shingle that only this line has.
     """
-    start = F.explode(F.sequence(F.lit(0), _last_shingle("units"))).alias("start")
-    bit = texts.select("line", "units", start).select(
-        "line", F.pmod(F.xxhash64(_shingle("units", F.col("start"))), F.lit(64 * _SKETCH_WORDS)).cast("int").alias("bit")
-    )
+    shingle = texts.select("line", F.explode(_shingles("units")).alias("shingle"))
+    bit = shingle.select("line", F.pmod("shingle", F.lit(64 * _SKETCH_WORDS)).cast("int").alias("bit"))
     words = [
         F.bit_or(F.when(F.shiftright("bit", 6) == n, F.expr("shiftleft(1L, bit & 63)")).otherwise(0))
         for n in range(_SKETCH_WORDS)
@@ -85,41 +83,45 @@ def _sketches(texts: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
-    """False only where the bit maps show that too many shingles differ."""
-    apart = " + ".join(f"bit_count({x}.sketch[{n}] ^ {y}.sketch[{n}])" for n in range(_SKETCH_WORDS))
-    return F.expr(f"{apart} <= {(1 - similarity) / (1 + similarity) + 1e-9} * ({x}.size + {y}.size)")
-
-
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of lines whose shingle sets are similar enough."""
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("line"))
-    known = likely_members(lines, "line", compared).select("line", _shingles("units").alias("shingles"))
-    both = (
-        pairs.join(known.select(F.col("line").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(known.select(F.col("line").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+    """False only where the sizes or the bit maps show that too few shingles can be shared."""
+    needed = f"{similarity / (1 + similarity) - 1e-9!r}D * ({x}.size + {y}.size)"
+    only = lambda a, b: " + ".join(f"bit_count({a}.sketch[{n}] & ~{b}.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    return F.expr(
+        f"least({x}.size, {y}.size) >= {needed} AND {x}.size - ({only(x, y)}) >= {needed} AND {y}.size - ({only(y, x)}) >= {needed}"
+    )
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of lines whose shingle sets are similar enough.
+
+    The texts are moved to the pairs and hashed there: a set of hashes is several times as large.
+    """
+    of = lambda name: texts.select(F.col("line").alias(name), F.col("units").alias(f"units_{name}"))
+    sets = pairs.join(of("a"), "a").join(of("b"), "b").select(
+        "a", "b", _shingles("units_a").alias("of_a"), _shingles("units_b").alias("of_b")
     )
+    both = sets.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(F.col("shared") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
-def line_groups(lines: DataFrame, store: Stored, similarity: float = SIMILARITY) -> DataFrame:
+def line_groups(lines: DataFrame, places: DataFrame, store: Stored, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of similar lines among the rows ``(line, spot, units)``.
 
     ``line`` is an id of the text, ``spot`` one of the place where it stands, and
-    ``units`` the text in UTF-16.
+    ``units`` the text in UTF-16.  ``places`` has ``line`` and ``spot`` of the same rows.
 
     Returns ``node`` and ``component`` for lines that are similar to another.
     """
     signed = store(_signatures(lines))
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"m{i}" for i in band)) for n, band in enumerate(_BANDS)))
     banded = signed.select("line", F.explode(keys).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("line").alias("least"), F.max("line").alias("most"))
-    shared = store(shared.where("least <> most").select("band"))
+    shared = store(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
     lists = store(likely_members(banded, "band", shared).join(shared, "band").select("band", "line"))
+    store.drop(signed, shared)
 
     # One place stands for all copies of a line, so that its text moves once.
     candidates = store(lists.select("line").distinct())
-    copies = likely_members(lines.select("line", "spot"), "line", candidates).groupBy("line")
+    copies = likely_members(places, "line", candidates).groupBy("line")
     copies = store(copies.agg(F.count("*").alias("n_copies"), F.min("spot").alias("spot")).join(candidates, "line", "left_semi"))
     texts = likely_members(lines, "spot", copies).join(copies, ["line", "spot"])  # a semi join would move below the filter
     texts = store(texts.dropDuplicates(["line"]).select("line", "units"))
@@ -159,11 +161,11 @@ def drop_repeated_lines(
     split = F.split(F.col(text), "\\n", -1)
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(split).alias("number", "content"))
     plain = plain.where(F.btrim("content", F.lit(" \t\r\v\f")) != "")
-    placed = plain.select("doc", "number", F.xxhash64("content").alias("line"))
+    placed = store(plain.select("doc", "number", F.xxhash64("content").alias("line")))
     spot = F.xxhash64("doc", "number").alias("spot")
     lines = plain.select(F.xxhash64("content").alias("line"), spot, F.encode("content", "UTF-16BE").alias("units"))
 
-    groups = store(line_groups(lines, store, similarity))
+    groups = store(line_groups(lines, placed.select("line", spot), store, similarity))
     again = store(placed.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"))
     repeated = store(
         again.join(groups, F.col("line") == F.col("node"), "full").select(

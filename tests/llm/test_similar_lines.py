@@ -2,7 +2,9 @@
 
 import random
 
-from aerostar.llm.similar_lines import SHINGLE_CHARS, drop_repeated_lines
+from pyspark.sql import functions as F
+
+from aerostar.llm.similar_lines import SHINGLE_CHARS, _may_be_similar, _sketches, drop_repeated_lines
 from tests.llm.rows import documents
 from tests.llm.test_similar_documents import groups
 
@@ -50,3 +52,13 @@ def test_one_line_of_each_group_stays(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
     clashing = docs.selectExpr("doc_id", "text", "1 AS gone", "2 AS filter_word", "3 AS Filter_Slot")
     assert {r.doc_id: (r.text, r.gone) for r in drop_repeated_lines(clashing).collect()} == {d: (r.text, 1) for d, r in after.items()}
+
+
+def test_lines_that_cannot_be_similar_are_not_compared(spark):
+    rng = random.Random(8)
+    text = "".join(rng.choices("abcdefghijklmnop", k=9000))
+    short, copied = text[:400], text[:6000]
+    lines = [text, copied, text[:7300], short, short[:330], short[:300], copied[:3000] + "-" + copied[3000:]]
+    sketches = _sketches(spark.createDataFrame(enumerate(lines), "line long, text string").select("line", F.encode("text", "UTF-16BE").alias("units")))
+    pairs = sketches.alias("x").join(sketches.alias("y"), (F.col("x.line") < F.col("y.line")) & _may_be_similar("x", "y", 0.8))
+    assert {tuple(r) for r in pairs.select("x.line", "y.line").collect()} == {(0, 2), (1, 2), (1, 6), (2, 6), (3, 4), (4, 5)}
