@@ -3,12 +3,14 @@
 A byte goes if it is covered by a string of fifty bytes that also starts in a
 document with a smaller key.  The strings are not all sorted: of every fifty
 bytes, the 20-byte gram with the least hash is an anchor, so equal strings have
-equal anchors.  A first pass marks, in a bit map of fixed size, which anchors
-occur more than once; only those go on, with the bytes around them.  Where
-anchors agree, the strings around them are suffix-sorted: by their first words to
-a shallow depth, then, within what is still equal, word by word to the end.
-
-An anchor that stands in very many places would make one group too large.  The
+equal anchors.  A first pass moves, for each anchor, a hash of the eighty bytes that
+its strings lie in.  Where an earlier document has the same eighty bytes, all these
+strings are repeated; a bit map marks the anchors that also stand in other surroundings,
+and only the bytes around those are moved.  Where such anchors agree, the strings
+around them are suffix-sorted: by their first words to a shallow depth, then, within
+what is still equal, word by word to the end.
+
+An anchor with very many surroundings would make one group too large.  The
 strings around such anchors are hashed instead, and each string's smallest key is
 aggregated: that document keeps the string, all others lose it.
 """
@@ -22,20 +24,21 @@ from pyspark.sql import functions as F
 
 from aerostar.llm.stored import Stored, likely_members
 from aerostar.llm.texts import map_texts
-from aerostar.llm.words import hash_ranges, text_slices
+from aerostar.llm.words import hash_ranges, mix, text_slices
 from aerostar.sources.tables import read_table
 
 PASSAGE_BYTES = 50
 GRAM_BYTES = 20
-#: Bits of the map of repeated anchors (16 MB), in equal parts that are filled apart.
-MAP_BITS = 27
-MAP_PARTS = 256
+#: The map of anchors to compare has about a bit for each anchor, and at most so many (64 MB).
+MOST_MAP_BITS = 29
+#: Anchors whose surroundings are folded in one group of a task, about.
+PART_ANCHORS = 1 << 18
 #: Eight-byte words sorted on before the long common prefixes are.
 SHALLOW_WORDS = 2
-#: An anchor with more places than this is common: its strings are hashed and not sorted.
+#: An anchor with more places than this, copies left out, is common: its strings are hashed and not sorted.
 COMMON_PLACES = 1000
-#: Anchors sorted in one group of a task, about.
-GROUP_ANCHORS = 20_000
+#: Anchors of the texts for each group that a task sorts; few of them need it.
+GROUP_ANCHORS = 200_000
 #: Bytes of text in which anchors are chosen at once; small, so that the work stays in the cache.
 SLICE_BYTES = 1 << 18
 
@@ -117,64 +120,180 @@ def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, hi
     return repeated & inside
 
 
-def anchor_maps(docs: DataFrame, common_places: int = COMMON_PLACES) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of the anchors in two places or more, and of those in more than ``common_places``."""
-    part_bits = MAP_BITS - MAP_PARTS.bit_length() + 1
+def _surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A hash of all the bytes that passages around each anchor can have, and of the anchor's place in them."""
+    begin = np.maximum(at - _REACH, offsets[text])
+    end = np.minimum(at + PASSAGE_BYTES, offsets[text + 1])
+    return mix(hash_ranges(data, begin, end, _OTHER_VALUE) + (at - begin).astype(np.uint64))
+
+
+def _in_earlier(doc: np.ndarray, order: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Whether a row's values also stand in a row with a smaller document; ``order`` sorts the rows by them."""
+    if not len(doc):
+        return np.zeros(0, bool)
+    new = np.r_[True, np.any([v[order[1:]] != v[order[:-1]] for v in values], axis=0)]
+    least = np.minimum.reduceat(doc[order], np.flatnonzero(new))
+    earlier = np.empty(len(doc), bool)
+    earlier[order] = doc[order] > least[np.cumsum(new) - 1]
+    return earlier
+
+
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of integers, all first bytes before all second ones, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpack(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The integers of a column of packed runs."""
+    runs = [np.frombuffer(run, np.uint8).reshape(width, -1) for run in column.to_pylist()]
+    values = np.zeros((sum(run.shape[1] for run in runs), 8), np.uint8)
+    values[:, :width] = np.concatenate(runs, axis=1).T
+    return values.view("<i8")[:, 0]
 
-    def seen(batches):
+
+def folded_surroundings(docs: DataFrame, n_bytes: int, common_places: int = COMMON_PLACES) -> DataFrame:
+    """Compare the surroundings of all anchors by their hashes.
+
+    Returns a row for each range of anchors.  ``doc`` and ``place`` have, packed, the anchors whose
+    surroundings also stand in an earlier document.  The bit maps ``repeated`` and ``common`` mark
+    anchors with different surroundings, and those of them in more than ``common_places``.
+    """
+    n_anchors = n_bytes // 16
+    part_bits = min((n_anchors // PART_ANCHORS).bit_length(), 16)
+    map_bits = min(max(n_anchors.bit_length(), part_bits + 3, 20), MOST_MAP_BITS)
+    # An anchor is known by 40 bits and its surroundings by 48 more; anchors taken for equal are told apart later.
+    packed = {"anchor": 5, "around": 6, "doc": 8, "place": 4}
+
+    def hashed(batches):
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
-                places = np.sort(anchors(data, offsets)[1] >> np.uint64(64 - MAP_BITS)).astype(np.uint32)
-                bounds = np.searchsorted(places, np.arange(MAP_PARTS + 1) << part_bits)
-                rows = [places[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(MAP_PARTS)), pa.array(rows, pa.binary())], ["part", "places"])
+            ids, found = batch.column(0).to_numpy(), []
+            for first, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
+                at, hashes, text = anchors(data, offsets)
+                around = _surroundings(data, offsets, at, text)
+                found.append((hashes >> np.uint64(24), around, ids[first + text], at - offsets[text]))
+            if not found:
+                continue
+            anchor, around, doc, place = map(np.concatenate, zip(*found))
+            earlier = _in_earlier(doc, np.argsort(around), around)
+            known_doc, known_place = doc[earlier], place[earlier]  # settled here: any part can take them
+            order = np.flatnonzero(~earlier)
+            order = order[np.argsort(anchor[order])]
+            columns = dict(zip(packed, (anchor[order], around[order] >> np.uint64(16), doc[order], place[order])))
+            edges = np.arange((1 << part_bits) + 1)
+            bounds = np.searchsorted(columns["anchor"], edges.astype(np.uint64) << np.uint64(40 - part_bits))
+            shares = edges * len(known_doc) >> part_bits
+            cut = lambda values, bounds, width: pa.array(
+                [_pack(values[s:e], width) for s, e in zip(bounds[:-1], bounds[1:])], pa.binary()
+            )
+            runs = [cut(columns[name], bounds, width) for name, width in packed.items()]
+            known = [cut(known_doc, shares, 8), cut(known_place, shares, 4)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(edges[:-1]), *runs, *known], ["part", *packed, "known_doc", "known_place"]
+            )
 
-    def count(rows: pa.Table) -> pa.Table:
-        places = np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint32) & np.uint32((1 << part_bits) - 1)
-        n = np.bincount(places, minlength=1 << part_bits)
-        maps = [pa.array([np.packbits(n > least).tobytes()], pa.binary()) for least in (1, common_places)]
-        return pa.table([rows["part"].slice(0, 1), *maps], ["part", "repeated", "common"])
+    def fold(rows: pa.Table) -> pa.Table:
+        anchor, around, doc, place = (_unpack(rows[name], width) for name, width in packed.items())
+        order = np.lexsort((around, anchor))
+        earlier = _in_earlier(doc, order, anchor, around)
+        anchor, around = anchor[order], around[order]
+        begins = np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)]
+        ends = np.r_[begins[1:], True][: len(anchor)]
+        differ = (around[begins] != around[ends])[np.cumsum(begins) - 1]
+        size = 1 << map_bits - part_bits
+        cell = (anchor >> (40 - map_bits)) & (size - 1)
+        repeated = np.bincount(cell[differ], minlength=size) > 0
+        common = repeated & (np.bincount(cell, minlength=size) > common_places)
+        known = [
+            _pack(np.r_[_unpack(rows[f"known_{name}"], packed[name]), own[earlier]], packed[name])
+            for name, own in (("doc", doc), ("place", place))
+        ]
+        values = known + [np.packbits(m).tobytes() for m in (repeated, common)]
+        return pa.table([rows["part"].slice(0, 1), *(pa.array([v], pa.binary()) for v in values)], names)
+
+    names = ["part", "doc", "place", "repeated", "common"]
+    binary = lambda names: ", ".join(f"{name} binary" for name in names)
+    parts = docs.select("doc", "body").mapInArrow(hashed, f"part bigint, {binary([*packed, 'known_doc', 'known_place'])}")
+    return parts.groupBy("part").applyInArrow(fold, f"part bigint, {binary(names[1:])}")
+
+
+def anchor_maps(
+    docs: DataFrame, common_places: int = COMMON_PLACES, folded: DataFrame | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps of the anchors with different surroundings, and of those in more than ``common_places``.
+
+    ``folded`` has the :func:`folded_surroundings` of ``docs``, if they are there already.
+    """
+    if folded is None:
+        folded = folded_surroundings(docs, _n_bytes(docs), common_places)
+    maps = sorted(folded.select("part", "repeated", "common").collect())
+    return tuple(np.frombuffer(b"".join(m[i] for m in maps) or bytes(1), np.uint8) for i in (1, 2))
+
+
+def _n_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("body").cast("long"))).first()[0] or 0
+
+
+def _known_spans(folded: DataFrame) -> DataFrame:
+    """The spans around anchors whose surroundings stand in an earlier document; they can end after the text."""
+
+    def spans(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                doc, place = (_unpack(column.slice(i, 1), width) for column, width in zip(batch.columns, (8, 4)))
+                columns = [doc, np.maximum(place - _REACH, 0), place + PASSAGE_BYTES]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "end"])
 
-    parts = docs.select("body").mapInArrow(seen, "part bigint, places binary").groupBy("part")
-    maps = {r.part: r for r in parts.applyInArrow(count, "part bigint, repeated binary, common binary").collect()}
-    nothing = {"repeated": bytes(1 << part_bits - 3), "common": bytes(1 << part_bits - 3)}
-    whole = lambda name: np.frombuffer(b"".join(maps.get(i, nothing)[name] for i in range(MAP_PARTS)), np.uint8)
-    return whole("repeated"), whole("common")
+    return folded.select("doc", "place").mapInArrow(spans, "doc bigint, start bigint, `end` bigint")
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether a bit map has each of the anchors."""
-    place = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    place = (hashes >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
     return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
 
 
+def _marked_anchors(keys: pa.Array, texts: pa.Array, marked):
+    """The marked anchors in each slice of a batch of texts: place, hash, text and key.
+
+    Those whose surroundings stand in an earlier text of the batch are left out.
+    """
+    ids, found = keys.to_numpy(), []
+    for first, data, offsets in text_slices(texts, SLICE_BYTES):
+        at, hashes, text = anchors(data, offsets)
+        chosen = marked(hashes)
+        if chosen.any():
+            at, hashes, text = at[chosen], hashes[chosen], text[chosen]
+            found.append((data, offsets, _surroundings(data, offsets, at, text), at, hashes, text, ids[first + text]))
+    if found:
+        around, doc = (np.concatenate([f[i] for f in found]) for i in (2, 6))
+        new = ~_in_earlier(doc, np.argsort(around), around)
+        for (data, offsets, _, *columns), new in zip(found, np.split(new, np.cumsum([len(f[2]) for f in found])[:-1])):
+            yield data, offsets, *(c[new] for c in columns)
+
+
 def anchor_contexts(keyed: DataFrame, repeated, common) -> DataFrame:
-    """The bytes around each repeated anchor that is not common; the maps are broadcast."""
+    """The bytes around each anchor with different surroundings that is not common; the maps are broadcast.
+
+    Places outside the text are filled with 255, which no text has.
+    """
 
     def make():
+        marked = lambda hashes: _marked(repeated.value, hashes) & ~_marked(common.value, hashes)
+
         def of_batch(keys: pa.Array, texts: pa.Array):
-            ids = keys.to_numpy()
-            for first, data, offsets in text_slices(texts, SLICE_BYTES):
-                at, hashes, doc = anchors(data, offsets)
-                again = _marked(repeated.value, hashes) & ~_marked(common.value, hashes)
-                at, hashes, doc = at[again], hashes[again], doc[again]
+            for data, offsets, at, hashes, text, doc in _marked_anchors(keys, texts, marked):
                 wide = np.concatenate((np.zeros(_REACH, np.uint8), data, np.zeros(_REACH, np.uint8)))
-                begin, end = offsets[doc], offsets[doc + 1]
+                begin, end = offsets[text], offsets[text + 1]
                 where = at[:, None] - _REACH + np.arange(PASSAGE_BYTES + _REACH)
                 context = np.where((where >= begin[:, None]) & (where < end[:, None]), wide[where + _REACH], 255)
-                lowest = np.maximum(0, begin - (at - _REACH))
-                highest = np.minimum(_REACH, end - PASSAGE_BYTES - (at - _REACH))
                 whole = pa.FixedSizeBinaryArray.from_buffers(
                     pa.binary(PASSAGE_BYTES + _REACH), len(at), [None, pa.py_buffer(context.astype(np.uint8).tobytes())]
                 )
-                yield [
-                    pa.array(ids[first + doc]), hashes.view(np.int64), at - begin, whole.cast(pa.binary()),
-                    lowest.astype(np.int32), highest.astype(np.int32),
-                ]
+                yield [pa.array(doc), hashes.view(np.int64), at - begin, whole.cast(pa.binary())]
 
         return of_batch
 
-    return map_texts(keyed, "doc", "body", make, "anchor bigint, place bigint, context binary, lowest int, highest int")
+    return map_texts(keyed, "doc", "body", make, "anchor bigint, place bigint, context binary")
 
 
 def _common_passages(keyed: DataFrame, common) -> DataFrame:
@@ -182,22 +301,18 @@ def _common_passages(keyed: DataFrame, common) -> DataFrame:
 
     def make():
         def of_batch(keys: pa.Array, texts: pa.Array):
-            ids = keys.to_numpy()
-            for first, data, offsets in text_slices(texts, SLICE_BYTES):
-                at, hashes, doc = anchors(data, offsets)
-                chosen = _marked(common.value, hashes)
-                at, doc = at[chosen], doc[chosen]
-                lowest = np.maximum(at - _REACH, offsets[doc])
-                highest = np.minimum(at, offsets[doc + 1] - PASSAGE_BYTES)
+            for data, offsets, at, _, text, doc in _marked_anchors(keys, texts, lambda hashes: _marked(common.value, hashes)):
+                lowest = np.maximum(at - _REACH, offsets[text])
+                highest = np.minimum(at, offsets[text + 1] - PASSAGE_BYTES)
                 some = lowest <= highest
                 edge = np.zeros(len(data) + 2, np.int32)
                 np.add.at(edge, lowest[some], 1)
                 np.add.at(edge, highest[some] + 1, -1)
                 start = np.flatnonzero(np.cumsum(edge))
                 if len(start):
-                    doc = np.searchsorted(offsets, start, "right") - 1
+                    of = np.searchsorted(text, np.searchsorted(offsets, start, "right") - 1)
                     high, low = hash_ranges(data, start, start + PASSAGE_BYTES), hash_ranges(data, start, start + PASSAGE_BYTES, _OTHER_VALUE)
-                    yield [pa.array(ids[first + doc]), start - offsets[doc], high.view(np.int64), low.view(np.int64)]
+                    yield [pa.array(doc[of]), start - offsets[text[of]], high.view(np.int64), low.view(np.int64)]
 
         return of_batch
 
@@ -243,22 +358,27 @@ def drop_repeated_passages(
     keyed = likely_members(long_texts, "doc", copies, others=True).unionByName(
         likely_members(long_texts, "doc", copies).join(copies, "doc", "left_anti")
     )
-    repeated, common = map(spark.sparkContext.broadcast, anchor_maps(keyed, common_places))
-    size = plain.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    size = _n_bytes(plain)
+    folded = store(folded_surroundings(keyed, size, common_places))
+    repeated, common = map(spark.sparkContext.broadcast, anchor_maps(keyed, common_places, folded))
     n_groups = size // (16 * GROUP_ANCHORS) + 1
 
     def sort(rows: pa.Table) -> pa.Table:
         context = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), -1)
         doc, place = rows["doc"].to_numpy(), rows["place"].to_numpy()
-        again = repeated_around(context, doc, rows["lowest"].to_numpy(), rows["highest"].to_numpy())
+        outside = context == 255
+        lowest, highest = outside[:, :_REACH].sum(axis=1), _REACH - outside[:, PASSAGE_BYTES:].sum(axis=1)
+        again = repeated_around(context, doc, lowest, highest)
         edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, start = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1] - 1 + PASSAGE_BYTES
         base = place[row] - _REACH
         return pa.table({"doc": doc[row], "start": base + start, "end": base + end})
 
-    grouped = anchor_contexts(keyed, repeated, common).groupBy(F.pmod("anchor", F.lit(n_groups)).alias("group"))
-    spans = grouped.applyInArrow(sort, "doc bigint, start bigint, `end` bigint")
+    group = F.pmod("anchor", F.lit(n_groups)).alias("group")
+    contexts = anchor_contexts(keyed, repeated, common).select(group, "doc", "place", "context")
+    spans = contexts.groupBy("group").applyInArrow(sort, "doc bigint, start bigint, `end` bigint")
+    spans = spans.unionByName(_known_spans(folded))
     if common.value.any():
         passages = store(_common_passages(keyed, common))
         keepers = passages.groupBy("high", "low").agg(F.min("doc").alias("doc")).withColumn("start", F.lit(-1).cast("long"))

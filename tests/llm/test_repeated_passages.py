@@ -54,6 +54,15 @@ def test_a_passage_of_many_documents_does_not_fill_one_group(spark):
     assert [r.doc for r in rows] == [0]
 
 
+def test_bytes_are_moved_only_where_equal_anchors_have_different_surroundings(spark):
+    rng = random.Random(9)
+    shared = "".join(rng.choices("abcdefgh ", k=4000))
+    number = F.sha2(F.col("id").cast("string"), 256)
+    docs = spark.range(400).select(F.col("id").alias("doc"), F.concat(number, F.lit(shared), number).alias("body"))
+    contexts = anchor_contexts(docs, *map(spark.sparkContext.broadcast, anchor_maps(docs)))
+    assert 0 < contexts.count() < 400 * 10  # of about 250 anchors in each text
+
+
 def test_equal_strings_get_equal_numbers():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(0, 2, (40, 50)), 3, axis=0).astype(np.uint8)
