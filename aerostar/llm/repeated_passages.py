@@ -5,13 +5,16 @@ document with a smaller key.  The strings are not all sorted: of every fifty
 bytes, the 20-byte gram with the least hash is an anchor, so equal strings have
 equal anchors.  A first pass moves, for each anchor, a hash of the eighty bytes that
 its strings lie in.  Where an earlier document has the same eighty bytes, all these
-strings are repeated; a bit map marks the anchors that also stand in other surroundings,
-and only the bytes around those are moved.  Where such anchors agree, the strings
-around them are suffix-sorted: by their first words to a shallow depth, then, within
-what is still equal, word by word to the end.
+strings are repeated.
 
-An anchor with very many surroundings would make one group too large.  The
-strings around such anchors are hashed instead, and each string's smallest key is
+Every string also has the fifteen bytes before its anchor or the fifteen after it.
+With them the anchor is a core of 35 bytes, and few cores stand in two documents,
+however often the anchors do.  A bit map marks those that do, and only the bytes
+around them are moved.  The strings around equal cores are suffix-sorted: by their
+first words to a shallow depth, then, within what is still equal, word by word to the end.
+
+A core with very many surroundings would make one group too large.  The
+strings around such cores are hashed instead, and each string's smallest key is
 aggregated: that document keeps the string, all others lose it.
 """
 
@@ -29,13 +32,15 @@ from aerostar.sources.tables import read_table
 
 PASSAGE_BYTES = 50
 GRAM_BYTES = 20
-#: The map of anchors to compare has about a bit for each anchor, and at most so many (64 MB).
+#: An anchor with the bytes before or after it that half of the passages around it have.
+CORE_BYTES = 35
+#: The map of cores to compare has about a bit for each anchor, and at most so many (64 MB).
 MOST_MAP_BITS = 29
 #: Anchors whose surroundings are folded in one group of a task, about.
 PART_ANCHORS = 1 << 18
 #: Eight-byte words sorted on before the long common prefixes are.
 SHALLOW_WORDS = 2
-#: An anchor with more places than this, copies left out, is common: its strings are hashed and not sorted.
+#: A core with more places than this, copies left out, is common: its strings are hashed and not sorted.
 COMMON_PLACES = 1000
 #: Anchors of the texts for each group that a task sorts; few of them need it.
 GROUP_ANCHORS = 200_000
@@ -43,6 +48,7 @@ GROUP_ANCHORS = 200_000
 SLICE_BYTES = 1 << 18
 
 _REACH = PASSAGE_BYTES - GRAM_BYTES  # bytes before and after an anchor that a passage with it can have
+_CORE_REACH = PASSAGE_BYTES - CORE_BYTES  # the same for a core
 _OTHER_VALUE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)  # for a second hash of a string
 
 
@@ -96,20 +102,20 @@ def equal_strings(rows: np.ndarray) -> np.ndarray:
 
 
 def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    """For each anchor and each passage around it, whether the passage also starts in an earlier document.
+    """For each core and each passage around it, whether the passage also starts in an earlier document.
 
-    ``context`` has the bytes around the anchors; passages from ``lowest`` to
+    ``context`` has the bytes around the cores; passages from ``lowest`` to
     ``highest`` lie within their documents.
     """
-    offset = np.arange(_REACH + 1)
+    offset = np.arange(_CORE_REACH + 1)
     inside = (offset >= lowest[:, None]) & (offset <= highest[:, None])
     which = equal_strings(context)
     first = np.full(which.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, which, doc)
-    repeated = np.repeat((doc > first[which])[:, None], _REACH + 1, axis=1)
+    repeated = np.repeat((doc > first[which])[:, None], _CORE_REACH + 1, axis=1)
     own = np.flatnonzero(doc == first[which])  # one of each context: their passages are compared,
-    gram = equal_strings(context[own, _REACH : _REACH + GRAM_BYTES])
-    own = own[np.bincount(gram)[gram] > 1]  # where other contexts have the same anchor
+    core = equal_strings(context[own, _CORE_REACH : PASSAGE_BYTES])
+    own = own[np.bincount(core)[core] > 1]  # where other contexts have the same core
     for i in offset:
         at = own[inside[own, i]]
         if len(at) > 1:
@@ -120,11 +126,28 @@ def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, hi
     return repeated & inside
 
 
-def _surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """A hash of all the bytes that passages around each anchor can have, and of the anchor's place in them."""
-    begin = np.maximum(at - _REACH, offsets[text])
-    end = np.minimum(at + PASSAGE_BYTES, offsets[text + 1])
-    return mix(hash_ranges(data, begin, end, _OTHER_VALUE) + (at - begin).astype(np.uint64))
+def _surroundings(
+    data: np.ndarray, offsets: np.ndarray, at: np.ndarray, text: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of what is around each anchor.
+
+    The first is of all the bytes that passages around it can have, and of its place in them; the others
+    are of its two cores, with the bytes before it and with those after it.
+    """
+    begin = np.maximum((at - _REACH, at - _CORE_REACH, at), offsets[text])
+    end = np.minimum((at + PASSAGE_BYTES, at + GRAM_BYTES, at + CORE_BYTES), offsets[text + 1])
+    around, before, after = hash_ranges(data, begin, end, _OTHER_VALUE)
+    return mix(around + (at - begin[0]).astype(np.uint64)), before, after
+
+
+def _core_keys(hashes: np.ndarray, core: np.ndarray) -> np.ndarray:
+    """A core's key: 40 bits of its anchor's hash, then 24 of its own."""
+    return hashes >> np.uint64(24) << np.uint64(24) | core >> np.uint64(40)
+
+
+def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The cell of each core in a bit map with two to the power of ``bits`` cells."""
+    return (mix(keys) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _in_earlier(doc: np.ndarray, order: np.ndarray, *values: np.ndarray) -> np.ndarray:
@@ -156,29 +179,32 @@ def folded_surroundings(docs: DataFrame, n_bytes: int, common_places: int = COMM
 
     Returns a row for each range of anchors.  ``doc`` and ``place`` have, packed, the anchors whose
     surroundings also stand in an earlier document.  The bit maps ``repeated`` and ``common`` mark
-    anchors with different surroundings, and those of them in more than ``common_places``.
+    cores that several documents have in different surroundings, and those of them with more than
+    ``common_places``.
     """
     n_anchors = n_bytes // 16
     part_bits = min((n_anchors // PART_ANCHORS).bit_length(), 16)
     map_bits = min(max(n_anchors.bit_length(), part_bits + 3, 20), MOST_MAP_BITS)
-    # An anchor is known by 40 bits and its surroundings by 48 more; anchors taken for equal are told apart later.
-    packed = {"anchor": 5, "around": 6, "doc": 8, "place": 4}
+    # An anchor is known by 40 bits, its surroundings by 48 more and its cores by 24; cores taken for equal are told apart later.
+    packed = {"anchor": 5, "around": 6, "before": 3, "after": 3, "doc": 8, "place": 4}
 
     def hashed(batches):
         for batch in batches:
             ids, found = batch.column(0).to_numpy(), []
             for first, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 at, hashes, text = anchors(data, offsets)
-                around = _surroundings(data, offsets, at, text)
-                found.append((hashes >> np.uint64(24), around, ids[first + text], at - offsets[text]))
+                around, before, after = _surroundings(data, offsets, at, text)
+                cores = before >> np.uint64(40), after >> np.uint64(40)
+                found.append((hashes >> np.uint64(24), around, *cores, ids[first + text], at - offsets[text]))
             if not found:
                 continue
-            anchor, around, doc, place = map(np.concatenate, zip(*found))
+            anchor, around, before, after, doc, place = map(np.concatenate, zip(*found))
             earlier = _in_earlier(doc, np.argsort(around), around)
             known_doc, known_place = doc[earlier], place[earlier]  # settled here: any part can take them
             order = np.flatnonzero(~earlier)
             order = order[np.argsort(anchor[order])]
-            columns = dict(zip(packed, (anchor[order], around[order] >> np.uint64(16), doc[order], place[order])))
+            values = anchor, around >> np.uint64(16), before, after, doc, place
+            columns = {name: column[order] for name, column in zip(packed, values)}
             edges = np.arange((1 << part_bits) + 1)
             bounds = np.searchsorted(columns["anchor"], edges.astype(np.uint64) << np.uint64(40 - part_bits))
             shares = edges * len(known_doc) >> part_bits
@@ -192,17 +218,21 @@ def folded_surroundings(docs: DataFrame, n_bytes: int, common_places: int = COMM
             )
 
     def fold(rows: pa.Table) -> pa.Table:
-        anchor, around, doc, place = (_unpack(rows[name], width) for name, width in packed.items())
-        order = np.lexsort((around, anchor))
-        earlier = _in_earlier(doc, order, anchor, around)
-        anchor, around = anchor[order], around[order]
-        begins = np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)]
-        ends = np.r_[begins[1:], True][: len(anchor)]
-        differ = (around[begins] != around[ends])[np.cumsum(begins) - 1]
-        size = 1 << map_bits - part_bits
-        cell = (anchor >> (40 - map_bits)) & (size - 1)
-        repeated = np.bincount(cell[differ], minlength=size) > 0
-        common = repeated & (np.bincount(cell, minlength=size) > common_places)
+        anchor, around, before, after, doc, place = (_unpack(rows[name], width) for name, width in packed.items())
+        earlier = _in_earlier(doc, np.lexsort((around, anchor)), anchor, around)
+        cell_bits = map_bits - part_bits
+        repeated, n_places = np.zeros(1 << cell_bits, bool), np.zeros(1 << cell_bits, np.int64)
+        for core in (before, after):
+            keys = (anchor << 24 | core).view(np.uint64)
+            n_places += np.bincount(_cells(keys, cell_bits), minlength=len(n_places))
+            keys, of = keys[~earlier], doc[~earlier]
+            if len(keys):
+                order = np.argsort(keys)
+                keys, of = keys[order], of[order]
+                begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+                several = np.minimum.reduceat(of, begins) < np.maximum.reduceat(of, begins)
+                repeated[_cells(keys[begins[several]], cell_bits)] = True
+        common = repeated & (n_places > common_places)
         known = [
             _pack(np.r_[_unpack(rows[f"known_{name}"], packed[name]), own[earlier]], packed[name])
             for name, own in (("doc", doc), ("place", place))
@@ -219,14 +249,16 @@ def folded_surroundings(docs: DataFrame, n_bytes: int, common_places: int = COMM
 def anchor_maps(
     docs: DataFrame, common_places: int = COMMON_PLACES, folded: DataFrame | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of the anchors with different surroundings, and of those in more than ``common_places``.
+    """Bit maps of the cores that documents have in different surroundings, and of those in more than ``common_places``.
 
+    A map has a row for each range of anchors.
     ``folded`` has the :func:`folded_surroundings` of ``docs``, if they are there already.
     """
     if folded is None:
         folded = folded_surroundings(docs, _n_bytes(docs), common_places)
     maps = sorted(folded.select("part", "repeated", "common").collect())
-    return tuple(np.frombuffer(b"".join(m[i] for m in maps) or bytes(1), np.uint8) for i in (1, 2))
+    joined = (b"".join(m[i] for m in maps) or bytes(1) for i in (1, 2))
+    return tuple(np.frombuffer(bits, np.uint8).reshape(max(len(maps), 1), -1) for bits in joined)
 
 
 def _n_bytes(docs: DataFrame) -> int:
@@ -246,24 +278,31 @@ def _known_spans(folded: DataFrame) -> DataFrame:
     return folded.select("doc", "place").mapInArrow(spans, "doc bigint, start bigint, `end` bigint")
 
 
-def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether a bit map has each of the anchors."""
-    place = (hashes >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
-    return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a bit map has each of the cores."""
+    n_parts, n_bytes = bits.shape
+    part = (keys >> np.uint64(24) >> np.uint64(41 - n_parts.bit_length())).astype(np.int64)
+    cell = _cells(keys, (8 * n_bytes).bit_length() - 1)
+    return (bits[part, cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
 
-def _marked_anchors(keys: pa.Array, texts: pa.Array, marked):
-    """The marked anchors in each slice of a batch of texts: place, hash, text and key.
+def _marked_cores(keys: pa.Array, texts: pa.Array, marked):
+    """The marked cores in each slice of a batch of texts, in order: place, key, text and document.
 
-    Those whose surroundings stand in an earlier text of the batch are left out.
+    Those whose anchor's surroundings stand in an earlier text of the batch are left out.
     """
     ids, found = keys.to_numpy(), []
     for first, data, offsets in text_slices(texts, SLICE_BYTES):
         at, hashes, text = anchors(data, offsets)
-        chosen = marked(hashes)
+        around, before, after = _surroundings(data, offsets, at, text)
+        at, text, around = np.r_[at - _CORE_REACH, at], np.r_[text, text], np.r_[around, around]
+        cores = _core_keys(np.r_[hashes, hashes], np.r_[before, after])
+        chosen = marked(cores) & (at >= offsets[text]) & (at + CORE_BYTES <= offsets[text + 1])
         if chosen.any():
-            at, hashes, text = at[chosen], hashes[chosen], text[chosen]
-            found.append((data, offsets, _surroundings(data, offsets, at, text), at, hashes, text, ids[first + text]))
+            chosen = np.flatnonzero(chosen)
+            chosen = chosen[np.argsort(at[chosen])]
+            text = text[chosen]
+            found.append((data, offsets, around[chosen], at[chosen], cores[chosen], text, ids[first + text]))
     if found:
         around, doc = (np.concatenate([f[i] for f in found]) for i in (2, 6))
         new = ~_in_earlier(doc, np.argsort(around), around)
@@ -272,24 +311,24 @@ def _marked_anchors(keys: pa.Array, texts: pa.Array, marked):
 
 
 def anchor_contexts(keyed: DataFrame, repeated, common) -> DataFrame:
-    """The bytes around each anchor with different surroundings that is not common; the maps are broadcast.
+    """The bytes around each core that the first map has and the second, of common ones, has not; the maps are broadcast.
 
-    Places outside the text are filled with 255, which no text has.
+    ``anchor`` is the core's key.  Places outside the text are filled with 255, which no text has.
     """
 
     def make():
-        marked = lambda hashes: _marked(repeated.value, hashes) & ~_marked(common.value, hashes)
+        marked = lambda cores: _marked(repeated.value, cores) & ~_marked(common.value, cores)
 
         def of_batch(keys: pa.Array, texts: pa.Array):
-            for data, offsets, at, hashes, text, doc in _marked_anchors(keys, texts, marked):
-                wide = np.concatenate((np.zeros(_REACH, np.uint8), data, np.zeros(_REACH, np.uint8)))
+            for data, offsets, at, cores, text, doc in _marked_cores(keys, texts, marked):
+                wide = np.concatenate((np.zeros(_CORE_REACH, np.uint8), data, np.zeros(_CORE_REACH, np.uint8)))
                 begin, end = offsets[text], offsets[text + 1]
-                where = at[:, None] - _REACH + np.arange(PASSAGE_BYTES + _REACH)
-                context = np.where((where >= begin[:, None]) & (where < end[:, None]), wide[where + _REACH], 255)
+                where = at[:, None] - _CORE_REACH + np.arange(PASSAGE_BYTES + _CORE_REACH)
+                context = np.where((where >= begin[:, None]) & (where < end[:, None]), wide[where + _CORE_REACH], 255)
                 whole = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(PASSAGE_BYTES + _REACH), len(at), [None, pa.py_buffer(context.astype(np.uint8).tobytes())]
+                    pa.binary(PASSAGE_BYTES + _CORE_REACH), len(at), [None, pa.py_buffer(context.astype(np.uint8).tobytes())]
                 )
-                yield [pa.array(doc), hashes.view(np.int64), at - begin, whole.cast(pa.binary())]
+                yield [pa.array(doc), cores.view(np.int64), at - begin, whole.cast(pa.binary())]
 
         return of_batch
 
@@ -297,12 +336,12 @@ def anchor_contexts(keyed: DataFrame, repeated, common) -> DataFrame:
 
 
 def _common_passages(keyed: DataFrame, common) -> DataFrame:
-    """Place and 128-bit hash of each passage around a common anchor."""
+    """Place and 128-bit hash of each passage around a common core."""
 
     def make():
         def of_batch(keys: pa.Array, texts: pa.Array):
-            for data, offsets, at, _, text, doc in _marked_anchors(keys, texts, lambda hashes: _marked(common.value, hashes)):
-                lowest = np.maximum(at - _REACH, offsets[text])
+            for data, offsets, at, _, text, doc in _marked_cores(keys, texts, lambda cores: _marked(common.value, cores)):
+                lowest = np.maximum(at - _CORE_REACH, offsets[text])
                 highest = np.minimum(at, offsets[text + 1] - PASSAGE_BYTES)
                 some = lowest <= highest
                 edge = np.zeros(len(data) + 2, np.int32)
@@ -367,12 +406,12 @@ def drop_repeated_passages(
         context = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), -1)
         doc, place = rows["doc"].to_numpy(), rows["place"].to_numpy()
         outside = context == 255
-        lowest, highest = outside[:, :_REACH].sum(axis=1), _REACH - outside[:, PASSAGE_BYTES:].sum(axis=1)
+        lowest, highest = outside[:, :_CORE_REACH].sum(axis=1), _CORE_REACH - outside[:, PASSAGE_BYTES:].sum(axis=1)
         again = repeated_around(context, doc, lowest, highest)
         edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, start = np.nonzero(edge == 1)
         end = np.nonzero(edge == -1)[1] - 1 + PASSAGE_BYTES
-        base = place[row] - _REACH
+        base = place[row] - _CORE_REACH
         return pa.table({"doc": doc[row], "start": base + start, "end": base + end})
 
     group = F.pmod("anchor", F.lit(n_groups)).alias("group")

@@ -63,6 +63,16 @@ def test_bytes_are_moved_only_where_equal_anchors_have_different_surroundings(sp
     assert 0 < contexts.count() < 400 * 10  # of about 250 anchors in each text
 
 
+def test_a_common_phrase_too_short_for_a_passage_moves_no_bytes(spark):
+    number = F.sha2(F.col("id").cast("string"), 256)
+    phrase = F.lit(" " + PROSE[:30] + " ")
+    docs = spark.range(3000).select(F.col("id").alias("doc"), F.concat(number, phrase, F.reverse(number)).alias("body"))
+    repeated, common = anchor_maps(docs)
+    assert not common.any()
+    assert anchor_contexts(docs, *map(spark.sparkContext.broadcast, (repeated, common))).count() < 100
+    assert drop_repeated_passages(docs, "doc", "body").where("n_removed > 0").count() == 0
+
+
 def test_equal_strings_get_equal_numbers():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(0, 2, (40, 50)), 3, axis=0).astype(np.uint8)
