@@ -7,9 +7,9 @@ equal anchors.  A first pass moves, for each anchor, a hash of the eighty bytes
 its strings lie in.  Where an earlier document has the same eighty bytes, all these
 strings are repeated.
 
-Every string also has the fifteen bytes before its anchor or the fifteen after it.
-With them the anchor is a core of 35 bytes, and few cores stand in two documents,
-however often the anchors do.  A bit map marks those that do, and only the bytes
+Every string also has the twenty bytes before its anchor, the twenty after it or ten on
+each side.  With them the anchor is a core of 40 bytes, and few cores stand in two
+documents, however often the anchors do.  A bit map marks those that do, and only the bytes
 around them are moved.  The strings around equal cores are suffix-sorted: by their
 first words to a shallow depth, then, within what is still equal, word by word to the end.
 
@@ -32,8 +32,8 @@ from aerostar.sources.tables import read_table
 
 PASSAGE_BYTES = 50
 GRAM_BYTES = 20
-#: An anchor with the bytes before or after it that half of the passages around it have.
-CORE_BYTES = 35
+#: An anchor with the bytes beside it that a third of the passages around it have.
+CORE_BYTES = 40
 #: The map of cores to compare has about a bit for each anchor, and at most so many (64 MB).
 MOST_MAP_BITS = 29
 #: Anchors whose surroundings are folded in one group of a task, about.
@@ -44,11 +44,14 @@ SHALLOW_WORDS = 2
 COMMON_PLACES = 1000
 #: Anchors of the texts for each group that a task sorts; few of them need it.
 GROUP_ANCHORS = 200_000
+#: Bytes of text whose hashed anchors a task holds before it hands them on; it bounds the task's memory.
+HELD_BYTES = 1 << 23
 #: Bytes of text in which anchors are chosen at once; small, so that the work stays in the cache.
 SLICE_BYTES = 1 << 18
 
 _REACH = PASSAGE_BYTES - GRAM_BYTES  # bytes before and after an anchor that a passage with it can have
 _CORE_REACH = PASSAGE_BYTES - CORE_BYTES  # the same for a core
+_CORE_STARTS = np.arange(0, _REACH, _CORE_REACH)[:, None]  # bytes of an anchor's cores before it
 _OTHER_VALUE = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)  # for a second hash of a string
 
 
@@ -74,7 +77,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = np.flatnonzero(chosen)
     text = np.searchsorted(offsets, at, "right") - 1
     whole = at + GRAM_BYTES <= offsets[text + 1]
-    return at[whole], hashes[at[whole]], text[whole]
+    at = at[whole]
+    # The least hashes were chosen, so most are small; mixed again, they fill all ranges evenly.
+    return at, mix(hashes[at]), text[whole]
 
 
 def equal_strings(rows: np.ndarray) -> np.ndarray:
@@ -128,16 +133,17 @@ def repeated_around(context: np.ndarray, doc: np.ndarray, lowest: np.ndarray, hi
 
 def _surroundings(
     data: np.ndarray, offsets: np.ndarray, at: np.ndarray, text: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of what is around each anchor.
 
-    The first is of all the bytes that passages around it can have, and of its place in them; the others
-    are of its two cores, with the bytes before it and with those after it.
+    The first is of all the bytes that passages around it can have, and of its place in them; the others,
+    a row for each of ``_CORE_STARTS``, are of its cores.
     """
-    begin = np.maximum((at - _REACH, at - _CORE_REACH, at), offsets[text])
-    end = np.minimum((at + PASSAGE_BYTES, at + GRAM_BYTES, at + CORE_BYTES), offsets[text + 1])
-    around, before, after = hash_ranges(data, begin, end, _OTHER_VALUE)
-    return mix(around + (at - begin[0]).astype(np.uint64)), before, after
+    core = at - _CORE_STARTS
+    begin = np.maximum(np.vstack((at - _REACH, core)), offsets[text])
+    end = np.minimum(np.vstack((at + PASSAGE_BYTES, core + CORE_BYTES)), offsets[text + 1])
+    hashes = hash_ranges(data, begin, end, _OTHER_VALUE)
+    return mix(hashes[0] + (at - begin[0]).astype(np.uint64)), hashes[1:]
 
 
 def _core_keys(hashes: np.ndarray, core: np.ndarray) -> np.ndarray:
@@ -186,43 +192,52 @@ def folded_surroundings(docs: DataFrame, n_bytes: int, common_places: int = COMM
     part_bits = min((n_anchors // PART_ANCHORS).bit_length(), 16)
     map_bits = min(max(n_anchors.bit_length(), part_bits + 3, 20), MOST_MAP_BITS)
     # An anchor is known by 40 bits, its surroundings by 48 more and its cores by 24; cores taken for equal are told apart later.
-    packed = {"anchor": 5, "around": 6, "before": 3, "after": 3, "doc": 8, "place": 4}
+    core_names = [f"core{i}" for i in range(len(_CORE_STARTS))]
+    packed = {"anchor": 5, "around": 6, **dict.fromkeys(core_names, 3), "doc": 8, "place": 4}
+
+    def hash_slice(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        at, hashes, text = anchors(data, offsets)
+        around, cores = _surroundings(data, offsets, at, text)
+        cores = (cores >> np.uint64(40)).astype(np.uint32)
+        return [hashes >> np.uint64(24), around, *cores, ids[text], (at - offsets[text]).astype(np.int32)]
+
+    def pack(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        # Each column is let go as soon as it is joined or packed.
+        columns = {name: np.concatenate([f.pop(0) for f in found]) for name in packed}
+        earlier = _in_earlier(columns["doc"], np.argsort(columns["around"]), columns["around"])
+        known = {name: columns[name][earlier] for name in ("doc", "place")}  # settled here: any part can take them
+        columns["around"] >>= np.uint64(16)
+        order = np.flatnonzero(~earlier)
+        order = order[np.argsort(columns["anchor"][order])]
+        edges = np.arange((1 << part_bits) + 1)
+        bounds = np.searchsorted(columns["anchor"][order], edges.astype(np.uint64) << np.uint64(40 - part_bits))
+        shares = edges * len(known["doc"]) >> part_bits
+        cut = lambda values, bounds, width: pa.array(
+            [_pack(values[s:e], width) for s, e in zip(bounds[:-1], bounds[1:])], pa.binary()
+        )
+        runs = [cut(columns.pop(name)[order], bounds, width) for name, width in packed.items()]
+        runs += [cut(values, shares, packed[name]) for name, values in known.items()]
+        return pa.RecordBatch.from_arrays([pa.array(edges[:-1]), *runs], ["part", *packed, "known_doc", "known_place"])
 
     def hashed(batches):
+        found, held = [], 0
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), []
+            ids = batch.column(0).to_numpy()
             for first, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
-                at, hashes, text = anchors(data, offsets)
-                around, before, after = _surroundings(data, offsets, at, text)
-                cores = before >> np.uint64(40), after >> np.uint64(40)
-                found.append((hashes >> np.uint64(24), around, *cores, ids[first + text], at - offsets[text]))
-            if not found:
-                continue
-            anchor, around, before, after, doc, place = map(np.concatenate, zip(*found))
-            earlier = _in_earlier(doc, np.argsort(around), around)
-            known_doc, known_place = doc[earlier], place[earlier]  # settled here: any part can take them
-            order = np.flatnonzero(~earlier)
-            order = order[np.argsort(anchor[order])]
-            values = anchor, around >> np.uint64(16), before, after, doc, place
-            columns = {name: column[order] for name, column in zip(packed, values)}
-            edges = np.arange((1 << part_bits) + 1)
-            bounds = np.searchsorted(columns["anchor"], edges.astype(np.uint64) << np.uint64(40 - part_bits))
-            shares = edges * len(known_doc) >> part_bits
-            cut = lambda values, bounds, width: pa.array(
-                [_pack(values[s:e], width) for s, e in zip(bounds[:-1], bounds[1:])], pa.binary()
-            )
-            runs = [cut(columns[name], bounds, width) for name, width in packed.items()]
-            known = [cut(known_doc, shares, 8), cut(known_place, shares, 4)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(edges[:-1]), *runs, *known], ["part", *packed, "known_doc", "known_place"]
-            )
+                found.append(hash_slice(ids[first:], data, offsets))
+                held += len(data)
+                if held >= HELD_BYTES:
+                    yield pack(found)
+                    found, held = [], 0
+        if found:
+            yield pack(found)
 
     def fold(rows: pa.Table) -> pa.Table:
-        anchor, around, before, after, doc, place = (_unpack(rows[name], width) for name, width in packed.items())
+        anchor, around, *cores, doc, place = (_unpack(rows[name], width) for name, width in packed.items())
         earlier = _in_earlier(doc, np.lexsort((around, anchor)), anchor, around)
         cell_bits = map_bits - part_bits
         repeated, n_places = np.zeros(1 << cell_bits, bool), np.zeros(1 << cell_bits, np.int64)
-        for core in (before, after):
+        for core in cores:
             keys = (anchor << 24 | core).view(np.uint64)
             n_places += np.bincount(_cells(keys, cell_bits), minlength=len(n_places))
             keys, of = keys[~earlier], doc[~earlier]
@@ -294,9 +309,9 @@ def _marked_cores(keys: pa.Array, texts: pa.Array, marked):
     ids, found = keys.to_numpy(), []
     for first, data, offsets in text_slices(texts, SLICE_BYTES):
         at, hashes, text = anchors(data, offsets)
-        around, before, after = _surroundings(data, offsets, at, text)
-        at, text, around = np.r_[at - _CORE_REACH, at], np.r_[text, text], np.r_[around, around]
-        cores = _core_keys(np.r_[hashes, hashes], np.r_[before, after])
+        around, cores = _surroundings(data, offsets, at, text)
+        cores, at = _core_keys(hashes, cores).ravel(), (at - _CORE_STARTS).ravel()
+        text, around = (np.tile(column, len(_CORE_STARTS)) for column in (text, around))
         chosen = marked(cores) & (at >= offsets[text]) & (at + CORE_BYTES <= offsets[text + 1])
         if chosen.any():
             chosen = np.flatnonzero(chosen)

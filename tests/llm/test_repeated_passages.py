@@ -10,6 +10,7 @@ from aerostar.llm.repeated_passages import (
     COMMON_PLACES,
     anchor_contexts,
     anchor_maps,
+    anchors,
     drop_repeated_passages,
     equal_strings,
 )
@@ -73,6 +74,13 @@ def test_a_common_phrase_too_short_for_a_passage_moves_no_bytes(spark):
     assert drop_repeated_passages(docs, "doc", "body").where("n_removed > 0").count() == 0
 
 
+def test_anchors_fill_all_ranges_of_hashes_evenly():
+    data = np.random.default_rng(4).integers(97, 123, 1 << 18).astype(np.uint8)
+    _, hashes, _ = anchors(data, np.array([0, len(data)]))
+    sizes = np.bincount((hashes >> np.uint64(60)).astype(np.int64), minlength=16)
+    assert sizes.max() < 1.2 * sizes.mean()
+
+
 def test_equal_strings_get_equal_numbers():
     rng = np.random.default_rng(3)
     rows = np.repeat(rng.integers(0, 2, (40, 50)), 3, axis=0).astype(np.uint8)
