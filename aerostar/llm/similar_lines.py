@@ -26,7 +26,9 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 _SIDE = 4
 #: Shingles hashed in one row; their minima are taken before rows are grouped.
-_SHINGLES_A_ROW = 4
+_SHINGLES_A_ROW = 8
+#: Shingles hashed in one row where a line's whole set is wanted.
+_SHINGLES_A_RUN = 16
 #: 64-bit words of the bit map that rules out candidates before their sets are compared.
 _SKETCH_WORDS = 32
 #: One mask per minimum: the least hash under a mask is a random shingle.
@@ -49,21 +51,36 @@ def _shingle(units: str, start: Column) -> Column:
     return F.substring(F.col(units), 2 * start + 1, F.lit(2 * SHINGLE_CHARS))
 
 
-def _shingles(units: str) -> Column:
-    """The distinct shingles of a line, as 64-bit hashes."""
-    starts = F.sequence(F.lit(0), _last_shingle(units))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(_shingle(units, i))))
+def _runs(lines: DataFrame, keys: list[str], length: int) -> tuple[DataFrame, list[Column]]:
+    """One row per run of ``length`` shingles of a line, and the shingles of a row.
+
+    Past the last shingle, a row takes that one again.
+    """
+    last = lines.select(*keys, "units", _last_shingle("units").alias("last"))
+    starts = F.explode(F.sequence(F.lit(0), "last", F.lit(length))).alias("start")
+    place = lambda i: F.least(F.col("start") + i, F.col("last"))
+    return last.select(*keys, "units", "last", starts), [_shingle("units", place(i)) for i in range(length)]
+
+
+def _hashed_runs(lines: DataFrame, *keys: str) -> DataFrame:
+    """The shingles of lines as 64-bit hashes, ``run`` by run, in rows that keep the ``keys``."""
+    runs, shingles = _runs(lines, list(keys), _SHINGLES_A_RUN)
+    return runs.select(*keys, F.array(*map(F.xxhash64, shingles)).alias("run"))
+
+
+def _shingle_set(run: Column) -> Column:
+    """Aggregates the runs of a line to the set of its hashed shingles; null runs are left out.
+
+    Runs are hashed in compiled code.  A function over an array would be
+    interpreted for each shingle and takes about three times as long.
+    """
+    return F.array_distinct(F.flatten(F.collect_list(run)))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """The minima ``m0``, ``m1`` and so on of each line's hashed shingles, one per mask."""
-    last = lines.select("line", "units", _last_shingle("units").alias("last"))
-    starts = F.explode(F.sequence(F.lit(0), "last", F.lit(_SHINGLES_A_ROW))).alias("start")
-    # Past the last shingle, a row takes that one again.
-    place = lambda i: F.least(F.col("start") + i, F.col("last"))
-    hashed = last.select("line", "units", "last", starts).select(
-        "line", *(F.hash(_shingle("units", place(i))).alias(f"h{i}") for i in range(_SHINGLES_A_ROW))
-    )
+    runs, shingles = _runs(lines, ["line"], _SHINGLES_A_ROW)
+    hashed = runs.select("line", *(F.hash(shingle).alias(f"h{i}") for i, shingle in enumerate(shingles)))
     least = lambda mask: F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(mask)) for i in range(_SHINGLES_A_ROW)))
     return hashed.groupBy("line").agg(*(F.min(least(mask)).alias(f"m{i}") for i, mask in enumerate(_MASKS)))
 
@@ -72,47 +89,48 @@ def _sketches(texts: DataFrame) -> DataFrame:
     """Per line ``size``, its number of distinct shingles, and ``sketch``, their places in a bit map.
 
     Each bit that only one of two maps has stands for a shingle that only this line has.
+    ``hidden`` is the number of shingles that share their bit with another of the line.
     """
-    shingle = texts.select("line", F.explode(_shingles("units")).alias("shingle"))
+    sets = _hashed_runs(texts.repartition("line"), "line").groupBy("line").agg(_shingle_set(F.col("run")).alias("shingles"))
+    shingle = sets.select("line", F.explode("shingles").alias("shingle"))
     bit = shingle.select("line", F.pmod("shingle", F.lit(64 * _SKETCH_WORDS)).cast("int").alias("bit"))
-    words = [
-        F.bit_or(F.when(F.shiftright("bit", 6) == n, F.expr("shiftleft(1L, bit & 63)")).otherwise(0))
-        for n in range(_SKETCH_WORDS)
-    ]
-    return bit.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
+    words = bit.groupBy("line", F.shiftright("bit", 6).alias("word")).agg(
+        F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("bits")
+    )
+    sketch = [F.coalesce(F.max(F.when(F.col("word") == n, F.col("bits"))), F.lit(0)) for n in range(_SKETCH_WORDS)]
+    hidden = F.sum(F.col("n") - F.bit_count("bits"))
+    return words.groupBy("line").agg(F.sum("n").alias("size"), hidden.alias("hidden"), F.array(*sketch).alias("sketch"))
 
 
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
     """False only where the sizes or the bit maps show that too few shingles can be shared."""
     needed = f"{similarity / (1 + similarity) - 1e-9!r}D * ({x}.size + {y}.size)"
-    only = lambda a, b: " + ".join(f"bit_count({a}.sketch[{n}] & ~{b}.sketch[{n}])" for n in range(_SKETCH_WORDS))
-    return F.expr(
-        f"least({x}.size, {y}.size) >= {needed} AND {x}.size - ({only(x, y)}) >= {needed} AND {y}.size - ({only(y, x)}) >= {needed}"
-    )
+    common = " + ".join(f"bit_count({x}.sketch[{n}] & {y}.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    return F.expr(f"least({x}.size, {y}.size) >= {needed} AND least({x}.hidden, {y}.hidden) + {common} >= {needed}")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of lines whose shingle sets are similar enough.
+    """The pairs ``(a, b)`` of lines whose shingle sets are similar enough; no pair may repeat.
 
     The texts are moved to the pairs and hashed there: a set of hashes is several times as large.
     """
-    of = lambda name: texts.select(F.col("line").alias(name), F.col("units").alias(f"units_{name}"))
-    sets = pairs.join(of("a"), "a").join(of("b"), "b").select(
-        "a", "b", _shingles("units_a").alias("of_a"), _shingles("units_b").alias("of_b")
-    )
-    both = sets.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("line")).join(texts, "line")
+    runs = _hashed_runs(members.repartition("a", "b"), "a", "b", "line")
+    of = lambda name: _shingle_set(F.when(F.col("line") == F.col(name), F.col("run"))).alias(f"of_{name}")
+    both = runs.groupBy("a", "b").agg(of("a"), of("b")).withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(F.col("shared") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
 def line_groups(lines: DataFrame, places: DataFrame, store: Stored, similarity: float = SIMILARITY) -> DataFrame:
-    """Groups of similar lines among the rows ``(line, spot, units)``.
+    """Groups of similar lines among the rows ``(line, spot, content)``.
 
-    ``line`` is an id of the text, ``spot`` one of the place where it stands, and
-    ``units`` the text in UTF-16.  ``places`` has ``line`` and ``spot`` of the same rows.
+    ``line`` is an id of the text ``content``, and ``spot`` one of the place where
+    it stands.  ``places`` has ``line`` and ``spot`` of the same rows.
 
     Returns ``node`` and ``component`` for lines that are similar to another.
     """
-    signed = store(_signatures(lines))
+    units = F.encode("content", "UTF-16BE").alias("units")
+    signed = store(_signatures(lines.select("line", units)))
     keys = F.array(*(F.xxhash64(F.lit(n), *(f"m{i}" for i in band)) for n, band in enumerate(_BANDS)))
     banded = signed.select("line", F.explode(keys).alias("band"))
     shared = store(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
@@ -124,7 +142,7 @@ def line_groups(lines: DataFrame, places: DataFrame, store: Stored, similarity:
     copies = likely_members(places, "line", candidates).groupBy("line")
     copies = store(copies.agg(F.count("*").alias("n_copies"), F.min("spot").alias("spot")).join(candidates, "line", "left_semi"))
     texts = likely_members(lines, "spot", copies).join(copies, ["line", "spot"])  # a semi join would move below the filter
-    texts = store(texts.dropDuplicates(["line"]).select("line", "units"))
+    texts = store(texts.dropDuplicates(["line"]).select("line", units))
     sketches = store(_sketches(texts))
 
     leaders = store(lists.join(copies, "line").groupBy("band").agg(F.max(F.struct("n_copies", "line")).alias("leader")))
@@ -158,12 +176,12 @@ def drop_repeated_lines(
     a document without a key stays as it is.
     """
     store = Stored(docs.sparkSession, "lines")
-    split = F.split(F.col(text), "\\n", -1)
+    split = F.split(F.col(text), "\n", -1)
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(split).alias("number", "content"))
-    plain = plain.where(F.btrim("content", F.lit(" \t\r\v\f")) != "")
+    plain = plain.where(F.ltrim("content", F.lit(" \t\r\v\f")) != "")
     placed = store(plain.select("doc", "number", F.xxhash64("content").alias("line")))
     spot = F.xxhash64("doc", "number").alias("spot")
-    lines = plain.select(F.xxhash64("content").alias("line"), spot, F.encode("content", "UTF-16BE").alias("units"))
+    lines = plain.select(F.xxhash64("content").alias("line"), spot, "content")
 
     groups = store(line_groups(lines, placed.select("line", spot), store, similarity))
     again = store(placed.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line"))

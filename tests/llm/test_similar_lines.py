@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from aerostar.llm.similar_lines import SHINGLE_CHARS, _may_be_similar, _sketches, drop_repeated_lines
+from aerostar.llm.similar_lines import SHINGLE_CHARS, _may_be_similar, _similar, _sketches, drop_repeated_lines
 from tests.llm.rows import documents
 from tests.llm.test_similar_documents import groups
 
@@ -62,3 +62,21 @@ def test_lines_that_cannot_be_similar_are_not_compared(spark):
     sketches = _sketches(spark.createDataFrame(enumerate(lines), "line long, text string").select("line", F.encode("text", "UTF-16BE").alias("units")))
     pairs = sketches.alias("x").join(sketches.alias("y"), (F.col("x.line") < F.col("y.line")) & _may_be_similar("x", "y", 0.8))
     assert {tuple(r) for r in pairs.select("x.line", "y.line").collect()} == {(0, 2), (1, 2), (1, 6), (2, 6), (3, 4), (4, 5)}
+
+
+def test_pairs_are_compared_by_whole_sets_in_compiled_code(spark):
+    rng = random.Random(3)
+    base = "".join(rng.choices("abcdefgh é😀", k=300))
+    lines = [base[:n] for n in (3, 7, 8, 9, 22, 23, 24, 25, 38, 39, 40, 240, 250, 300)] + ["ab" * 40, "ab" * 90, base[:150] + "-" + base[150:]]
+    units = [line.encode("utf-16-be") for line in lines]
+    sets = [{u[i : i + 2 * SHINGLE_CHARS] for i in range(0, max(len(u) - 2 * SHINGLE_CHARS, 0) + 1, 2)} for u in units]
+    texts = spark.createDataFrame(list(enumerate(map(bytearray, units))), "line long, units binary")
+    pairs = [(a, b) for a in range(len(lines)) for b in range(a)]
+    similar = _similar(spark.createDataFrame(pairs, "a long, b long"), texts, 0.8)
+    want = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(want) > 5
+    assert {tuple(r) for r in similar.collect()} == want
+    sketches = _sketches(texts)
+    assert {r.line: r.size for r in sketches.collect()} == {i: len(s) for i, s in enumerate(sets)}
+    for table in (similar, sketches):
+        assert "lambda" not in table._jdf.queryExecution().optimizedPlan().toString()
